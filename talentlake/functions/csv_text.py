@@ -20,7 +20,9 @@ _INT_TEXT = r"^[+-]?[0-9]+$"
 
 def strip_carriage_return(line: Column) -> Column:
     """Remove one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(
+        line.endswith("\r"), F.substr(line, F.lit(1), F.char_length(line) - 1)
+    ).otherwise(line)
 
 
 def split_record(line: Column) -> Column:

@@ -34,18 +34,27 @@ SURVIVOR_ORDER = ("name", "datetime", "department_id", "job_id", "line_no")
 
 
 def last_upload_of(routed: DataFrame, target: str) -> DataFrame:
-    """One-row frame: the ``file_id`` of the last accepted upload for ``target``."""
+    """One-row frame: the manifest row of the last accepted upload for ``target``.
+
+    A global aggregate without grouping keys always yields exactly one row,
+    so joining with it broadcasts a proven single row.
+    """
     return (
         routed.where(F.col("target") == target)
-        .agg(F.max(F.struct(*[F.col(c) for c in LOAD_ORDER])).alias("_last"))
-        .select(F.col("_last.file_id").alias("file_id"))
+        .agg(F.max(F.struct(*[F.col(c) for c in LOAD_ORDER], F.col("target"))).alias("_last"))
+        .select("_last.file_id", "_last.target", "_last.load_ts")
+        .where(F.col("file_id").isNotNull())
     )
 
 
-def dimension_rows(parsed: DataFrame, routed: DataFrame, target: str) -> DataFrame:
-    """Parsed rows of the last accepted ``target`` upload: ``file_id, line_no, id, name_text``."""
-    last = last_upload_of(routed, target).scalar()
-    return parsed.where(F.col("file_id") == last).select("file_id", "line_no", "id", "name_text")
+def dimension_rows(routed: DataFrame, lines: DataFrame, target: str) -> DataFrame:
+    """Parsed rows of the last accepted ``target`` upload: ``file_id, line_no, id, name_text``.
+
+    Only that upload's lines are parsed: the one-row manifest is joined to
+    the lines before any field is split.
+    """
+    last = F.broadcast(last_upload_of(routed, target))
+    return parse_lines(last, lines).select("file_id", "line_no", "id", "name_text")
 
 
 def dimension_table(rows: DataFrame, name_column: str) -> DataFrame:
@@ -158,10 +167,14 @@ class Hiring:
     def current(self) -> DataFrame:
         return fold_current(keyed_rows(self.history))
 
+    def dimension_rows(self, target: str, routed: DataFrame | None = None) -> DataFrame:
+        """Parsed rows of the last accepted ``target`` upload among ``routed`` (default: all)."""
+        return dimension_rows(self.routed if routed is None else routed, self.landing.lines, target)
+
     @cached_property
     def departments(self) -> DataFrame:
-        return dimension_table(dimension_rows(self.parsed, self.routed, "departments"), "department")
+        return dimension_table(self.dimension_rows("departments"), "department")
 
     @cached_property
     def jobs(self) -> DataFrame:
-        return dimension_table(dimension_rows(self.parsed, self.routed, "jobs"), "job")
+        return dimension_table(self.dimension_rows("jobs"), "job")

@@ -39,11 +39,27 @@ class LandingTables:
         """Read ``upload_files``, ``upload_lines`` and ``load_log`` Parquet under ``root``."""
         base = root.rstrip("/")
         files = spark.read.parquet(f"{base}/upload_files.parquet")
-        lines = spark.read.parquet(f"{base}/upload_lines.parquet")
+        lines = spread(spark.read.parquet(f"{base}/upload_lines.parquet"))
         log = spark.read.parquet(f"{base}/load_log.parquet") if with_log else None
         return cls(files, lines, log)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer splits than cores.
+
+    A landing table written as one large file with one row group is read by a
+    single task, and everything fused into that stage (CSV parsing, map-side
+    aggregation) would run on one core.  A round-robin repartition fixes that
+    for the price of one shuffle of the raw lines.  A table of many files or
+    row groups already has at least as many splits as cores and is returned
+    unchanged, so large inputs pay nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def route_column(file_name: Column, allowed: tuple[str, ...] = ALLOWED_FILES) -> tuple[Column, Column]:
     """(target, reason) for a file name: the table it loads, or why it is refused.
 
@@ -72,6 +88,21 @@ def routed_uploads(files: DataFrame, allowed: tuple[str, ...] = ALLOWED_FILES) -
     return routes(files, allowed).where(F.col("target").isNotNull()).select("file_id", "target", "load_ts")
 
 
+def _routed_text(routed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Non-empty lines of routed uploads, carriage return removed, split once into ``_f``.
+
+    The manifest side of the join is small (one row per upload) and Spark
+    broadcasts it when its measured size allows.
+    """
+    text = strip_carriage_return(F.col("line"))
+    return (
+        lines.select("file_id", "line_no", text.alias("_text"))
+        .where(F.col("_text") != "")
+        .join(routed, "file_id")
+        .select("file_id", "line_no", "target", "load_ts", split_record(F.col("_text")).alias("_f"))
+    )
+
+
 def parse_lines(routed: DataFrame, lines: DataFrame) -> DataFrame:
     """Parse the lines of routed uploads by position against their target's schema.
 
@@ -79,37 +110,27 @@ def parse_lines(routed: DataFrame, lines: DataFrame) -> DataFrame:
     Fields bind by position; missing fields are NULL, extra ones ignored, empty
     ones NULL.  Integer fields are NULL unless they are a sign plus digits in
     32-bit range.  A header line is an ordinary row with a NULL id.  Lines of
-    unknown or refused uploads drop out in the join with the manifest, which
-    Spark broadcasts when its measured size allows.
+    unknown or refused uploads drop out in the join with the manifest.
+
+    The typed fields come out of a one-element ``inline`` generator.  Filters
+    that later code puts on them (for example "all keys present") cannot be
+    pushed below a generator, so each line is split and converted exactly
+    once instead of once per reference inside a pushed-down predicate.
     """
-    text = strip_carriage_return(F.col("line"))
+    f = F.col("_f")
     employee = F.col("target") == EMPLOYEE_TARGET
-    with_fields = (
-        lines.select("file_id", "line_no", text.alias("_text"))
-        .where(F.col("_text") != "")
-        .join(routed, "file_id")
-        .withColumn("_f", split_record(F.col("_text")))
+    record = F.struct(
+        strict_int(field_at(f, 1)).alias("id"),
+        field_at(f, 2).alias("name_text"),
+        F.when(employee, field_at(f, 3)).alias("datetime"),
+        F.when(employee, strict_int(field_at(f, 4))).alias("department_id"),
+        F.when(employee, strict_int(field_at(f, 5))).alias("job_id"),
     )
-    return with_fields.select(
-        "file_id",
-        "line_no",
-        "target",
-        "load_ts",
-        strict_int(field_at(F.col("_f"), 1)).alias("id"),
-        field_at(F.col("_f"), 2).alias("name_text"),
-        F.when(employee, field_at(F.col("_f"), 3)).alias("datetime"),
-        F.when(employee, strict_int(field_at(F.col("_f"), 4))).alias("department_id"),
-        F.when(employee, strict_int(field_at(F.col("_f"), 5))).alias("job_id"),
+    return _routed_text(routed, lines).select(
+        "file_id", "line_no", "target", "load_ts", F.inline(F.array(record))
     )
 
 
 def field_counts(routed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per non-empty routed line: its raw fields (quotes on) and their count."""
-    text = strip_carriage_return(F.col("line"))
-    return (
-        lines.select("file_id", "line_no", text.alias("_text"))
-        .where(F.col("_text") != "")
-        .join(routed, "file_id")
-        .withColumn("_f", split_record(F.col("_text")))
-        .withColumn("fields", F.size("_f"))
-    )
+    """Per non-empty routed line: its raw fields (quotes on) as ``_f`` and their count."""
+    return _routed_text(routed, lines).withColumn("fields", F.size("_f"))
