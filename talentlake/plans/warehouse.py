@@ -134,11 +134,12 @@ def load_uploads(h: Hiring, wh: Warehouse, pending_history: DataFrame, pending_c
     merge back from the history table, so only uploads whose history is
     committed can be upserted.  Returns the current table as stored.
     """
-    new_history = h.history.join(pending_history, "file_id", "left_semi")
-    wh.append_history(new_history)
-    wh.quarantine(new_history)
+    wh.append_history(h.history.join(pending_history, "file_id", "left_semi"))
+    # Everything after the append reads the stored history, so lines are parsed once.
+    stored = wh.history()
+    wh.quarantine(stored.join(pending_history, "file_id", "left_semi"))
     wh.log_commits(pending_history, "history")
-    to_merge = wh.history().join(pending_current, "file_id", "left_semi")
+    to_merge = stored.join(pending_current, "file_id", "left_semi")
     current = wh.upsert_current(to_merge)
     wh.log_commits(pending_current, "current")
     return current
