@@ -290,3 +290,17 @@ def department_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 def job_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Job ids whose names the reports merge."""
     return audits.name_collisions(hiring(spark, root).jobs, "job")
+
+
+# ---------------------------------------------------------------- operations
+
+
+def hires_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Valid hires per calendar month and known department, every year."""
+    h = hiring(spark, root)
+    return reports.hires_by_month(h.current, h.departments)
+
+
+def upload_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from arrival to load and line count of every accepted upload."""
+    return audits.upload_latency(hiring(spark, root))

@@ -428,3 +428,20 @@ __all__ = [
     "unparseable_hire_times",
     "upsert_changes",
 ]
+
+
+def upload_latency(h: Hiring) -> DataFrame:
+    """Per accepted upload: seconds from arrival to load, and its number of lines."""
+    lines = h.landing.lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    files = h.landing.files.join(h.routed.select("file_id", "target"), "file_id")
+    return files.join(lines, "file_id", "left").select(
+        "file_id",
+        "target",
+        "uploaded_at",
+        "load_ts",
+        (F.unix_micros("load_ts") - F.unix_micros("uploaded_at")).alias("_us"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+    ).select(
+        "file_id", "target", "uploaded_at", "load_ts",
+        (F.col("_us") / F.lit(1_000_000)).cast("double").alias("latency_seconds"), "lines",
+    )

@@ -401,6 +401,24 @@ WHERE l.lr = 1
 """
 )
 
+HIRES_BY_MONTH_SQL = _with(
+    f"""
+SELECT CAST(substring(c.datetime, 1, 7) || '-01' AS DATE) AS month, c.department_id, d.department, count(*) AS hired
+FROM current_state c JOIN departments d ON c.department_id = d.id
+WHERE {_valid('c.datetime')}
+GROUP BY 1, 2, 3
+"""
+)
+
+UPLOAD_LATENCY_SQL = _with(
+    """
+SELECT f.file_id, r.target, f.uploaded_at, f.load_ts,
+       CAST(epoch_us(f.load_ts) - epoch_us(f.uploaded_at) AS DOUBLE) / 1000000 AS latency_seconds,
+       (SELECT count(*) FROM upload_lines l WHERE l.file_id = f.file_id) AS lines
+FROM upload_files f JOIN routed r USING (file_id)
+"""
+)
+
 QUERIES = {
     "route_uploads": ROUTE_UPLOADS_SQL,
     "parse_upload_lines": PARSE_UPLOAD_LINES_SQL,
@@ -434,4 +452,6 @@ QUERIES = {
     "names_lost_to_null": NAMES_LOST_TO_NULL_SQL,
     "history_by_load_date": HISTORY_BY_LOAD_DATE_SQL,
     "current_as_of": CURRENT_AS_OF_SQL,
+    "hires_by_month": HIRES_BY_MONTH_SQL,
+    "upload_latency": UPLOAD_LATENCY_SQL,
 }

@@ -287,3 +287,16 @@ def report_semantics_diff(current: DataFrame, departments: DataFrame, year: int
             F.coalesce(F.col("documented_hired"), F.lit(0)).cast("bigint").alias("documented_hired"),
         )
     )
+
+
+def hires_by_month(current: DataFrame, departments: DataFrame) -> DataFrame:
+    """Valid hires per calendar month and department, every year, for known departments.
+
+    ``month`` is the first day of the month of the hire time as written.
+    """
+    valid = current.where(is_valid_hire_time(F.col("datetime")))
+    counts = valid.groupBy(
+        F.to_date(F.substring("datetime", 1, 7), "yyyy-MM").alias("month"), "department_id"
+    ).agg(F.count("id").alias("hired"))
+    deps = departments.where(F.col("id").isNotNull()).select(F.col("id").alias("department_id"), "department")
+    return counts.join(deps, "department_id").select("month", "department_id", "department", "hired")
