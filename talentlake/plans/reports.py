@@ -29,6 +29,7 @@ from talentlake.functions.hire_time import (
     is_valid_hire_time,
 )
 from talentlake.functions.names import name_key
+from talentlake.sources.tables import ensure_checkpoint_dir
 
 AS_CODED = "as_coded"
 AS_DOCUMENTED = "as_documented"
@@ -163,6 +164,23 @@ def _documented_counts(current: DataFrame, departments: DataFrame, year: int) ->
     )
 
 
+def _per_department(current: DataFrame, year: int) -> DataFrame:
+    """Per ``department_id``: all current rows, and those whose raw hire text starts with ``year``.
+
+    The coded mean and the coded counts both derive from this one aggregate,
+    so the plan computes the current table once and Spark reuses the shuffle
+    for the scalar subquery.
+    """
+    return current.groupBy("department_id").agg(
+        F.count("id").alias("hired"),
+        F.count_if(_starts_with_year(year)).alias("hired_in_year"),
+    )
+
+
+def _coded_mean_counts(per_department: DataFrame) -> DataFrame:
+    return per_department.where(F.col("hired_in_year") > 0).select(F.col("hired_in_year").alias("hired"))
+
+
 def mean_hires(current: DataFrame, departments: DataFrame, year: int = 2021, semantics: str = AS_CODED) -> DataFrame:
     """The mean the above-mean report compares with: one row, or none when undefined.
 
@@ -173,9 +191,7 @@ def mean_hires(current: DataFrame, departments: DataFrame, year: int = 2021, sem
     """
     _check_semantics(semantics)
     if semantics == AS_CODED:
-        counts = current.where(_starts_with_year(year)).groupBy("department_id").agg(
-            F.count("id").alias("hired")
-        )
+        counts = _coded_mean_counts(_per_department(current, year))
     else:
         counts = _documented_counts(current, departments, year)
     return _avg_mean(counts, "hired").where(F.col("mean").isNotNull())
@@ -206,14 +222,25 @@ def departments_above_mean(
 
     ``as_coded`` counts hires of every year; ``as_documented`` only valid ones
     of the year.  Without a mean there is no row.
+
+    The mean and the compared counts come from one small per-department
+    table.  It is checkpointed (one row per department, written to the
+    session's checkpoint folder) so the current table behind it is computed
+    once, rather than once for the scalar subquery and once for the counts.
     """
-    mean = mean_hires(current, departments, year, semantics).select("mean").scalar()
+    _check_semantics(semantics)
+    ensure_checkpoint_dir(current.sparkSession)
+    deps = departments.where(F.col("id").isNotNull()).select("id", "department")
     if semantics == AS_CODED:
-        counts = hires_per_department(current, departments)
+        per_department = _per_department(current, year).checkpoint(eager=True)
+        mean = _avg_mean(_coded_mean_counts(per_department), "hired")
+        counts = deps.join(per_department, deps["id"] == per_department["department_id"])
     else:
-        counts = _documented_counts(current, departments, year)
+        counts = _documented_counts(current, departments, year).checkpoint(eager=True)
+        mean = _avg_mean(counts, "hired")
+    threshold = mean.select("mean").scalar()
     return (
-        counts.where(F.col("hired") > mean)
+        counts.where(F.col("hired") > threshold)
         .select("id", "department", "hired")
         .orderBy(F.desc("hired"), "id")
     )
