@@ -121,9 +121,8 @@ def _with(body: str) -> str:
     return f"WITH {LANDING_CTES.strip()}\n{body.strip()}\n"
 
 
-def _quarter_report(range_filter: str, extra_keys: str = "", extra_select: str = "") -> str:
-    return _with(
-        f"""
+def _quarter_body(range_filter: str, extra_keys: str = "", extra_select: str = "") -> str:
+    return f"""
 SELECT {extra_select} min(d.department) AS "Department", min(j.job) AS "Job",
        count(*) FILTER (WHERE {_quarter('c.datetime')} = 1) AS "Q1",
        count(*) FILTER (WHERE {_quarter('c.datetime')} = 2) AS "Q2",
@@ -135,7 +134,14 @@ JOIN jobs j ON c.job_id = j.id
 WHERE {_valid('c.datetime')} AND {range_filter}
 GROUP BY {extra_keys} {_name_key('d.department')}, {_name_key('j.job')}
 """
-    )
+
+
+def _quarter_report(range_filter: str, extra_keys: str = "", extra_select: str = "") -> str:
+    return _with(_quarter_body(range_filter, extra_keys, extra_select))
+
+
+_CODED_RANGE = "c.datetime BETWEEN '2021-01-01T00:00:00Z' AND '2021-12-31T00:00:00Z'"
+_WHOLE_2021 = "substring(c.datetime, 1, 4) = '2021'"
 
 
 def _coded_mean() -> str:
@@ -194,10 +200,8 @@ REJECTED_ROWS_SQL = _with(
     "SELECT file_id, line_no, reason, id, name, datetime, department_id, job_id FROM rejects WHERE reason IS NOT NULL"
 )
 
-HIRES_BY_QUARTER_SQL = _quarter_report(
-    "c.datetime BETWEEN '2021-01-01T00:00:00Z' AND '2021-12-31T00:00:00Z'"
-)
-HIRES_BY_QUARTER_DOCUMENTED_SQL = _quarter_report("substring(c.datetime, 1, 4) = '2021'")
+HIRES_BY_QUARTER_SQL = _quarter_report(_CODED_RANGE)
+HIRES_BY_QUARTER_DOCUMENTED_SQL = _quarter_report(_WHOLE_2021)
 HIRES_BY_QUARTER_ALL_YEARS_SQL = _quarter_report(
     "true", "CAST(substring(c.datetime, 1, 4) AS INTEGER),", 'CAST(substring(c.datetime, 1, 4) AS INTEGER) AS "year",'
 )
@@ -419,6 +423,154 @@ FROM upload_files f JOIN routed r USING (file_id)
 """
 )
 
+PARSED_HIRE_TIMES_SQL = _with(
+    f"""
+SELECT id, ts AS hired_at, CAST(year(ts) AS INTEGER) AS year, CAST(quarter(ts) AS INTEGER) AS quarter
+FROM (
+    SELECT id, CASE WHEN {_valid('datetime')} THEN try_strptime(datetime, '%Y-%m-%dT%H:%M:%SZ') END AS ts
+    FROM current_state
+) x
+"""
+)
+
+DIMENSION_CONSTRAINT_VIOLATIONS_SQL = _with_extra(
+    """
+dim_rows AS (
+    SELECT p.target, p.file_id, p.line_no, p.id, p.name_text FROM parsed p JOIN last_dimension d USING (target, file_id)
+)""",
+    """
+SELECT target, file_id, line_no, 'null_id' AS rule, id, name_text FROM dim_rows WHERE id IS NULL
+UNION ALL
+SELECT target, file_id, line_no, 'repeated_id', id, name_text FROM dim_rows r
+WHERE id IS NOT NULL AND (SELECT count(*) FROM dim_rows x WHERE x.file_id = r.file_id AND x.id = r.id) > 1
+UNION ALL
+SELECT target, file_id, line_no, 'name_too_long', id, name_text FROM dim_rows WHERE length(name_text) > 255
+""",
+)
+
+DEPARTMENTS_ABOVE_MEAN_BY_YEAR_SQL = _with_extra(
+    f"""
+years AS (
+    SELECT DISTINCT CAST(substring(datetime, 1, 4) AS INTEGER) AS year FROM current_state WHERE {_valid('datetime')}
+),
+grid AS (
+    SELECT y.year, d.id, d.department,
+           (SELECT count(*) FROM current_state c
+            WHERE c.department_id = d.id AND {_valid('c.datetime')}
+              AND CAST(substring(c.datetime, 1, 4) AS INTEGER) = y.year) AS hired
+    FROM years y CROSS JOIN (SELECT id, department FROM departments WHERE id IS NOT NULL) d
+),
+means AS (
+    SELECT year,
+           CAST(CAST((sum(hired) * 20000 + count(*)) // (2 * count(*)) AS DECIMAL(28, 0)) * 0.0001 AS DECIMAL(24, 4)) AS mean
+    FROM grid GROUP BY year
+)""",
+    "SELECT g.year, g.id, g.department, g.hired, m.mean FROM grid g JOIN means m USING (year) WHERE g.hired > m.mean",
+)
+
+QUARTER_REPORT_DIFF_SQL = _with_extra(
+    f"coded AS ({_quarter_body(_CODED_RANGE)}),\ndocumented AS ({_quarter_body(_WHOLE_2021)})",
+    """
+SELECT coalesce(c."Department", d."Department") AS "Department", coalesce(c."Job", d."Job") AS "Job",
+       coalesce(c."Q4", 0) AS coded_Q4, coalesce(d."Q4", 0) AS documented_Q4
+FROM coded c FULL JOIN documented d
+  ON c."Department" IS NOT DISTINCT FROM d."Department" AND c."Job" IS NOT DISTINCT FROM d."Job"
+WHERE coalesce(c."Q4", 0) <> coalesce(d."Q4", 0)
+""",
+)
+
+REPORT_SEMANTICS_DIFF_SQL = _with_extra(
+    _coded_mean()
+    + ","
+    + _documented_counts()
+    + """,
+coded_list AS (
+    SELECT d.id FROM departments d JOIN current_state c ON c.department_id = d.id
+    GROUP BY d.id HAVING count(*) > (SELECT mean FROM coded_mean)
+),
+documented_list AS (SELECT id FROM documented_counts WHERE hired > (SELECT mean FROM documented_mean)),
+either AS (
+    SELECT coalesce(c.id, d.id) AS id, c.id IS NOT NULL AS in_coded
+    FROM coded_list c FULL JOIN documented_list d ON c.id = d.id
+    WHERE c.id IS NULL OR d.id IS NULL
+)""",
+    """
+SELECT e.id, e.in_coded,
+       (SELECT count(*) FROM current_state x WHERE x.department_id = e.id) AS coded_hired,
+       coalesce((SELECT hired FROM documented_counts dc WHERE dc.id = e.id), 0) AS documented_hired
+FROM either e
+""",
+)
+
+RELOADED_UPLOADS_SQL = _with_extra(
+    """
+content AS (
+    SELECT r.file_id, r.load_ts,
+           coalesce(list(l.line ORDER BY l.line_no) FILTER (WHERE l.line_no IS NOT NULL), []) AS body
+    FROM routed r LEFT JOIN upload_lines l USING (file_id)
+    WHERE r.target = 'hired_employees'
+    GROUP BY r.file_id, r.load_ts
+),
+originals AS (
+    SELECT a.file_id,
+           (SELECT b.file_id FROM content b
+            WHERE b.body = a.body AND (b.load_ts < a.load_ts OR (b.load_ts = a.load_ts AND b.file_id < a.file_id))
+            ORDER BY b.load_ts, b.file_id LIMIT 1) AS original_file_id
+    FROM content a
+)""",
+    "SELECT file_id, original_file_id FROM originals WHERE original_file_id IS NOT NULL",
+)
+
+DIMENSION_REFRESH_DIFF_SQL = _with_extra(
+    """
+dim_uploads AS (
+    SELECT target, file_id, lag(file_id) OVER (PARTITION BY target ORDER BY load_ts, file_id) AS prev_file_id
+    FROM routed WHERE target IN ('departments', 'jobs')
+),
+per_upload AS (
+    SELECT file_id, id, name_text FROM (
+        SELECT file_id, id, name_text,
+               row_number() OVER (PARTITION BY file_id, id ORDER BY name_text ASC NULLS LAST) AS rn
+        FROM parsed WHERE target IN ('departments', 'jobs')
+    ) x WHERE rn = 1
+),
+new_t AS (
+    SELECT p.target, p.file_id, t.id, t.name_text FROM dim_uploads p JOIN per_upload t ON t.file_id = p.file_id
+    WHERE p.prev_file_id IS NOT NULL
+),
+old_t AS (
+    SELECT p.target, p.file_id, t.id, t.name_text FROM dim_uploads p JOIN per_upload t ON t.file_id = p.prev_file_id
+    WHERE p.prev_file_id IS NOT NULL
+)""",
+    """
+SELECT coalesce(n.target, o.target) AS target, coalesce(n.file_id, o.file_id) AS file_id,
+       CASE WHEN n.file_id IS NOT NULL THEN n.id ELSE o.id END AS id,
+       CASE WHEN o.file_id IS NULL THEN 'added' WHEN n.file_id IS NULL THEN 'removed' ELSE 'renamed' END AS change,
+       o.name_text AS old_name, n.name_text AS new_name
+FROM new_t n FULL JOIN old_t o ON n.file_id = o.file_id AND n.id IS NOT DISTINCT FROM o.id
+WHERE o.file_id IS NULL OR n.file_id IS NULL OR n.name_text IS DISTINCT FROM o.name_text
+""",
+)
+
+
+def _collisions(table: str, column: str) -> str:
+    return _with(
+        f"""
+SELECT t.id, t.{column}, g.label, g.group_size
+FROM {table} t
+JOIN (
+    SELECT {_name_key(column)} AS k, min({column}) AS label, count(*) AS group_size
+    FROM {table} WHERE id IS NOT NULL AND {column} IS NOT NULL
+    GROUP BY k HAVING count(*) > 1
+) g ON {_name_key('t.' + column)} = g.k
+WHERE t.id IS NOT NULL
+"""
+    )
+
+
+DEPARTMENT_NAME_COLLISIONS_SQL = _collisions("departments", "department")
+JOB_NAME_COLLISIONS_SQL = _collisions("jobs", "job")
+
 QUERIES = {
     "route_uploads": ROUTE_UPLOADS_SQL,
     "parse_upload_lines": PARSE_UPLOAD_LINES_SQL,
@@ -454,4 +606,13 @@ QUERIES = {
     "current_as_of": CURRENT_AS_OF_SQL,
     "hires_by_month": HIRES_BY_MONTH_SQL,
     "upload_latency": UPLOAD_LATENCY_SQL,
+    "parsed_hire_times": PARSED_HIRE_TIMES_SQL,
+    "dimension_constraint_violations": DIMENSION_CONSTRAINT_VIOLATIONS_SQL,
+    "departments_above_mean_by_year": DEPARTMENTS_ABOVE_MEAN_BY_YEAR_SQL,
+    "quarter_report_diff": QUARTER_REPORT_DIFF_SQL,
+    "report_semantics_diff": REPORT_SEMANTICS_DIFF_SQL,
+    "reloaded_uploads": RELOADED_UPLOADS_SQL,
+    "dimension_refresh_diff": DIMENSION_REFRESH_DIFF_SQL,
+    "department_name_collisions": DEPARTMENT_NAME_COLLISIONS_SQL,
+    "job_name_collisions": JOB_NAME_COLLISIONS_SQL,
 }
