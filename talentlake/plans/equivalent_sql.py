@@ -571,6 +571,14 @@ WHERE t.id IS NOT NULL
 DEPARTMENT_NAME_COLLISIONS_SQL = _collisions("departments", "department")
 JOB_NAME_COLLISIONS_SQL = _collisions("jobs", "job")
 
+def _as_of(sql: str, as_of: str) -> str:
+    """The same query over only the uploads loaded at or before ``as_of``."""
+    routed = f"FROM upload_files WHERE file_name IN {_ROUTED_NAMES}"
+    return sql.replace(routed, f"{routed} AND load_ts <= TIMESTAMP '{as_of}'", 1)
+
+
+HIRES_BY_QUARTER_AS_OF_SQL = _as_of(HIRES_BY_QUARTER_SQL, "2024-07-01 00:00:00")
+
 QUERIES = {
     "route_uploads": ROUTE_UPLOADS_SQL,
     "parse_upload_lines": PARSE_UPLOAD_LINES_SQL,
@@ -615,4 +623,5 @@ QUERIES = {
     "dimension_refresh_diff": DIMENSION_REFRESH_DIFF_SQL,
     "department_name_collisions": DEPARTMENT_NAME_COLLISIONS_SQL,
     "job_name_collisions": JOB_NAME_COLLISIONS_SQL,
+    "hires_by_quarter_as_of": HIRES_BY_QUARTER_AS_OF_SQL,
 }
