@@ -18,10 +18,8 @@ from talentlake.functions.names import name_key
 from talentlake.operators.constraints import constraint_violations
 from talentlake.operators.dedup import dedup_by_key
 from talentlake.plans.loading import (
-    KEY_COLUMNS,
     SURVIVOR_ORDER,
     Hiring,
-    clean_batches,
     dimension_table,
     fold_current,
     keyed_rows,
@@ -405,30 +403,6 @@ def dimensions_as_of(h: Hiring, target: str, as_of: str) -> DataFrame:
     return dimension_table(h.dimension_rows(target, routed), DIMENSION_NAME_COLUMN[target])
 
 
-__all__ = [
-    "KEY_COLUMNS",
-    "batch_quality_summary",
-    "clean_batches",
-    "current_as_of",
-    "current_row_provenance",
-    "department_moves",
-    "dimension_constraint_violations",
-    "dimension_refresh_diff",
-    "dimensions_as_of",
-    "history_by_load_date",
-    "history_constraint_violations",
-    "malformed_lines",
-    "name_collisions",
-    "names_lost_to_null",
-    "orphan_hires",
-    "parsed_hire_times",
-    "rejected_rows",
-    "reloaded_uploads",
-    "stale_hire_times",
-    "unparseable_hire_times",
-    "upsert_changes",
-]
-
 
 def upload_latency(h: Hiring) -> DataFrame:
     """Per accepted upload: seconds from arrival to load, and its number of lines."""
