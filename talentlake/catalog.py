@@ -207,15 +207,16 @@ def hires_per_job(spark: SparkSession, root: str) -> DataFrame:
 def quarter_report_diff(spark: SparkSession, root: str) -> DataFrame:
     """Groups whose Q4 differs between the coded and the whole-year 2021 report."""
     h = hiring(spark, root)
-    coded = reports.hires_by_quarter(h.current, h.departments, h.jobs, 2021, reports.AS_CODED)
-    documented = reports.hires_by_quarter(h.current, h.departments, h.jobs, 2021, reports.AS_DOCUMENTED)
+    current = h.current_once()
+    coded = reports.hires_by_quarter(current, h.departments, h.jobs, 2021, reports.AS_CODED)
+    documented = reports.hires_by_quarter(current, h.departments, h.jobs, 2021, reports.AS_DOCUMENTED)
     return reports.quarter_report_diff(coded, documented)
 
 
 def report_semantics_diff(spark: SparkSession, root: str) -> DataFrame:
     """Departments above the mean under exactly one of the two semantics."""
     h = hiring(spark, root)
-    return reports.report_semantics_diff(h.current, h.departments)
+    return reports.report_semantics_diff(h.current_once(), h.departments)
 
 
 # ---------------------------------------------------------------- current-table audits

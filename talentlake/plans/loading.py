@@ -24,6 +24,7 @@ from talentlake.operators.dedup import dedup_by_key
 from talentlake.operators.upsert import replay_upserts
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import LOAD_ORDER, LandingTables, parse_lines, routed_uploads
+from talentlake.sources.tables import ensure_checkpoint_dir
 
 HISTORY_COLUMNS = ("file_id", "line_no", "id", "name", "datetime", "department_id", "job_id", "load_timestamp")
 CURRENT_COLUMNS = ("id", "name", "datetime", "department_id", "job_id", "load_timestamp")
@@ -171,6 +172,15 @@ class Hiring:
         """Parsed rows of the last accepted ``target`` upload among ``routed`` (default: all)."""
         return dimension_rows(self.routed if routed is None else routed, self.landing.lines, target)
 
+    def current_once(self) -> DataFrame:
+        """The current table written once to the checkpoint folder, for jobs that read it several times.
+
+        Each read of ``current`` would otherwise parse every landing line and
+        shuffle the history again.
+        """
+        ensure_checkpoint_dir(self.landing.lines.sparkSession)
+        return self.current.checkpoint(eager=True)
+
     @cached_property
     def departments(self) -> DataFrame:
         return dimension_table(self.dimension_rows("departments"), "department")
