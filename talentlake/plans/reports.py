@@ -6,9 +6,9 @@ so only one small row per id pair reaches the joins with the dimensions and
 the final grouping by name.  Nothing is collected: the mean a report compares
 against is an uncorrelated scalar subquery inside the same plan.
 
-Two semantics exist for the original two reports:
+The quarterly and the above-mean report each have two semantics:
 
-* ``as_coded`` counts what the original SQL counts: the 2021 range ends at
+* ``as_coded``, the default, keeps the long-standing report rules: the 2021 range ends at
   midnight on 31 December, the above-mean report counts hires of every year
   against a mean over department ids whose raw hire text starts with ``2021``
   (orphan ids and malformed times included).
@@ -44,8 +44,8 @@ def _check_semantics(semantics: str) -> None:
 def year_range(year: int, semantics: str = AS_CODED) -> tuple[str, str]:
     """Inclusive hire-time text bounds of a report year.
 
-    ``as_coded`` ends at ``year-12-31 00:00:00``, as the original ``BETWEEN``
-    with a bare date does, so later hires on 31 December are left out.
+    ``as_coded`` ends at ``year-12-31 00:00:00``, as a ``BETWEEN`` with a bare
+    date does, so later hires on 31 December are left out.
     """
     _check_semantics(semantics)
     end_clock = "00:00:00" if semantics == AS_CODED else "23:59:59"

@@ -115,7 +115,7 @@ def parse_lines(routed: DataFrame, lines: DataFrame) -> DataFrame:
     The typed fields come out of a one-element ``inline`` generator.  Filters
     that later code puts on them (for example "all keys present") cannot be
     pushed below a generator, so each line is split and converted exactly
-    once instead of once per reference inside a pushed-down predicate.
+    once instead of once per use inside a pushed-down predicate.
     """
     f = F.col("_f")
     employee = F.col("target") == EMPLOYEE_TARGET
