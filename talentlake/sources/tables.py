@@ -72,6 +72,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once into a new work table and read it back.
+
+    Later steps read the table instead of repeating the plan, survive the loss
+    of any executor, and Spark knows the table's size when it plans a join.
+    """
+    path = f"{new_work_dir(df.sparkSession, label)}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows; partitions are only ever added to, never rewritten."""
     writer = df.write.mode("append")
