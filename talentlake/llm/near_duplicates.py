@@ -13,12 +13,13 @@ components of those links.
 2. *Collapse.*  Documents with equal shingle sets form one class, so thousands
    of copies cost one comparison partner.
 3. *Banding.*  Classes that agree in all bins of a band share a bucket.
-4. *Verification.*  Every member of a bucket is compared with the bucket's
-   first member, on the full sets.  Buckets whose members are then still in
-   different groups are compared with ``PIVOTS`` more members, and what remains
-   goes through an exact join on rare shingles.  A large bucket of copies
-   therefore costs a few comparisons for each member instead of all pairs, and
-   no link between members of a bucket is lost.
+4. *Verification.*  Each class is compared, on the full sets, with the first
+   member that it shares the most buckets with.  In larger buckets where no
+   group has the majority then, a few first members are compared with all
+   others.  Buckets that still hold more than one group go through an exact join
+   on rare shingles.  A large bucket of copies therefore costs a few comparisons
+   for each member instead of all pairs, and no link between members of a bucket
+   is lost.
 
 At the defaults a pair of similarity 0.8 shares no bucket with probability
 ``(1 - 0.8**5)**32``, three in a million.
@@ -40,7 +41,7 @@ from talentlake.operators.ordering import ordinal
 from talentlake.sources.tables import stored
 
 PIVOTS = 4
-"""Members of an unsettled bucket that all its other members are compared with."""
+"""A scattered bucket's members after the first that all others are compared with."""
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -184,30 +185,53 @@ def _class_roots(texts: DataFrame, classes: DataFrame, shingle: int, percent: in
         .mapInArrow(_set_batches(shingle), "id long, shingles array<long>"),
         "shingles",
     )
-    roots = component_roots(_confirmed(_pivot_pairs(buckets, 0, 0, percent), sets, percent))
-    for first, last in ((1, PIVOTS), (None, None)):
+    roots = component_roots(_confirmed(_nearest_pivots(buckets, percent), sets, percent))
+    for pairs in (_scattered_pairs, _rare_shingle_pairs):
         buckets = stored(_unsettled(buckets, roots), "buckets")
         if buckets.isEmpty():
             break
-        pairs = _rare_shingle_pairs(buckets, sets, percent) if first is None else _pivot_pairs(buckets, first, last, percent)
-        roots = component_roots(roots.union(_confirmed(pairs, sets, percent)))
+        roots = component_roots(roots.union(_confirmed(pairs(buckets, sets, percent), sets, percent)))
     return roots
 
 
-def _pivot_pairs(buckets: DataFrame, first: int, last: int, percent: int) -> DataFrame:
-    """Each bucket's members with its members at places ``first`` to ``last``, if in different groups."""
-    pivots = buckets.where(F.col("place").between(first, last)).select(
+def _pivot_pairs(buckets: DataFrame, last: int, percent: int) -> DataFrame:
+    """``key, member, pivot`` for each bucket's members and its first ones, up to place ``last``.
+
+    Left out are pairs in one group and pairs whose sizes alone rule out a link.
+    """
+    pivots = buckets.where(F.col("place") <= last).select(
         "key", F.col("class_id").alias("pivot"), F.col("n_shingles").alias("size"), F.col("group").alias("pivot_group")
     )
     return (
         buckets.join(pivots, "key")
         .where("group != pivot_group")
         .where(F.lit(100) * F.least("n_shingles", "size") >= F.lit(percent) * F.greatest("n_shingles", "size"))
-        .select(F.greatest("pivot", "class_id").alias("a"), F.least("pivot", "class_id").alias("b"))
-        .distinct()
+        .select("key", F.col("class_id").alias("member"), "pivot")
     )
 
 
+def _nearest_pivots(buckets: DataFrame, percent: int) -> DataFrame:
+    """Each class with the one first member that it shares the most buckets with."""
+    shared = _pivot_pairs(buckets, 0, percent).groupBy("member", "pivot").agg(F.count(F.lit(1)).alias("n"))
+    nearest = shared.groupBy("member").agg(F.max(F.struct("n", (-F.col("pivot")).alias("minus_pivot"))).alias("best"))
+    return nearest.select(F.col("member").alias("a"), (-F.col("best.minus_pivot")).alias("b"))
+
+
+def _largest_groups(buckets: DataFrame) -> DataFrame:
+    """``key, n, top, top_n``: the size of each bucket, and its largest group so far with its size."""
+    groups = buckets.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
+    return groups.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("top")).select(
+        "key", "n", F.col("top.group").alias("top"), F.col("top.n").alias("top_n")
+    )
+
+
+def _scattered_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """First members against all others in the larger buckets where no group has the majority yet."""
+    scattered = _largest_groups(buckets).where((F.col("n") > 2 * PIVOTS) & (2 * F.col("top_n") <= F.col("n"))).select("key")
+    pairs = _pivot_pairs(buckets.join(scattered, "key", "left_semi"), PIVOTS, percent)
+    return pairs.select(F.greatest("pivot", "member").alias("a"), F.least("pivot", "member").alias("b")).distinct()
+
+
 def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     """The buckets whose members are still in different groups, with the groups so far."""
     grouped = (
@@ -215,8 +239,8 @@ def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
         .select("key", "class_id", "n_shingles", "place", F.coalesce("root", "class_id").alias("group"))
     )
     apart = (
-        grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.max("place").alias("last"))
-        .where((F.col("least") != F.col("most")) & (F.col("last") > 1)).select("key")
+        grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+        .where(F.col("least") != F.col("most")).select("key")
     )
     return grouped.join(apart, "key", "left_semi")
 
@@ -230,9 +254,7 @@ def _rare_shingle_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> Da
     members in different groups, at least one is outside the bucket's largest
     group; only such members look for partners.
     """
-    groups = buckets.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = groups.groupBy("key").agg(F.max(F.struct("n", "group")).alias("top")).select("key", F.col("top.group").alias("top"))
-    seekers = buckets.join(largest, "key").where("group != top").select("class_id").distinct()
+    seekers = buckets.join(_largest_groups(buckets).drop("n"), "key").where("group != top").select("class_id").distinct()
     classes = buckets.select("class_id", "group").distinct()
     tokens = sets.withColumnRenamed("id", "class_id").join(classes, "class_id").select("class_id", "group", F.explode("shingles").alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
