@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlake.llm.chat_format import repaired_chats
 from talentlake.llm.decontamination import benchmark_hits
 from talentlake.llm.mixing import mixed_copies
 from talentlake.llm.near_duplicates import near_duplicate_groups
 from talentlake.llm.packing import packed_tokens
 from talentlake.llm.toxicity import toxicity_scores
+from talentlake.llm.vector_search import nearest_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +59,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def chat_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations with their roles repaired, as rendered turns."""
+    return repaired_chats(_table(spark, folder, "conversations"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every row whose id is divisible by 20."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
