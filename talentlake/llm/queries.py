@@ -12,6 +12,8 @@ from talentlake.llm.decontamination import benchmark_hits
 from talentlake.llm.mixing import mixed_copies
 from talentlake.llm.near_duplicates import near_duplicate_groups
 from talentlake.llm.packing import packed_tokens
+from talentlake.llm.private_data import sanitised_texts
+from talentlake.llm.quality import quality_scores
 from talentlake.llm.toxicity import toxicity_scores
 from talentlake.llm.vector_search import nearest_vectors
 
@@ -69,3 +71,26 @@ def chat_repair(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every row whose id is divisible by 20."""
     return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and a digest of the sanitised text."""
+    found = sanitised_texts(_table(spark, folder, "documents"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select(
+        "doc_id", *(count(kind) for kind in ("email", "ip", "card", "phone")), F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"), count("term"), F.sha2("sanitised", 256).alias("sanitised_sha256"),
+    )
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    scores = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~in_fold_zero())
+    return scores.select("doc_id", in_fold_zero().alias("held_out"), "score", (F.col("score") >= 0.5).alias("kept"))
