@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from talentlake.llm.chat_format import repaired_chats
 from talentlake.llm.decontamination import benchmark_hits
+from talentlake.llm.main_text import main_texts
 from talentlake.llm.mixing import mixed_copies
 from talentlake.llm.near_duplicates import near_duplicate_groups
 from talentlake.llm.packing import packed_tokens
@@ -94,3 +95,9 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
     scores = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~in_fold_zero())
     return scores.select("doc_id", in_fold_zero().alias("held_out"), "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    texts = main_texts(_table(spark, folder, "pages"), carry=["url"])
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
