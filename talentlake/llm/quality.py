@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentlake.llm.sampling import hashed_sample
 from talentlake.llm.text_words import hashed_words, slices
 from talentlake.sources.tables import stored
 
@@ -161,10 +162,9 @@ def quality_scores(
     known = allowed.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("double").alias("label")).where(
         "id IS NOT NULL AND label IN (0, 1)"
     ).dropDuplicates(["id"])
-    turn = [F.xxhash64("id"), F.col("id")]
-    taught = views.join(F.broadcast(known.orderBy(*turn).limit(most_rows)), "id").orderBy(*turn).limit(most_rows).toPandas()
+    taught = hashed_sample(views.join(F.broadcast(hashed_sample(known, most_rows)), "id"), most_rows).toPandas()
     every_label = labels.select(F.col(id_column).cast("long").alias("id"))
-    others = views.join(every_label, "id", "left_anti").orderBy(*turn).limit(most_rows).toPandas()
+    others = hashed_sample(views.join(every_label, "id", "left_anti"), most_rows).toPandas()
     good = taught["label"].to_numpy(dtype=float)
     if min((good == 1).sum(), (good == 0).sum()) < 8:
         return views.select(F.col("id").alias(id_column), F.lit(1.0).alias("score"))

@@ -28,6 +28,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentlake.llm.sampling import hashed_sample
 from talentlake.llm.text_words import slices
 from talentlake.sources.tables import stored
 
@@ -214,10 +215,10 @@ def toxicity_scores(
     learned and all scores are 0.  An empty table gives an empty result.
     """
     allowed = labels.where(training) if training is not None else labels
-    chosen = (
+    chosen = hashed_sample(
         allowed.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("toxic"))
-        .where("id IS NOT NULL AND toxic IN (0, 1)").dropDuplicates(["id"])
-        .orderBy(F.xxhash64("id"), "id").limit(most_rows)
+        .where("id IS NOT NULL AND toxic IN (0, 1)").dropDuplicates(["id"]),
+        most_rows,
     )
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     # The broadcast side has most_rows short rows at most.
