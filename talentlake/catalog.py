@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from talentlake.operators.ordering import ordinal
 from talentlake.plans import audits, reports
 from talentlake.plans.loading import Hiring, clean_batches
-from talentlake.plans.warehouse import QUARANTINE_COLUMNS, Warehouse
+from talentlake.plans.warehouse import Warehouse
 from talentlake.plans.warehouse import process_employee_uploads as load_all_employee_uploads
 from talentlake.sources.landing import LOAD_ORDER, LandingTables, routes
 from talentlake.sources.tables import new_work_dir
@@ -93,8 +93,8 @@ def process_employee_uploads(spark: SparkSession, root: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write every history row the current table does not take to a quarantine table; return it."""
     wh = warehouse(spark, "quarantine")
-    wh.quarantine(hiring(spark, root).history)
-    return wh.read("quarantine").select(*QUARANTINE_COLUMNS)
+    wh.quarantine(hiring(spark, root).history_once())
+    return wh.rejected()
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Column-level functions: CSV fields from text, strict hire times, name keys."""
 
 from talentlake.functions.csv_text import (
-    field_at,
+    csv_fields,
+    field_count,
     is_bad_int,
-    split_record,
     strict_int,
     strip_carriage_return,
-    unquote,
+    text_value,
+    typed_value,
 )
 from talentlake.functions.hire_time import (
     hire_quarter,
@@ -20,7 +21,8 @@ from talentlake.functions.names import NAME_COLLATION, name_key
 
 __all__ = [
     "NAME_COLLATION",
-    "field_at",
+    "csv_fields",
+    "field_count",
     "hire_quarter",
     "hire_text_bound",
     "hire_year",
@@ -29,8 +31,8 @@ __all__ = [
     "is_valid_hire_time",
     "name_key",
     "parse_hire_time",
-    "split_record",
     "strict_int",
     "strip_carriage_return",
-    "unquote",
+    "text_value",
+    "typed_value",
 ]

@@ -1,21 +1,21 @@
 """Column expressions that read one CSV record out of a text column.
 
-The landing area stores each uploaded file as rows of text lines, so the CSV
-reader is applied to a string column rather than to a file.  Everything here
-is a built-in Spark expression and stays inside whole-stage codegen.
+The landing area stores each uploaded file as rows of text lines, so Spark's CSV
+reader is applied to a string column rather than to a file.  Everything here is
+a built-in Spark expression.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType
 
-# A comma splits fields only when an even number of double quotes follows it,
-# i.e. when it is not inside a quoted field.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+MAX_FIELDS = 1_000_000
+"""Most fields a line may have; the CSV reader stops the job at a line with more."""
 
-# An integer field: optional sign and decimal digits, nothing else.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+# An integer field: optional sign and decimal digits, up to the very end of the text.
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -25,30 +25,27 @@ def strip_carriage_return(line: Column) -> Column:
     ).otherwise(line)
 
 
-def split_record(line: Column) -> Column:
-    """Split one CSV record into its raw fields, quotes still on.
+def csv_fields(line: Column, count: int) -> Column:
+    """The first ``count`` fields of a CSV record, as text, in a struct ``f1, f2, ...``.
 
-    Lines without a quote take the plain ``split``; only quoted lines pay for
-    the quote-aware pattern.
+    Double quotes enclose fields with commas, and a doubled quote stands for
+    one.  A quote inside an unquoted field is an ordinary character.  Missing
+    fields are NULL, further ones are ignored.
     """
-    return F.when(
-        F.instr(line, '"') > 0, F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
-    ).otherwise(F.split(line, ",", -1))
+    schema = ", ".join(f"f{k} STRING" for k in range(1, count + 1))
+    return F.from_csv(line, schema, {"quote": '"', "escape": '"', "maxColumns": str(MAX_FIELDS)})
 
 
-def unquote(field: Column) -> Column:
-    """Drop enclosing double quotes and turn ``""`` into ``"``; empty becomes NULL."""
-    quoted = (F.char_length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.replace(
-        F.substr(field, F.lit(2), F.char_length(field) - 2), F.lit('""'), F.lit('"')
-    )
-    value = F.when(quoted, inner).otherwise(field)
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+def field_count(line: Column) -> Column:
+    """Number of fields of a CSV record: its commas outside quoted fields, and one."""
+    single = F.replace(line, F.lit('""'), F.lit(""))
+    open_text = F.regexp_replace(single, '(^|,)"[^"]*+"', "$1")
+    return F.char_length(open_text) - F.char_length(F.replace(open_text, F.lit(","), F.lit(""))) + 1
 
 
-def field_at(fields: Column, position: int) -> Column:
-    """1-based field of a split record, unquoted; NULL when the record is shorter."""
-    return unquote(F.get(fields, position - 1))
+def text_value(field: Column) -> Column:
+    """A text field; an empty one is NULL."""
+    return F.when(field != "", field)
 
 
 def strict_int(text: Column) -> Column:
@@ -56,6 +53,11 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
 
 
+def typed_value(field: Column, kind: DataType) -> Column:
+    """A field as its column's type: integers strictly, anything else as text."""
+    return strict_int(field) if isinstance(kind, IntegerType) else text_value(field)
+
+
 def is_bad_int(text: Column) -> Column:
     """True for a non-empty field that is not a clean 32-bit integer."""
-    return text.isNotNull() & strict_int(text).isNull()
+    return F.coalesce((text != "") & strict_int(text).isNull(), F.lit(False))

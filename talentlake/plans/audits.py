@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlake.functions.csv_text import field_at, is_bad_int
-from talentlake.functions.hire_time import is_valid_hire_time, parse_hire_time
+from talentlake.functions.csv_text import is_bad_int
+from talentlake.functions.hire_time import hire_quarter, hire_year, is_valid_hire_time, parse_hire_time
 from talentlake.functions.names import name_key
 from talentlake.operators.constraints import constraint_violations
 from talentlake.operators.dedup import dedup_by_key
@@ -66,17 +66,14 @@ def malformed_lines(h: Hiring) -> DataFrame:
     lines = field_counts(h.routed, h.landing.lines)
     employee = F.col("target") == EMPLOYEE_TARGET
     expected = F.when(employee, F.lit(5)).otherwise(F.lit(2))
-    f = F.col("_f")
-    bad_int = is_bad_int(field_at(f, 1)) | (
-        employee & (is_bad_int(field_at(f, 4)) | is_bad_int(field_at(f, 5)))
-    )
+    bad_int = is_bad_int(F.col("_f.f1")) | (employee & (is_bad_int(F.col("_f.f4")) | is_bad_int(F.col("_f.f5"))))
     flagged = lines.select(
         "file_id",
         "line_no",
         F.col("fields").cast("int").alias("fields"),
         (F.col("fields") < expected).alias("short"),
         (F.col("fields") > expected).alias("long"),
-        F.coalesce(bad_int, F.lit(False)).alias("bad_int"),
+        bad_int.alias("bad_int"),
     )
     return flagged.where(F.col("short") | F.col("long") | F.col("bad_int"))
 
@@ -131,7 +128,7 @@ def batch_quality_summary(h: Hiring) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     reason = F.col("reason")
-    rows = history_with_reason(h.history).groupBy("file_id").agg(
+    rows = history_with_reason(h.history_once()).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("parsed"),
         *[F.count_if(reason == r).alias(r) for r in ("null_id", "null_department_id", "null_job_id", "duplicate_id")],
         F.count_if(reason.isNull()).alias("kept"),
@@ -181,12 +178,9 @@ def orphan_hires(current: DataFrame, departments: DataFrame, jobs: DataFrame) ->
 
 def parsed_hire_times(current: DataFrame) -> DataFrame:
     """Each current id with its strictly parsed hire time, year and quarter."""
-    ts = parse_hire_time(F.col("datetime"))
+    text = F.col("datetime")
     return current.select(
-        "id",
-        ts.alias("hired_at"),
-        F.year(ts).alias("year"),
-        F.quarter(ts).alias("quarter"),
+        "id", parse_hire_time(text).alias("hired_at"), hire_year(text).alias("year"), hire_quarter(text).alias("quarter")
     )
 
 

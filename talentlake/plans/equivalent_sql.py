@@ -475,7 +475,7 @@ SELECT coalesce(c."Department", d."Department") AS "Department", coalesce(c."Job
        coalesce(c."Q4", 0) AS coded_Q4, coalesce(d."Q4", 0) AS documented_Q4
 FROM coded c FULL JOIN documented d
   ON c."Department" IS NOT DISTINCT FROM d."Department" AND c."Job" IS NOT DISTINCT FROM d."Job"
-WHERE coalesce(c."Q4", 0) <> coalesce(d."Q4", 0)
+WHERE c."Q4" IS DISTINCT FROM d."Q4"
 """,
 )
 

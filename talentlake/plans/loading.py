@@ -24,7 +24,7 @@ from talentlake.operators.dedup import dedup_by_key
 from talentlake.operators.upsert import replay_upserts
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import LOAD_ORDER, LandingTables, parse_lines, routed_uploads
-from talentlake.sources.tables import ensure_checkpoint_dir
+from talentlake.sources.tables import stored
 
 HISTORY_COLUMNS = ("file_id", "line_no", "id", "name", "datetime", "department_id", "job_id", "load_timestamp")
 CURRENT_COLUMNS = ("id", "name", "datetime", "department_id", "job_id", "load_timestamp")
@@ -51,11 +51,12 @@ def last_upload_of(routed: DataFrame, target: str) -> DataFrame:
 def dimension_rows(routed: DataFrame, lines: DataFrame, target: str) -> DataFrame:
     """Parsed rows of the last accepted ``target`` upload: ``file_id, line_no, id, name_text``.
 
-    Only that upload's lines are parsed: the one-row manifest is joined to
-    the lines before any field is split.
+    Only that upload's lines are read: its id reaches the scan as a scalar
+    subquery, so row groups and files without it are skipped.
     """
-    last = F.broadcast(last_upload_of(routed, target))
-    return parse_lines(last, lines).select("file_id", "line_no", "id", "name_text")
+    last = last_upload_of(routed, target)
+    own = lines.where(F.col("file_id") == last.select("file_id").scalar())
+    return parse_lines(F.broadcast(last), own).select("file_id", "line_no", "id", "name_text")
 
 
 def dimension_table(rows: DataFrame, name_column: str) -> DataFrame:
@@ -172,14 +173,17 @@ class Hiring:
         """Parsed rows of the last accepted ``target`` upload among ``routed`` (default: all)."""
         return dimension_rows(self.routed if routed is None else routed, self.landing.lines, target)
 
+    def history_once(self) -> DataFrame:
+        """The history rows written once, for jobs that read them several times."""
+        return stored(self.history, "history")
+
     def current_once(self) -> DataFrame:
         """The current table written once to the checkpoint folder, for jobs that read it several times.
 
         Each read of ``current`` would otherwise parse every landing line and
         shuffle the history again.
         """
-        ensure_checkpoint_dir(self.landing.lines.sparkSession)
-        return self.current.checkpoint(eager=True)
+        return stored(self.current, "current")
 
     @cached_property
     def departments(self) -> DataFrame:

@@ -272,20 +272,20 @@ def departments_above_mean_by_year(current: DataFrame, departments: DataFrame) -
 
 
 def quarter_report_diff(coded: DataFrame, documented: DataFrame) -> DataFrame:
-    """(Department, Job) groups whose Q4 differs between two quarterly reports, 0 if absent."""
+    """(Department, Job) groups whose Q4 differs between two quarterly reports or that only one has; 0 if absent."""
     a = coded.select("Department", "Job", F.col("Q4").alias("coded_Q4"))
     b = documented.select(
         F.col("Department").alias("_d"), F.col("Job").alias("_j"), F.col("Q4").alias("documented_Q4")
     )
     cond = a["Department"].eqNullSafe(b["_d"]) & a["Job"].eqNullSafe(b["_j"])
     joined = a.join(b, cond, "full_outer")
-    out = joined.select(
+    coded_q4, documented_q4 = F.col("coded_Q4"), F.col("documented_Q4")
+    return joined.where(~coded_q4.eqNullSafe(documented_q4)).select(
         F.when(F.col("coded_Q4").isNotNull(), F.col("Department")).otherwise(F.col("_d")).alias("Department"),
         F.when(F.col("coded_Q4").isNotNull(), F.col("Job")).otherwise(F.col("_j")).alias("Job"),
         F.coalesce(F.col("coded_Q4"), F.lit(0)).cast("bigint").alias("coded_Q4"),
         F.coalesce(F.col("documented_Q4"), F.lit(0)).cast("bigint").alias("documented_Q4"),
     )
-    return out.where(F.col("coded_Q4") != F.col("documented_Q4"))
 
 
 def report_semantics_diff(current: DataFrame, departments: DataFrame, year: int = 2021) -> DataFrame:

@@ -24,12 +24,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from talentlake.plans.audits import DIMENSION_NAME_COLUMN, history_with_reason
 from talentlake.plans.loading import HISTORY_COLUMNS, Hiring, dimension_table, fold_current, keyed_rows
 from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_TARGET, EMPLOYEES
-from talentlake.sources.tables import append_table, overwrite_table, path_exists
+from talentlake.sources.tables import append_table, overwrite_table, path_exists, read_table
 
 LOG_SCHEMA = StructType(
     [
@@ -41,6 +41,17 @@ LOG_SCHEMA = StructType(
 QUARANTINE_COLUMNS = ("file_id", "line_no", "reason", "id", "name", "datetime", "department_id", "job_id")
 
 
+def _dated_schema(columns: tuple[str, ...]) -> StructType:
+    """The named columns as stored, and the partition column ``load_date``."""
+    types = {f.name: f.dataType for f in EMPLOYEES.fields}
+    types |= {"file_id": LongType(), "line_no": IntegerType(), "reason": StringType(), "load_date": DateType()}
+    return StructType([StructField(c, types[c], True) for c in (*columns, "load_date")])
+
+
+HISTORY_SCHEMA = _dated_schema(HISTORY_COLUMNS)
+QUARANTINE_SCHEMA = _dated_schema(QUARANTINE_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Paths of the stored tables under ``root``."""
@@ -70,18 +81,17 @@ class Warehouse:
     def append_history(self, history: DataFrame) -> None:
         """Append history rows, partitioned by the calendar date of their load time."""
         rows = history.select(*HISTORY_COLUMNS).withColumn("load_date", F.to_date("load_timestamp"))
+        # A day's rows go to few tasks, so each day gets few files; a large day is split.
+        rows = rows.hint("rebalance", "load_date")
         append_table(rows, self.path("history"), partition_by=["load_date"])
 
     def history(self) -> DataFrame:
         """The history table without its partition column."""
-        if not self.exists("history"):
-            return self.spark.createDataFrame([], self._history_schema())
-        return self.read("history").select(*HISTORY_COLUMNS)
-
-    def _history_schema(self) -> StructType:
-        types = {f.name: f.dataType for f in EMPLOYEES.fields}
-        types.update({"file_id": LongType(), "line_no": IntegerType()})
-        return StructType([StructField(c, types[c], True) for c in HISTORY_COLUMNS])
+        return read_table(self.spark, self.path("history"), HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+
+    def rejected(self) -> DataFrame:
+        """The quarantine table without its partition column."""
+        return read_table(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
     def quarantine(self, history: DataFrame) -> None:
         """Append the rejected rows of ``history`` (whole uploads) to the quarantine table."""

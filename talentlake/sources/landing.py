@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.functions.csv_text import field_at, split_record, strict_int, strip_carriage_return
-from talentlake.schemas import ALLOWED_FILES, EMPLOYEE_TARGET
+from talentlake.functions.csv_text import csv_fields, field_count, strip_carriage_return, typed_value
+from talentlake.schemas import ALLOWED_FILES, DEPARTMENTS, EMPLOYEE_FILE, EMPLOYEE_TARGET
 
 LOAD_ORDER = ("load_ts", "file_id")
 
@@ -35,31 +35,23 @@ class LandingTables:
     log: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str, with_log: bool = True) -> "LandingTables":
-        """Read ``upload_files``, ``upload_lines`` and ``load_log`` Parquet under ``root``."""
+    def read(
+        cls, spark: SparkSession, root: str, with_log: bool = True, line_partitions: int | None = None
+    ) -> "LandingTables":
+        """Read ``upload_files``, ``upload_lines`` and ``load_log`` Parquet under ``root``.
+
+        ``line_partitions`` deals the lines anew over so many partitions, for
+        tables written as a few large row groups, which few tasks can read.
+        """
         base = root.rstrip("/")
         files = spark.read.parquet(f"{base}/upload_files.parquet")
-        lines = spread(spark.read.parquet(f"{base}/upload_lines.parquet"))
+        lines = spark.read.parquet(f"{base}/upload_lines.parquet")
+        if line_partitions:
+            lines = lines.repartition(line_partitions)
         log = spark.read.parquet(f"{base}/load_log.parquet") if with_log else None
         return cls(files, lines, log)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer splits than cores.
-
-    A landing table written as one large file with one row group is read by a
-    single task, and everything fused into that stage (CSV parsing, map-side
-    aggregation) would run on one core.  A round-robin repartition fixes that
-    for the price of one shuffle of the raw lines.  A table of many files or
-    row groups already has at least as many splits as cores and is returned
-    unchanged, so large inputs pay nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def route_column(file_name: Column, allowed: tuple[str, ...] = ALLOWED_FILES) -> tuple[Column, Column]:
     """(target, reason) for a file name: the table it loads, or why it is refused.
 
@@ -89,7 +81,7 @@ def routed_uploads(files: DataFrame, allowed: tuple[str, ...] = ALLOWED_FILES) -
 
 
 def _routed_text(routed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Non-empty lines of routed uploads, carriage return removed, split once into ``_f``.
+    """Non-empty lines of routed uploads, carriage return removed, read once into ``_f``.
 
     The manifest side of the join is small (one row per upload) and Spark
     broadcasts it when its measured size allows.
@@ -99,7 +91,7 @@ def _routed_text(routed: DataFrame, lines: DataFrame) -> DataFrame:
         lines.select("file_id", "line_no", text.alias("_text"))
         .where(F.col("_text") != "")
         .join(routed, "file_id")
-        .select("file_id", "line_no", "target", "load_ts", split_record(F.col("_text")).alias("_f"))
+        .select("file_id", "line_no", "target", "load_ts", "_text", csv_fields(F.col("_text"), len(EMPLOYEE_FILE)).alias("_f"))
     )
 
 
@@ -112,25 +104,22 @@ def parse_lines(routed: DataFrame, lines: DataFrame) -> DataFrame:
     32-bit range.  A header line is an ordinary row with a NULL id.  Lines of
     unknown or refused uploads drop out in the join with the manifest.
 
-    The typed fields come out of a one-element ``inline`` generator.  Filters
-    that later code puts on them (for example "all keys present") cannot be
-    pushed below a generator, so each line is split and converted exactly
-    once instead of once per use inside a pushed-down predicate.
+    Dimension files have the first fields of an employee file, an id and a name,
+    so one set of columns serves all targets.  The typed fields come out of a
+    one-element ``inline`` generator.  Filters that later code puts on them (for
+    example "all keys present") cannot be pushed below a generator, so each line
+    is read and converted exactly once instead of once per use inside a
+    pushed-down predicate.
     """
-    f = F.col("_f")
-    employee = F.col("target") == EMPLOYEE_TARGET
-    record = F.struct(
-        strict_int(field_at(f, 1)).alias("id"),
-        field_at(f, 2).alias("name_text"),
-        F.when(employee, field_at(f, 3)).alias("datetime"),
-        F.when(employee, strict_int(field_at(f, 4))).alias("department_id"),
-        F.when(employee, strict_int(field_at(f, 5))).alias("job_id"),
-    )
-    return _routed_text(routed, lines).select(
-        "file_id", "line_no", "target", "load_ts", F.inline(F.array(record))
-    )
+    values = []
+    for place, field in enumerate(EMPLOYEE_FILE.fields):
+        value = typed_value(F.col(f"_f.f{place + 1}"), field.dataType)
+        if place >= len(DEPARTMENTS):
+            value = F.when(F.col("target") == EMPLOYEE_TARGET, value)
+        values.append(value.alias("name_text" if field.name == "name" else field.name))
+    return _routed_text(routed, lines).select("file_id", "line_no", "target", "load_ts", F.inline(F.array(F.struct(*values))))
 
 
 def field_counts(routed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per non-empty routed line: its raw fields (quotes on) as ``_f`` and their count."""
-    return _routed_text(routed, lines).withColumn("fields", F.size("_f"))
+    """Per non-empty routed line: its first fields as ``_f`` and the number of all as ``fields``."""
+    return _routed_text(routed, lines).withColumn("fields", field_count(F.col("_text")))

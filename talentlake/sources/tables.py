@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -68,8 +69,11 @@ def _reads_path(df: DataFrame, path: str) -> bool:
     return any(_plain(f).startswith(target) for f in df.inputFiles())
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table with its declared schema; one never written, or written without rows, is empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

@@ -27,11 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from talentlake.plans.audits import rejected_rows
 from talentlake.plans.loading import CURRENT_COLUMNS, HISTORY_COLUMNS, dimension_table, fold_current, history_rows, keyed_rows
 from talentlake.plans.reports import hires_by_quarter
+from talentlake.plans.warehouse import HISTORY_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 from talentlake.plans.audits import DIMENSION_NAME_COLUMN
 from talentlake.plans.loading import dimension_rows
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import parse_lines, routed_uploads
-from talentlake.sources.tables import path_exists
+from talentlake.sources.tables import path_exists, read_table
 
 LINE_SCHEMA = "file_id BIGINT, line_no INT, line STRING"
 
@@ -129,11 +130,11 @@ def start_employee_stream(
 
 
 def stream_history_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.path("history")).select(*HISTORY_COLUMNS)
+    return read_table(spark, tables.path("history"), HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
 
 def stream_quarantine_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.path("quarantine")).drop("batch")
+    return read_table(spark, tables.path("quarantine"), QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
 def stream_current_table(spark: SparkSession, tables: StreamTables) -> DataFrame | None:

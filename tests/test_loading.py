@@ -172,3 +172,38 @@ def test_replay_equals_sequential_upserts(spark):
     )
     replayed = replay_upserts(flat, "id", ["batch"], first_cols=["dt"], last_cols=["name"])
     assert sorted(replayed.select("id", "name", "dt").collect()) == sorted(state.collect())
+
+
+def test_quotes_and_carriage_returns_inside_lines(spark, landing):
+    # Lines are corrupted on purpose for the test.
+    lines = [
+        '2,O"Brien,2021-01-05T10:00:00Z,1,10',
+        "3,Ann,2021-01-05T10:00:00Z,1,10\r\r",
+        "4," + '""' * 20_000 + ",2021-01-05T10:00:00Z,1,10",
+        "5,Bo,2021-01-05T10:00:00Z,1,10" + "," * 30_000,
+        '6,"Bo, ""B"" Day",2021-01-05T10:00:00Z,1,10',
+    ]
+    root = landing([(3, "hired_employees.csv", "2024-02-01 00:00:00")], {3: lines})
+    got = {r.line_no: r for r in catalog.parse_upload_lines(spark, root).collect()}
+    assert (got[1].id, got[1].name_text, got[1].job_id) == (2, 'O"Brien', 10)
+    assert (got[2].id, got[2].job_id) == (3, None)
+    assert (got[3].id, got[3].job_id) == (4, 10)
+    assert (got[4].id, got[4].job_id) == (5, 10)
+    assert (got[5].name_text, got[5].datetime) == ('Bo, "B" Day', "2021-01-05T10:00:00Z")
+    malformed = {r.line_no: r for r in catalog.malformed_lines(spark, root).collect()}
+    assert set(malformed) == {2, 4}
+    assert malformed[2].bad_int and malformed[4].long and malformed[4].fields == 30_005
+
+
+def test_jobs_return_no_rows_without_employee_uploads(spark, landing):
+    root = landing([(1, "departments.csv", "2024-01-01 00:00:00")], {1: ["1,Ops"]})
+    for job in (catalog.load_history, catalog.history_by_load_date, catalog.process_employee_uploads, catalog.rejected_rows):
+        assert job(spark, root).count() == 0
+
+
+def test_dimension_refresh_filters_the_scan(spark, landing):
+    root = landing([(1, "departments.csv", "2024-01-01 00:00:00")], {1: ["1,Ops"]})
+    plan = catalog.hiring(spark, root).departments._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert "EqualTo(file_id,ScalarSubquery" in plan

@@ -6,6 +6,7 @@ All names, ids and times below are made up for the tests.
 from __future__ import annotations
 
 from talentlake import catalog
+from talentlake.plans import reports
 
 DEPTS = ["1,Éclair", "2,eclair", "3,Zeta", "4,alpha", "5,Empty"]
 JOBS = ["10,GIS Technical Architect", "11,General Manager", "12,Clerk"]
@@ -78,3 +79,11 @@ def test_name_collisions(spark, landing):
     root = _root(landing)
     got = {r.id: (r.label, r.group_size) for r in catalog.department_name_collisions(spark, root).collect()}
     assert got == {1: ("eclair", 2), 2: ("eclair", 2)}
+
+
+def test_quarter_report_diff_keeps_groups_of_one_report(spark):
+    columns = "Department STRING, Job STRING, Q1 BIGINT, Q2 BIGINT, Q3 BIGINT, Q4 BIGINT"
+    coded = spark.createDataFrame([("sales", "Clerk", 1, 0, 0, 0), ("Ops", "Clerk", 0, 0, 0, 2)], columns)
+    documented = spark.createDataFrame([("Sales", "Clerk", 1, 0, 0, 1), ("Ops", "Clerk", 0, 0, 0, 2)], columns)
+    got = reports.quarter_report_diff(coded, documented).collect()
+    assert sorted(map(tuple, got)) == [("Sales", "Clerk", 0, 1), ("sales", "Clerk", 0, 0)]
