@@ -10,6 +10,8 @@ result is what was stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from talentlake.plans import audits, reports
 from talentlake.plans.loading import Hiring, clean_batches
 from talentlake.plans.warehouse import Warehouse
 from talentlake.plans.warehouse import process_employee_uploads as load_all_employee_uploads
+from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import LOAD_ORDER, LandingTables, routes
 from talentlake.sources.tables import new_work_dir
 
@@ -90,6 +93,20 @@ def process_employee_uploads(spark: SparkSession, root: str) -> DataFrame:
     return load_all_employee_uploads(hiring(spark, root), warehouse(spark, "load"))
 
 
+def withdraw_uploads(spark: SparkSession, root: str, file_ids: Sequence[int] | None = None) -> DataFrame:
+    """Load every employee upload, then undo some; the current table as if they had never been loaded.
+
+    ``file_ids`` are the uploads to withdraw, by default the first in load order.
+    """
+    h, wh = hiring(spark, root), warehouse(spark, "withdraw")
+    load_all_employee_uploads(h, wh)
+    if file_ids is None:
+        uploads = h.routed.where(F.col("target") == EMPLOYEE_TARGET).orderBy(*LOAD_ORDER).limit(1).select("file_id")
+    else:
+        uploads = spark.createDataFrame([(i,) for i in file_ids], "file_id BIGINT")
+    return wh.withdraw(uploads)
+
+
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write every history row the current table does not take to a quarantine table; return it."""
     wh = warehouse(spark, "quarantine")
@@ -248,6 +265,11 @@ def upsert_changes(spark: SparkSession, root: str) -> DataFrame:
     return audits.upsert_changes(hiring(spark, root).clean)
 
 
+def employee_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored name, department and job of every employee, from when until when."""
+    return audits.employee_versions(hiring(spark, root).clean)
+
+
 def department_moves(spark: SparkSession, root: str) -> DataFrame:
     """Department changes between consecutive uploads of an id."""
     return audits.department_moves(hiring(spark, root).clean)
@@ -270,6 +292,11 @@ def names_lost_to_null(spark: SparkSession, root: str) -> DataFrame:
     return audits.names_lost_to_null(h.current, h.clean)
 
 
+def duplicate_lines_within_upload(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that an employee upload holds more than once."""
+    return audits.duplicate_lines_within_upload(hiring(spark, root))
+
+
 def reloaded_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Employee uploads that repeat an earlier upload line for line."""
     return audits.reloaded_uploads(hiring(spark, root))
@@ -296,6 +323,12 @@ def job_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- operations
 
 
+def employee_directory(spark: SparkSession, root: str) -> DataFrame:
+    """All current employees with readable department, job and hire time."""
+    h = hiring(spark, root)
+    return reports.employee_directory(h.current, h.departments, h.jobs)
+
+
 def hires_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Valid hires per calendar month and known department, every year."""
     h = hiring(spark, root)

@@ -9,10 +9,10 @@ number of raw lines, however hot an id is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlake.functions.csv_text import is_bad_int
+from talentlake.functions.csv_text import is_bad_int, strip_carriage_return
 from talentlake.functions.hire_time import hire_quarter, hire_year, is_valid_hire_time, parse_hire_time
 from talentlake.functions.names import name_key
 from talentlake.operators.constraints import constraint_violations
@@ -206,19 +206,49 @@ def upsert_changes(clean: DataFrame) -> DataFrame:
     previous upload holding the id, because every upsert overwrites them.
     """
     prev = _clean_with_previous(clean)
-    changed = (
-        ~F.col("name").eqNullSafe(F.col("prev_name"))
-        | ~F.col("department_id").eqNullSafe(F.col("prev_department_id"))
-        | ~F.col("job_id").eqNullSafe(F.col("prev_job_id"))
-    )
     change = (
         F.when(F.col("prev_file_id").isNull(), F.lit("insert"))
-        .when(changed, F.lit("update"))
+        .when(_changed_from_previous(), F.lit("update"))
         .otherwise(F.lit("touch"))
     )
     return prev.select("file_id", "id", change.alias("change"))
 
 
+def _changed_from_previous() -> Column:
+    """True where name, department or job differ from the id's previous upload."""
+    columns = ("name", "department_id", "job_id")
+    same = [F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in columns]
+    return ~(same[0] & same[1] & same[2])
+
+
+def employee_versions(clean: DataFrame) -> DataFrame:
+    """Every name, department and job an id had, each from the upload that stored it to the next change.
+
+    Uploads that repeat the stored values start nothing; values that return
+    after a change are a new version.
+    """
+    starts = _clean_with_previous(clean).where(F.col("prev_file_id").isNull() | _changed_from_previous())
+    w = Window.partitionBy("id").orderBy("load_timestamp", "file_id")
+    return starts.select(
+        "id", F.row_number().over(w).alias("version"), "name", "department_id", "job_id", "file_id",
+        F.col("load_timestamp").alias("valid_from"), F.lead("load_timestamp").over(w).alias("valid_to"),
+    )
+
+
+def duplicate_lines_within_upload(h: Hiring) -> DataFrame:
+    """Lines of an employee upload whose text it holds more than once, with the first one's number."""
+    uploads = h.routed.where(F.col("target") == EMPLOYEE_TARGET).select("file_id")
+    lines = (
+        h.landing.lines.select("file_id", "line_no", strip_carriage_return(F.col("line")).alias("line"))
+        .where(F.col("line") != "").join(uploads, "file_id", "left_semi")
+    )
+    repeated = (
+        lines.groupBy("file_id", "line").agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return lines.join(repeated, ["file_id", "line"]).select("file_id", "line_no", "line", "first_line_no", "copies")
+
+
 def department_moves(clean: DataFrame) -> DataFrame:
     """Each change of department between consecutive uploads holding an id."""
     prev = _clean_with_previous(clean)

@@ -27,6 +27,7 @@ from talentlake.functions.hire_time import (
     hire_year,
     in_hire_range,
     is_valid_hire_time,
+    parse_hire_time,
 )
 from talentlake.functions.names import name_key
 from talentlake.sources.tables import ensure_checkpoint_dir
@@ -327,3 +328,18 @@ def hires_by_month(current: DataFrame, departments: DataFrame) -> DataFrame:
     ).agg(F.count("id").alias("hired"))
     deps = departments.where(F.col("id").isNotNull()).select(F.col("id").alias("department_id"), "department")
     return counts.join(deps, "department_id").select("month", "department_id", "department", "hired")
+
+
+def employee_directory(current: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Every current employee with department name, job name and hire time; unknown ones are NULL."""
+    names = [
+        table.where(F.col("id").isNotNull()).select(F.col("id").alias(key), name)
+        for table, key, name in ((departments, "department_id", "department"), (jobs, "job_id", "job"))
+    ]
+    return (
+        current.join(names[0], "department_id", "left").join(names[1], "job_id", "left")
+        .select(
+            "id", "name", "department_id", "department", "job_id", "job",
+            parse_hire_time(F.col("datetime")).alias("hired_at"), "load_timestamp",
+        )
+    )

@@ -5,8 +5,8 @@ A warehouse is one folder holding Parquet tables:
 * ``departments``, ``jobs``: replaced whole by each refresh;
 * ``history``: append-only, partitioned by ``load_date`` so a day's loads add
   one partition and date filters prune;
-* ``current``: one row per employee id, rewritten by each upsert through a
-  staging copy (the new version is computed from the old one);
+* ``current``: one row per employee id; each upsert writes a new version beside
+  the old one, from which it is computed;
 * ``quarantine``: append-only rejected rows, partitioned like history;
 * ``load_log``: one row per committed (upload, stage).
 
@@ -29,7 +29,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from talentlake.plans.audits import DIMENSION_NAME_COLUMN, history_with_reason
 from talentlake.plans.loading import HISTORY_COLUMNS, Hiring, dimension_table, fold_current, keyed_rows
 from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_TARGET, EMPLOYEES
-from talentlake.sources.tables import append_table, overwrite_table, path_exists, read_table
+from talentlake.sources.tables import append_table, latest_version, overwrite_table, path_exists, read_table, write_version
 
 LOG_SCHEMA = StructType(
     [
@@ -105,13 +105,22 @@ class Warehouse:
     # -------------------------------------------------------------- current
 
     def current(self) -> DataFrame | None:
-        return self.read("current") if self.exists("current") else None
+        return latest_version(self.spark, self.path("current"))
 
     def upsert_current(self, history: DataFrame) -> DataFrame:
         """Upsert the cleaned uploads of ``history`` after the stored current table."""
-        state = fold_current(keyed_rows(history), seed=self.current())
-        overwrite_table(state, self.path("current"))
-        return self.read("current")
+        return write_version(fold_current(keyed_rows(history), seed=self.current()), self.path("current"))
+
+    def withdraw(self, uploads: DataFrame) -> DataFrame:
+        """Take uploads (``file_id``) out of history and rebuild the current table without them.
+
+        History is replaced first; if the rebuild then fails, calling this
+        again finishes it.  Ids that history does not hold change nothing.
+        """
+        left = self.history().join(uploads, "file_id", "left_anti").select(*HISTORY_COLUMNS)
+        rows = left.withColumn("load_date", F.to_date("load_timestamp")).hint("rebalance", "load_date")
+        overwrite_table(rows, self.path("history"), partition_by=["load_date"])
+        return write_version(fold_current(keyed_rows(self.history())), self.path("current"))
 
     # -------------------------------------------------------------- commit log
 

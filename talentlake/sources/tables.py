@@ -110,5 +110,41 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
         return
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
     write(df, staging)
-    write(spark.read.parquet(staging), path)
+    write(spark.read.schema(df.schema).parquet(staging), path)
     remove_own_folder(spark, staging)
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Committed version numbers under ``folder`` (folders named ``v=N``)."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (older than ``before`` when given), or None."""
+    versions = [v for v in _versions(spark, folder) if before is None or v < before]
+    if not versions:
+        return None
+    return spark.read.parquet(f"{folder}/v={versions[-1]}")
+
+
+def write_version(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the next version of the table in ``folder`` and read it back.
+
+    ``df`` may read the version before.  That one stays as it is, so a write
+    that fails leaves the table unchanged for every reader.  Older versions are
+    left for the folder's owner to clear.
+    """
+    spark = df.sparkSession
+    path = f"{folder}/v={(_versions(spark, folder) or [0])[-1] + 1}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -32,7 +32,7 @@ from talentlake.plans.audits import DIMENSION_NAME_COLUMN
 from talentlake.plans.loading import dimension_rows
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import parse_lines, routed_uploads
-from talentlake.sources.tables import path_exists, read_table
+from talentlake.sources.tables import latest_version, read_table
 
 LINE_SCHEMA = "file_id BIGINT, line_no INT, line STRING"
 
@@ -56,29 +56,6 @@ def read_arrivals(spark: SparkSession, arrivals: str) -> DataFrame:
     return spark.readStream.schema(LINE_SCHEMA).parquet(arrivals)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Committed version numbers under ``folder`` (folders named ``v=N``)."""
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (older than ``before`` when given), or None."""
-    versions = [v for v in _versions(spark, folder) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{folder}/v={versions[-1]}")
-
-
 class EmployeeStreamWriter:
     """The ``foreachBatch`` function of the employee upload stream."""
 

@@ -5,6 +5,7 @@ All names, ids and times below are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from talentlake import catalog
@@ -83,3 +84,14 @@ def test_stream_batches_are_idempotent(spark, landing, tmp_path):
     writer(last_batch, 1)
     assert _sorted(stream_history_table(spark, tables)) == _sorted(catalog.load_history(spark, root))
     assert _sorted(stream_current_table(spark, tables)) == _sorted(catalog.load_current(spark, root))
+
+
+def test_failed_merge_keeps_the_current_table(spark, landing, tmp_path):
+    root = landing(FILES, LINES)
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    history = Hiring(LandingTables.read(spark, root)).history
+    before = _sorted(wh.upsert_current(history))
+    broken = history.withColumn("name", F.raise_error(F.lit("stopped for the test")).cast("string"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        wh.upsert_current(broken)
+    assert _sorted(wh.current()) == before
