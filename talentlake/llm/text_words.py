@@ -16,10 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 """Bytes hashed at once; blocks end between words."""
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 """Text bytes handed on at once by ``slices``."""
 
 MULTIPLIER = 0x9E3779B97F4A7C15

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from talentlake.llm import queries
 from talentlake.llm.quality import quality_scores
-from talentlake.llm.toxicity import insult_automaton, text_features, toxicity_scores
+from talentlake.llm.toxic_features import insult_automaton, text_features
+from talentlake.llm.toxicity import toxicity_scores
 
 
 @pytest.mark.parametrize(("query", "label", "column", "least"), [("toxicity", "toxic", "predicted", 0.95), ("quality", "quality", "kept", 0.97)])
