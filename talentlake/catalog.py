@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.operators.ordering import ordinal
-from talentlake.plans import audits, reports
+from talentlake.plans import audits, report_history, reports
 from talentlake.plans.loading import Hiring, clean_batches
-from talentlake.plans.warehouse import Warehouse
+from talentlake.plans.warehouse import Warehouse, employee_uploads
 from talentlake.plans.warehouse import process_employee_uploads as load_all_employee_uploads
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import LOAD_ORDER, LandingTables, routes
@@ -73,7 +73,8 @@ def load_jobs(spark: SparkSession, root: str) -> DataFrame:
 def load_history(spark: SparkSession, root: str) -> DataFrame:
     """Append every parsed employee row of every accepted upload to history; return it."""
     wh = warehouse(spark, "history")
-    wh.append_history(hiring(spark, root).history)
+    h = hiring(spark, root)
+    wh.append_history(h.history, employee_uploads(h))
     return wh.history()
 
 
@@ -110,7 +111,8 @@ def withdraw_uploads(spark: SparkSession, root: str, file_ids: Sequence[int] | N
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write every history row the current table does not take to a quarantine table; return it."""
     wh = warehouse(spark, "quarantine")
-    wh.quarantine(hiring(spark, root).history_once())
+    h = hiring(spark, root)
+    wh.append_history(h.history, employee_uploads(h), list_rejected=True)
     return wh.rejected()
 
 
@@ -132,7 +134,8 @@ def batch_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 def history_by_load_date(spark: SparkSession, root: str) -> DataFrame:
     """Rows and uploads per load date, read from the history table partitioned by that date."""
     wh = warehouse(spark, "history")
-    wh.append_history(hiring(spark, root).history)
+    h = hiring(spark, root)
+    wh.append_history(h.history, employee_uploads(h))
     return audits.history_by_load_date(wh.history())
 
 
@@ -173,6 +176,11 @@ def hires_by_quarter_as_of(spark: SparkSession, root: str, as_of: str = DEFAULT_
     )
 
 
+def hires_by_quarter_by_load_date(spark: SparkSession, root: str) -> DataFrame:
+    """The coded quarterly report as it read at the end of every day with a load."""
+    return report_history.hires_by_quarter_by_load_date(hiring(spark, root))
+
+
 def mean_hires_2021(spark: SparkSession, root: str) -> DataFrame:
     """The mean the coded above-mean report compares with."""
     h = hiring(spark, root)

@@ -71,9 +71,13 @@ def _dims(departments: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame
 def _by_names(counts: DataFrame, departments: DataFrame, jobs: DataFrame, extra: list[str]) -> DataFrame:
     """Join id-level quarter counts to both dimensions and merge ids that share a name."""
     deps, jbs = _dims(departments, jobs)
-    joined = counts.join(deps, "department_id").join(jbs, "job_id")
+    return merge_names(counts.join(deps, "department_id").join(jbs, "job_id"), extra)
+
+
+def merge_names(counts: DataFrame, extra: list[str]) -> DataFrame:
+    """Add up quarter counts of names that are equal up to case and accents, in report order."""
     dep_key, job_key = name_key(F.col("department")), name_key(F.col("job"))
-    grouped = joined.groupBy(*extra, dep_key.alias("_dk"), job_key.alias("_jk")).agg(
+    grouped = counts.groupBy(*extra, dep_key.alias("_dk"), job_key.alias("_jk")).agg(
         F.min("department").alias("Department"),
         F.min("job").alias("Job"),
         *[F.sum(f"Q{n}").alias(f"Q{n}") for n in (1, 2, 3, 4)],

@@ -3,13 +3,18 @@
 A warehouse is one folder holding Parquet tables:
 
 * ``departments``, ``jobs``: replaced whole by each refresh;
-* ``history``: append-only, partitioned by ``load_date`` so a day's loads add
-  one partition and date filters prune;
+* ``history``: append-only, one folder for each load, partitioned by ``load_date``
+  so date filters prune;
 * ``current``: one row per employee id; each upsert writes a new version beside
   the old one, from which it is computed;
-* ``quarantine``: append-only rejected rows, partitioned like history;
+* ``quarantine``: append-only rejected rows, kept like history;
+* ``set_aside``: rows kept out of history because they break a declared length limit;
 * ``load_log``: one row per committed (upload, stage).
 
+A load writes its rows to folders of its own and then commits them with one
+entry in ``load_log``.  Readers see only committed loads, so a load that stops
+anywhere leaves nothing behind that a later run would repeat.
+
 Loading runs in two commits: the history of every pending upload is appended
 and logged first, then the current table is upserted from the history just
 written and logged.  Reading the parsed rows back from history means the
@@ -20,36 +25,43 @@ error is raised and the committed history stays.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from talentlake.operators.constraints import constraint_violations
 from talentlake.plans.audits import DIMENSION_NAME_COLUMN, history_with_reason
 from talentlake.plans.loading import HISTORY_COLUMNS, Hiring, dimension_table, fold_current, keyed_rows
-from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_TARGET, EMPLOYEES
-from talentlake.sources.tables import append_table, latest_version, overwrite_table, path_exists, read_table, write_version
+from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_LENGTHS, EMPLOYEE_TARGET, EMPLOYEES
+from talentlake.sources.csv_files import land_csv_files
+from talentlake.sources.tables import append_table, latest_version, overwrite_table, path_exists, read_table, stored, write_version
 
 LOG_SCHEMA = StructType(
     [
         StructField("file_id", LongType(), False),
         StructField("stage", StringType(), False),
         StructField("committed_at", TimestampType(), False),
+        StructField("load", StringType(), True),
     ]
 )
 QUARANTINE_COLUMNS = ("file_id", "line_no", "reason", "id", "name", "datetime", "department_id", "job_id")
 
 
 def _dated_schema(columns: tuple[str, ...]) -> StructType:
-    """The named columns as stored, and the partition column ``load_date``."""
+    """The named columns as stored, and the partition columns ``load`` and ``load_date``."""
     types = {f.name: f.dataType for f in EMPLOYEES.fields}
-    types |= {"file_id": LongType(), "line_no": IntegerType(), "reason": StringType(), "load_date": DateType()}
-    return StructType([StructField(c, types[c], True) for c in (*columns, "load_date")])
+    types |= {"file_id": LongType(), "line_no": IntegerType(), "reason": StringType(), "rule": StringType()}
+    types |= {"load": StringType(), "load_date": DateType()}
+    return StructType([StructField(c, types[c], True) for c in (*columns, "load", "load_date")])
 
 
 HISTORY_SCHEMA = _dated_schema(HISTORY_COLUMNS)
 QUARANTINE_SCHEMA = _dated_schema(QUARANTINE_COLUMNS)
+SET_ASIDE_COLUMNS = (*HISTORY_COLUMNS, "rule")
+SET_ASIDE_SCHEMA = _dated_schema(SET_ASIDE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -78,29 +90,57 @@ class Warehouse:
 
     # -------------------------------------------------------------- history
 
-    def append_history(self, history: DataFrame) -> None:
-        """Append history rows, partitioned by the calendar date of their load time."""
-        rows = history.select(*HISTORY_COLUMNS).withColumn("load_date", F.to_date("load_timestamp"))
+    def _append(self, table: str, rows: DataFrame, columns: tuple[str, ...], load: str) -> None:
+        dated = rows.select(*columns, F.lit(load).alias("load"), F.to_date("load_timestamp").alias("load_date"))
         # A day's rows go to few tasks, so each day gets few files; a large day is split.
-        rows = rows.hint("rebalance", "load_date")
-        append_table(rows, self.path("history"), partition_by=["load_date"])
+        append_table(dated.hint("rebalance", "load_date"), self.path(table), partition_by=["load", "load_date"])
+
+    def _committed_rows(self, table: str, schema: StructType) -> DataFrame:
+        """Rows of committed loads, without the uploads withdrawn since."""
+        stage = F.col("stage")
+        live = (
+            self.log()
+            .groupBy("file_id", "load")
+            .agg(F.bool_or(stage == "history").alias("_in"), F.bool_or(stage == "withdrawn").alias("_out"))
+            .where(F.col("_in") & ~F.col("_out"))
+        )
+        return read_table(self.spark, self.path(table), schema).join(live, ["file_id", "load"], "left_semi")
+
+    def append_history(
+        self, history: DataFrame, uploads: DataFrame, enforce_limits: bool = False, list_rejected: bool = False
+    ) -> None:
+        """Append the history of ``uploads`` (``file_id``) as one load and commit it.
+
+        With ``enforce_limits``, rows with a text longer than its column allows
+        go to ``set_aside`` instead, once for each limit they break.  With
+        ``list_rejected``, rows that the current table does not take from their
+        upload are also written to ``quarantine``.
+        """
+        load = uuid.uuid4().hex
+        if enforce_limits:
+            too_long = constraint_violations(history, max_lengths=EMPLOYEE_LENGTHS)
+            self._append("set_aside", too_long, SET_ASIDE_COLUMNS, load)
+            for column, limit in EMPLOYEE_LENGTHS.items():
+                history = history.where(F.col(column).isNull() | (F.char_length(column) <= limit))
+        self._append("history", history, HISTORY_COLUMNS, load)
+        if list_rejected:
+            # The rows just stored are read back, so lines are not parsed again.
+            own = read_table(self.spark, self.path("history"), HISTORY_SCHEMA).where(F.col("load") == load)
+            rejected = history_with_reason(own).where(F.col("reason").isNotNull())
+            self._append("quarantine", rejected, QUARANTINE_COLUMNS, load)
+        self.log_commits(uploads.withColumn("load", F.lit(load)), "history")
 
     def history(self) -> DataFrame:
-        """The history table without its partition column."""
-        return read_table(self.spark, self.path("history"), HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+        """The history table without its partition columns."""
+        return self._committed_rows("history", HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
     def rejected(self) -> DataFrame:
-        """The quarantine table without its partition column."""
-        return read_table(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
-
-    def quarantine(self, history: DataFrame) -> None:
-        """Append the rejected rows of ``history`` (whole uploads) to the quarantine table."""
-        rejected = (
-            history_with_reason(history)
-            .where(F.col("reason").isNotNull())
-            .select(*QUARANTINE_COLUMNS, F.to_date("load_timestamp").alias("load_date"))
-        )
-        append_table(rejected, self.path("quarantine"), partition_by=["load_date"])
+        """The quarantine table without its partition columns."""
+        return self._committed_rows("quarantine", QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+
+    def set_aside(self) -> DataFrame:
+        """Rows kept out of history, with the length limit (``rule``) they break."""
+        return self._committed_rows("set_aside", SET_ASIDE_SCHEMA).select(*SET_ASIDE_COLUMNS)
 
     # -------------------------------------------------------------- current
 
@@ -114,28 +154,36 @@ class Warehouse:
     def withdraw(self, uploads: DataFrame) -> DataFrame:
         """Take uploads (``file_id``) out of history and rebuild the current table without them.
 
-        History is replaced first; if the rebuild then fails, calling this
-        again finishes it.  Ids that history does not hold change nothing.
+        The log marks them as withdrawn, which hides their rows; if the rebuild
+        then fails, calling this again finishes it.  Ids that history does not
+        hold change nothing.
         """
-        left = self.history().join(uploads, "file_id", "left_anti").select(*HISTORY_COLUMNS)
-        rows = left.withColumn("load_date", F.to_date("load_timestamp")).hint("rebalance", "load_date")
-        overwrite_table(rows, self.path("history"), partition_by=["load_date"])
+        loads = self.log().where(F.col("stage") == "history").join(uploads, "file_id", "left_semi")
+        self.log_commits(loads.select("file_id", "load").distinct(), "withdrawn")
         return write_version(fold_current(keyed_rows(self.history())), self.path("current"))
 
     # -------------------------------------------------------------- commit log
 
+    def log(self) -> DataFrame:
+        return read_table(self.spark, self.path("load_log"), LOG_SCHEMA)
+
     def log_commits(self, uploads: DataFrame, stage: str) -> None:
-        """Record that ``stage`` of every upload in ``uploads`` (``file_id``) is committed."""
+        """Record that ``stage`` of every upload in ``uploads`` (``file_id``, perhaps ``load``) is committed.
+
+        The entries of one call go into one file, which appears whole or not at all.
+        """
+        load = F.col("load") if "load" in uploads.columns else F.lit(None).cast("string")
         rows = uploads.select(
-            F.col("file_id").cast("long"), F.lit(stage).alias("stage"), F.current_timestamp().alias("committed_at")
+            F.col("file_id").cast("long"),
+            F.lit(stage).alias("stage"),
+            F.current_timestamp().alias("committed_at"),
+            load.alias("load"),
         )
-        append_table(rows, self.path("load_log"))
+        append_table(rows.coalesce(1), self.path("load_log"))
 
     def committed(self, stage: str) -> DataFrame:
         """Distinct ``file_id`` of uploads whose ``stage`` is logged; repeated log rows count once."""
-        if not self.exists("load_log"):
-            return self.spark.createDataFrame([], LOG_SCHEMA).select("file_id")
-        return self.read("load_log").where(F.col("stage") == stage).select("file_id").distinct()
+        return self.log().where(F.col("stage") == stage).select("file_id").distinct()
 
 
 def employee_uploads(h: Hiring) -> DataFrame:
@@ -143,33 +191,35 @@ def employee_uploads(h: Hiring) -> DataFrame:
 
 
 def dimension_uploads(h: Hiring) -> DataFrame:
-    return h.routed.where(F.col("target").isin(*DIMENSION_TARGETS)).select("file_id")
+    return h.routed.where(F.col("target").isin(*DIMENSION_TARGETS)).select("file_id", "target")
 
 
-def load_uploads(h: Hiring, wh: Warehouse, pending_history: DataFrame, pending_current: DataFrame) -> DataFrame:
+def load_uploads(
+    h: Hiring, wh: Warehouse, pending_history: DataFrame, pending_current: DataFrame, enforce_limits: bool = False
+) -> DataFrame:
     """Append history of ``pending_history`` uploads, then upsert ``pending_current`` ones.
 
     Both arguments are frames of ``file_id``.  The upsert reads the rows to
     merge back from the history table, so only uploads whose history is
-    committed can be upserted.  Returns the current table as stored.
+    committed can be upserted.  Upserting the last uploads a second time changes
+    nothing, so a stop before their log entry does no harm.  Returns the current
+    table as stored.
     """
-    wh.append_history(h.history.join(pending_history, "file_id", "left_semi"))
-    # Everything after the append reads the stored history, so lines are parsed once.
-    stored = wh.history()
-    wh.quarantine(stored.join(pending_history, "file_id", "left_semi"))
-    wh.log_commits(pending_history, "history")
-    to_merge = stored.join(pending_current, "file_id", "left_semi")
-    current = wh.upsert_current(to_merge)
+    history = h.history.join(pending_history, "file_id", "left_semi")
+    wh.append_history(history, pending_history, enforce_limits, list_rejected=True)
+    current = wh.upsert_current(wh.history().join(pending_current, "file_id", "left_semi"))
     wh.log_commits(pending_current, "current")
     return current
 
 
 def refresh_dimensions(h: Hiring, wh: Warehouse) -> None:
-    """Replace both dimension tables from their last accepted uploads and log the uploads."""
+    """Replace each dimension table that has new uploads from the last of them, and log the uploads."""
+    pending = dimension_uploads(h).join(wh.committed("dimension"), "file_id", "left_anti")
+    pending = stored(pending, "pending_dimension")
     for target in DIMENSION_TARGETS:
-        wh.refresh_dimension(h, target)
-    done = wh.committed("dimension")
-    wh.log_commits(dimension_uploads(h).join(done, "file_id", "left_anti"), "dimension")
+        if not pending.where(F.col("target") == target).isEmpty():
+            wh.refresh_dimension(h, target)
+    wh.log_commits(pending, "dimension")
 
 
 def process_employee_uploads(h: Hiring, wh: Warehouse) -> DataFrame:
@@ -181,7 +231,7 @@ def process_employee_uploads(h: Hiring, wh: Warehouse) -> DataFrame:
     return load_uploads(h, wh, uploads, uploads)
 
 
-def resume_load(h: Hiring, wh: Warehouse) -> DataFrame:
+def resume_load(h: Hiring, wh: Warehouse, enforce_limits: bool = False) -> DataFrame:
     """Finish a stopped load from its commit log without repeating committed work.
 
     Uploads without a ``history`` commit are appended to history; uploads
@@ -193,13 +243,19 @@ def resume_load(h: Hiring, wh: Warehouse) -> DataFrame:
     pending_history = uploads.join(wh.committed("history"), "file_id", "left_anti")
     pending_current = uploads.join(wh.committed("current"), "file_id", "left_anti")
     # Both sets are read from the log before anything new is logged.
-    pending_history = _materialise(wh, pending_history, "pending_history")
-    pending_current = _materialise(wh, pending_current, "pending_current")
+    pending_history = stored(pending_history, "pending_history")
+    pending_current = stored(pending_current, "pending_current")
     refresh_dimensions(h, wh)
-    return load_uploads(h, wh, pending_history, pending_current)
+    return load_uploads(h, wh, pending_history, pending_current, enforce_limits)
+
 
+def load_csv_files(wh: Warehouse, folder: str, uploads: DataFrame | None = None) -> DataFrame:
+    """Load the CSV files under ``folder`` into the lasting tables of ``wh``; return the current table.
 
-def _materialise(wh: Warehouse, uploads: DataFrame, name: str) -> DataFrame:
-    """Write a small list of uploads so later log writes cannot change it."""
-    overwrite_table(uploads.select("file_id"), wh.path(f"_work/{name}"))
-    return wh.read(f"_work/{name}")
+    Dimension files replace their tables, employee files join history and are
+    upserted in load order.  Employee rows that break a declared length limit
+    are set aside first.  Files loaded before are skipped, so the same folder
+    can be loaded again whenever files have arrived.  ``uploads`` describes the
+    files (see ``land_csv_files``); by default it is read from the folder.
+    """
+    return resume_load(Hiring(land_csv_files(wh.spark, folder, uploads)), wh, enforce_limits=True)

@@ -59,6 +59,7 @@ EMPLOYEE_TARGET = "hired_employees"
 # Column limits the stored tables declare: names VARCHAR(255), hire text VARCHAR(50).
 NAME_MAX_CHARS = 255
 DATETIME_MAX_CHARS = 50
+EMPLOYEE_LENGTHS = {"name": NAME_MAX_CHARS, "datetime": DATETIME_MAX_CHARS}
 
 # Employee columns the upsert overwrites on an existing id; ``datetime`` is not among them.
 UPSERT_UPDATE_COLUMNS = ("name", "department_id", "job_id", "load_timestamp")

@@ -25,11 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from talentlake.plans.audits import rejected_rows
-from talentlake.plans.loading import CURRENT_COLUMNS, HISTORY_COLUMNS, dimension_table, fold_current, history_rows, keyed_rows
+from talentlake.plans.loading import CURRENT_COLUMNS, HISTORY_COLUMNS, fold_current, history_rows, keyed_rows
 from talentlake.plans.reports import hires_by_quarter
 from talentlake.plans.warehouse import HISTORY_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
-from talentlake.plans.audits import DIMENSION_NAME_COLUMN
-from talentlake.plans.loading import dimension_rows
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import parse_lines, routed_uploads
 from talentlake.sources.tables import latest_version, read_table
@@ -59,17 +57,12 @@ def read_arrivals(spark: SparkSession, arrivals: str) -> DataFrame:
 class EmployeeStreamWriter:
     """The ``foreachBatch`` function of the employee upload stream."""
 
-    def __init__(self, files: DataFrame, dimension_lines: DataFrame, tables: StreamTables):
+    def __init__(self, files: DataFrame, departments: DataFrame, jobs: DataFrame, tables: StreamTables):
         self.files = files
-        self.dimension_lines = dimension_lines
+        self.departments = departments
+        self.jobs = jobs
         self.tables = tables
 
-    def dimensions(self) -> tuple[DataFrame, DataFrame]:
-        routed = routed_uploads(self.files)
-        deps = dimension_table(dimension_rows(routed, self.dimension_lines, "departments"), DIMENSION_NAME_COLUMN["departments"])
-        jobs = dimension_table(dimension_rows(routed, self.dimension_lines, "jobs"), DIMENSION_NAME_COLUMN["jobs"])
-        return deps, jobs
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         routed = routed_uploads(self.files).where(F.col("target") == EMPLOYEE_TARGET)
@@ -83,21 +76,21 @@ class EmployeeStreamWriter:
         finally:
             history.unpersist()
         current = spark.read.parquet(self.tables.path(f"current/v={batch_id}"))
-        deps, jobs = self.dimensions()
-        report = hires_by_quarter(current, deps, jobs)
+        report = hires_by_quarter(current, self.departments, self.jobs)
         report.write.mode("overwrite").parquet(self.tables.path(f"report/v={batch_id}"))
 
 
 def start_employee_stream(
-    lines: DataFrame, files: DataFrame, dimension_lines: DataFrame, tables: StreamTables
+    lines: DataFrame, files: DataFrame, departments: DataFrame, jobs: DataFrame, tables: StreamTables
 ) -> StreamingQuery:
     """Start the stream and process everything that has arrived, then stop.
 
     ``lines`` is the streaming frame of upload lines, ``files`` the upload
-    manifest and ``dimension_lines`` the static lines of dimension uploads.
+    manifest, ``departments`` and ``jobs`` the stored dimension tables, which
+    every micro-batch reads for its report.
     Running it again later picks up only what arrived since.
     """
-    writer = EmployeeStreamWriter(files, dimension_lines, tables)
+    writer = EmployeeStreamWriter(files, departments, jobs, tables)
     return (
         lines.writeStream.foreachBatch(writer)
         .option("checkpointLocation", tables.checkpoint)

@@ -65,21 +65,47 @@ def test_resume_after_stop_between_stages(spark, landing, tmp_path):
     assert wh.history().count() == history_rows
 
 
+def test_stop_before_the_log_entry_repeats_nothing(spark, landing, tmp_path, monkeypatch):
+    root = landing(FILES, LINES)
+    h = Hiring(LandingTables.read(spark, root))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def stop(self, uploads, stage):
+        if stage != "dimension":
+            raise RuntimeError("stopped for the test")
+
+    # First the history is written but not logged, then the current table.
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "log_commits", stop)
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            resume_load(h, wh)
+    assert wh.history().isEmpty() and wh.rejected().isEmpty()
+    uploads = h.routed.where("target = 'hired_employees'").select("file_id")
+    wh.append_history(h.history, uploads, list_rejected=True)
+    wh.upsert_current(wh.history())
+    assert _sorted(resume_load(h, wh)) == _sorted(catalog.load_current(spark, root))
+    assert sorted((r.file_id, r.line_no) for r in wh.history().collect()) == [(3, 1), (3, 2), (3, 3), (4, 1), (4, 2), (5, 1), (5, 2)]
+    assert [(r.file_id, r.line_no, r.reason) for r in wh.rejected().orderBy("file_id").collect()] == [
+        (3, 3, "null_id"),
+        (5, 2, "duplicate_id"),
+    ]
+
+
 def test_stream_batches_are_idempotent(spark, landing, tmp_path):
     root = landing(FILES, LINES)
     landing_tables = LandingTables.read(spark, root)
     tables = StreamTables(str(tmp_path / "stream"))
     arrivals = str(tmp_path / "arrivals")
-    dimension_lines = landing_tables.lines.where(F.col("file_id").isin(1, 2))
+    dimensions = (Hiring(landing_tables).departments, Hiring(landing_tables).jobs)
     for group in ([3], [4, 5]):
         landing_tables.lines.where(F.col("file_id").isin(group)).write.mode("append").parquet(arrivals)
-        start_employee_stream(read_arrivals(spark, arrivals), landing_tables.files, dimension_lines, tables).awaitTermination()
+        start_employee_stream(read_arrivals(spark, arrivals), landing_tables.files, *dimensions, tables).awaitTermination()
     # A restart with nothing new processes nothing.
-    start_employee_stream(read_arrivals(spark, arrivals), landing_tables.files, dimension_lines, tables).awaitTermination()
+    start_employee_stream(read_arrivals(spark, arrivals), landing_tables.files, *dimensions, tables).awaitTermination()
     assert _sorted(stream_history_table(spark, tables)) == _sorted(catalog.load_history(spark, root))
     assert _sorted(stream_current_table(spark, tables)) == _sorted(catalog.load_current(spark, root))
     # Running the last batch again (as after a failure before its commit) rewrites the same rows.
-    writer = EmployeeStreamWriter(landing_tables.files, dimension_lines, tables)
+    writer = EmployeeStreamWriter(landing_tables.files, *dimensions, tables)
     last_batch = landing_tables.lines.where(F.col("file_id").isin(4, 5))
     writer(last_batch, 1)
     assert _sorted(stream_history_table(spark, tables)) == _sorted(catalog.load_history(spark, root))
