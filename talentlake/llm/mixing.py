@@ -2,21 +2,27 @@
 
 Words are summed for each source, each source gets a target, and the ratio of
 the two is its repetition rate.  A document is emitted ``floor(rate)`` times
-and once more with a probability equal to the rest of the rate; that draw
-depends only on the document's id and the seed, so reruns agree.
+and once more with a probability equal to the rest of the rate.  That draw is
+a hash of the document's id and the seed, so reruns agree.
+
+Independent draws leave a source with few long documents far off its target.
+So the limit that a draw must stay below is read from the draws themselves: it
+is the point below which that share of the source's words lies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.operators.ordering import ordinal
 from talentlake.sources.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+STEPS = 4096
+"""Parts of the range of draws in which a source's words are counted."""
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
@@ -50,6 +56,27 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return table.select("source", "source_size", F.when(full, limit).otherwise(F.col("weight") * level).alias("target"))
 
 
+def draw_limits(steps: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """Add to ``targets`` the whole copies (``whole``) and the limit of draws for one more (``limit``).
+
+    ``steps`` has the words of each source by the step that their documents'
+    draws lie in, at most ``STEPS`` rows a source.
+    """
+    rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
+    rates = targets.withColumn("whole", F.floor(rate)).withColumn("wanted", (rate - F.col("whole")) * F.col("source_size"))
+    up_to = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
+    counted = steps.where("words > 0").select(F.col("source").alias("of"), "step", "words", up_to.alias("up_to"))
+    # The step in which the wanted words are reached, and how far into it.
+    inside = (F.col("wanted") - F.col("up_to") + F.col("words")) / F.col("words")
+    limits = (
+        rates.join(counted, F.col("source").eqNullSafe(F.col("of")) & (F.col("up_to") >= F.col("wanted")), "left")
+        .groupBy("source", "source_size", "target", "whole")
+        .agg(F.min(F.struct("step", inside.alias("inside"))).alias("reached"))
+    )
+    limit = (F.col("reached.step") + F.col("reached.inside")) / STEPS
+    return limits.select("source", "source_size", "target", "whole", F.coalesce(limit, F.lit(0.0)).alias("limit"))
+
+
 def mixed_copies(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -89,18 +116,24 @@ def mix_sources(
     return mixed.withColumn("_mix", F.explode(F.array_repeat(F.lit(1), F.col("_mix.copies").cast("int")))).drop("_mix")
 
 
+def _draw(id_column: str, seed: int) -> Column:
+    """53 bits of a hash, as a number from 0 up to but not including 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(id_column), F.lit(seed)), 11) / float(1 << 53)
+
+
 def _with_shares(
     docs: DataFrame, weights: Sequence[float], most: float, seed: int, id_column: str, text_column: str, source_column: str
 ) -> DataFrame:
     """``docs`` and a struct column ``_mix`` with the five added values."""
     size = F.coalesce(F.regexp_count(text_column, F.lit(WORD)).cast("long"), F.lit(0).cast("long"))
-    sizes = docs.groupBy(F.col(source_column).alias("source")).agg(F.sum(size).alias("source_size"))
-    rates = stored(source_targets(stored(sizes, "sources"), weights, most), "targets").select(F.struct("*").alias("_rate"))
+    draw = _draw(id_column, seed)
+    steps = docs.groupBy(F.col(source_column).alias("source"), F.floor(draw * STEPS).alias("step")).agg(F.sum(size).alias("words"))
+    steps = stored(steps, "source-words")
+    sizes = stored(steps.groupBy("source").agg(F.sum("words").alias("source_size")), "sources")
+    limits = draw_limits(steps, source_targets(sizes, weights, most), most)
+    rates = stored(limits, "targets").select(F.struct("*").alias("_rate"))
     whole, target = F.col("_rate.source_size"), F.col("_rate.target")
-    rate = F.when(whole > 0, F.least(target / whole, F.lit(float(most)))).otherwise(0.0)
-    # 53 bits of the hash, as a number from 0 up to but not including 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.col(id_column), F.lit(seed)), 11) / float(1 << 53)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    copies = F.col("_rate.whole") + (draw < F.col("_rate.limit")).cast("long")
     return (
         docs.withColumn("_size", size).withColumn("_source", F.col(source_column))
         .join(rates, F.col("_source").eqNullSafe(F.col("_rate.source")))

@@ -34,6 +34,20 @@ def _docs(spark):
     }
 
 
+def test_few_long_documents_still_meet_the_target(spark):
+    sizes = {"few": [3000, 2000, 2500, 1000, 10, 700, 1500], "many": [n % 50 for n in range(4000)]}
+    rows = [(k, "w " * n, source) for source, ns in sizes.items() for k, n in enumerate(ns, len(source) * 10_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in (1, 2, 3):
+        taken = {}
+        for row in mixed_copies(docs, seed=seed).collect():
+            total, _ = taken.get(row.source, (0, 0))
+            taken[row.source] = total + row.taken, row.target
+        # One document is the least by which a source can miss its target.
+        for source, (total, target) in taken.items():
+            assert abs(total - target) <= max(sizes[source]) + 200, source
+
+
 def test_targets_and_copies(spark):
     docs, sizes = _docs(spark)
     rows = mixed_copies(docs).collect()
