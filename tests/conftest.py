@@ -30,30 +30,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def landing(spark, tmp_path):
-    """Write made-up landing tables under a fresh folder and return its path.
+def write_landing(spark, root: str, files, lines, log=()) -> str:
+    """Write made-up landing tables under ``root`` and return it.
 
-    ``files`` rows: (file_id, file_name, load_ts as text); ``lines``:
-    {file_id: [line, ...]} numbered from 1.
+    ``files`` rows: (file_id, file_name, load_ts as text), and the arrival time
+    if it differs from the load time; ``lines``: {file_id: [line, ...]}
+    numbered from 1.
     """
+    spark.createDataFrame(
+        [(f, n, arrived[0] if arrived else ts, ts, "tester") for f, n, ts, *arrived in files],
+        "file_id BIGINT, file_name STRING, uploaded_at STRING, load_ts STRING, uploader STRING",
+    ).selectExpr(
+        "file_id", "file_name", "CAST(uploaded_at AS TIMESTAMP) AS uploaded_at",
+        "CAST(load_ts AS TIMESTAMP) AS load_ts", "uploader",
+    ).write.parquet(f"{root}/upload_files.parquet")
+    rows = [(f, i + 1, text) for f, texts in lines.items() for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "file_id BIGINT, line_no INT, line STRING").write.parquet(f"{root}/upload_lines.parquet")
+    spark.createDataFrame(list(log), "file_id BIGINT, stage STRING, committed_at STRING").selectExpr(
+        "file_id", "stage", "CAST(committed_at AS TIMESTAMP) AS committed_at"
+    ).write.parquet(f"{root}/load_log.parquet")
+    return root
+
 
-    def make(files, lines, log=()):
-        root = str(tmp_path / "landing")
-        spark.createDataFrame(
-            [(f, n, ts, ts, "tester") for f, n, ts in files],
-            "file_id BIGINT, file_name STRING, uploaded_at STRING, load_ts STRING, uploader STRING",
-        ).selectExpr(
-            "file_id", "file_name", "CAST(uploaded_at AS TIMESTAMP) AS uploaded_at",
-            "CAST(load_ts AS TIMESTAMP) AS load_ts", "uploader",
-        ).write.parquet(f"{root}/upload_files.parquet")
-        rows = [(f, i + 1, text) for f, texts in lines.items() for i, text in enumerate(texts)]
-        spark.createDataFrame(rows, "file_id BIGINT, line_no INT, line STRING").write.parquet(
-            f"{root}/upload_lines.parquet"
-        )
-        spark.createDataFrame(list(log), "file_id BIGINT, stage STRING, committed_at STRING").selectExpr(
-            "file_id", "stage", "CAST(committed_at AS TIMESTAMP) AS committed_at"
-        ).write.parquet(f"{root}/load_log.parquet")
-        return root
-
-    return make
+@pytest.fixture
+def landing(spark, tmp_path):
+    """Write made-up landing tables under a fresh folder and return its path; see ``write_landing``."""
+    return lambda files, lines, log=(): write_landing(spark, str(tmp_path / "landing"), files, lines, log)
