@@ -26,7 +26,9 @@ LEAF = 256
 """Vectors that are compared at once instead of being split further."""
 
 SPARE = 12
-"""Neighbours kept beyond those asked for, until scores are computed anew in a fixed order."""
+"""Neighbours kept beyond those asked for, until scores are computed anew in a fixed order.
+
+If more tie for the last rank, the query is compared with the whole shard."""
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -129,17 +131,26 @@ def nearest_in_shard(
     lengths = (distinct**2).sum(axis=1)
     points = np.column_stack([distinct, np.sqrt(np.maximum(lengths.max() - lengths, 0))])
     found = Search(points, np.column_stack([queries, np.zeros(len(queries))]), k + SPARE, slack)
+
+    def ranked(place: int, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """The best ids and scores among some points, and the lowest score of these points."""
+        scores = (distinct[near] * queries[place]).sum(axis=1)
+        least = scores.min()
+        ids = [vec_ids[by_point[firsts[p] : min(firsts[p + 1], firsts[p] + k + 1)]] for p in near]
+        scores, ids = np.repeat(scores, [len(i) for i in ids]), np.concatenate(ids)
+        scores, ids = scores[ids != query_ids[place]], ids[ids != query_ids[place]]
+        best = np.lexsort((ids, -scores))[:k]
+        return ids[best], scores[best], least
+
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for place, query_id in enumerate(query_ids):
         near = found.places[place]
         near = near[near >= 0]
-        scores = (distinct[near] * queries[place]).sum(axis=1)
-        ids = [vec_ids[by_point[firsts[p] : min(firsts[p + 1], firsts[p] + k + 1)]] for p in near]
-        scores = np.repeat(scores, [len(i) for i in ids])
-        ids = np.concatenate(ids)
-        scores, ids = scores[ids != query_id], ids[ids != query_id]
-        best = np.lexsort((ids, -scores))[:k]
-        out.append((np.full(len(best), query_id), ids[best], scores[best]))
+        ids, scores, least = ranked(place, near)
+        if len(near) < len(distinct) and scores[-1] <= least + 1e-9 * max(1.0, abs(least)):
+            # More points tie for the last rank than were kept, and the smallest ids win.
+            ids, scores, _ = ranked(place, np.arange(len(distinct)))
+        out.append((np.full(len(ids), query_id), ids, scores))
     return tuple(np.concatenate(parts) for parts in zip(*out))
 
 

@@ -37,6 +37,9 @@ def test_spans_equal_plain_patterns():
     for _ in range(4000):
         text = "".join(rng.choices(pieces, k=rng.randint(1, 12)))
         assert pattern_spans(text) == _plain(text), text
+    zeros = "0" * 5000
+    assert pattern_spans(f"{zeros}1.{zeros}.2.3") == [("ip", 0, 10006)]
+    assert pattern_spans(f"{'9' * 5000}.1.2.3") == []
 
 
 def test_disclosing_words_are_generalised(spark):

@@ -45,6 +45,19 @@ def test_slack_misses_few(spark):
     assert _recall(spark, 1.3) >= 0.9
 
 
+def test_many_ties_go_to_the_smallest_ids(spark):
+    matrix = np.array([[float(n >> bit & 1) for bit in range(10)] for n in range(1023, 0, -1)])
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, k=5)
+    got = {}
+    for r in sorted(found.collect(), key=lambda r: (r.query_id, r["rank"])):
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert len(got) == 52
+    for query, ids in got.items():
+        order = np.lexsort((np.arange(len(rows)), -(matrix @ matrix[query])))
+        assert ids == [i for i in order if i != query][:5]
+
+
 @pytest.mark.parametrize("rows", [[], [(20, [1.0])]])
 def test_no_candidates(spark, rows):
     assert nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
