@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlake.llm.text_words import slices
+from talentlake.llm.text_words import slices, stored_from_texts
 from talentlake.sources.tables import stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -165,7 +165,7 @@ def benchmark_hits(
         more = part + 1 < parts
         hits = hits.select("id", "text", "words", "items").mapInArrow(_scan(keywords, more), _SCHEMA)
         if more:
-            hits = stored(hits, "benchmark-hits")
+            hits = stored_from_texts(hits, "benchmark-hits")
     n_hit = F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + w["last"] - w["first"] + 1)
     return hits.select(F.col("id").alias(id_column), "n_words", n_hit.alias("n_hit"), "spans", "items").withColumn(
         "contaminated", (F.col("n_hit") > 0) & (F.lit(share) * F.col("n_hit") >= F.col("n_words"))
@@ -175,5 +175,5 @@ def benchmark_hits(
 def contaminated_removed(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` without contaminated documents; ``options`` are those of ``benchmark_hits``."""
     hits = benchmark_hits(docs, benchmark, id_column=id_column, **options)
-    found = stored(hits.where("contaminated").select(id_column).distinct(), "contaminated")
+    found = stored_from_texts(hits.where("contaminated").select(id_column).distinct(), "contaminated")
     return docs.join(found, id_column, "left_anti").select(*docs.columns)

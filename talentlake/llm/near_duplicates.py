@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm.components import component_roots
-from talentlake.llm.text_words import MULTIPLIER, hashed_words, mix, shingle_sets, slices
+from talentlake.llm.text_words import MULTIPLIER, hashed_words, mix, shingle_sets, slices, stored_from_texts
 from talentlake.operators.ordering import ordinal
 from talentlake.sources.tables import stored
 
@@ -144,7 +144,7 @@ def near_duplicate_groups(
     empty table gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
-    sketched = stored(
+    sketched = stored_from_texts(
         texts.mapInArrow(
             _sketch_batches(shingle, bands, rows), "id long, n_shingles long, digest binary, bands array<long>"
         ),
@@ -180,7 +180,7 @@ def _class_roots(texts: DataFrame, classes: DataFrame, shingle: int, percent: in
         ),
         "buckets",
     )
-    sets = stored(
+    sets = stored_from_texts(
         texts.join(buckets.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi")
         .mapInArrow(_set_batches(shingle), "id long, shingles array<long>"),
         "shingles",

@@ -15,6 +15,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from talentlake.sources.tables import stored
 
 BLOCK = 1 << 18
 """Bytes hashed at once; blocks end between words."""
@@ -22,6 +25,9 @@ BLOCK = 1 << 18
 SLICE_BYTES = 1 << 20
 """Text bytes handed on at once by ``slices``."""
 
+TEXTS_AT_ONCE = 1000
+"""Texts sent to a Python worker in one batch by ``stored_from_texts``."""
+
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -152,3 +158,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def stored_from_texts(df: DataFrame, label: str) -> DataFrame:
+    """Store a plan that reads whole texts in Python, with few texts in memory at a time.
+
+    Spark's usual batch of 10,000 rows takes tens of megabytes for each task,
+    both in the executor and in its worker.  The session's setting is put back.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(key)
+    conf.set(key, str(min(TEXTS_AT_ONCE, int(before)) if int(before) > 0 else TEXTS_AT_ONCE))
+    try:
+        return stored(df, label)
+    finally:
+        conf.set(key, before)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm.sampling import hashed_sample
+from talentlake.llm.text_words import stored_from_texts
 from talentlake.llm.toxic_features import count_terms, feature_batches
 from talentlake.sources.tables import stored
 
@@ -124,5 +125,5 @@ def toxicity_scores(
 
 def toxic_documents_removed(docs: DataFrame, scores: DataFrame, least: float = 0.5, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` without those that ``scores`` rates ``least`` or more."""
-    rejected = stored(scores.where(F.col("score") >= least).select(id_column).distinct(), "rejected")
+    rejected = stored_from_texts(scores.where(F.col("score") >= least).select(id_column).distinct(), "rejected")
     return docs.join(rejected, id_column, "left_anti").select(*docs.columns)
