@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from talentlake.llm.text_words import slices, stored_from_texts
 from talentlake.sources.tables import stored
@@ -73,7 +74,10 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _scan(keywords, keep_text: bool):
-    """A reader of document batches for the automaton of broadcast ``(window, items)`` pairs."""
+    """A reader of document batches for the automaton of broadcast ``(window, items)`` pairs.
+
+    Columns after ``id, text, words, items`` follow the results, unchanged.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ahocorasick.Automaton()
@@ -82,7 +86,7 @@ def _scan(keywords, keep_text: bool):
         automaton.make_automaton()
         for batch in slices(batches, "text"):
             rows = []
-            for row in batch.to_pylist():
+            for row in batch.select(["id", "text", "words", "items"]).to_pylist():
                 text = row["text"]
                 words = normal_words(text)
                 row["n_words"], row["spans"] = len(words), []
@@ -102,7 +106,8 @@ def _scan(keywords, keep_text: bool):
                 if not keep_text:
                     row["text"] = None
                 rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
+            found = pa.RecordBatch.from_pylist(rows, schema=_ARROW)
+            yield pa.RecordBatch.from_arrays([*found.columns, *batch.columns[4:]], names=[*_ARROW.names, *batch.schema.names[4:]])
 
     return run
 
@@ -130,6 +135,7 @@ def benchmark_hits(
     text_column: str = "text",
     item_column: str = "item_id",
     item_text_column: str = "text",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Benchmark passages in every document.
 
@@ -137,7 +143,7 @@ def benchmark_hits(
     inside any occurrence of a window), ``spans`` (their character ranges in the
     original text, end exclusive, neighbours joined), ``items`` (ids of the
     items found, as sorted strings) and ``contaminated``, true if at least one
-    word in ``share`` is hit.
+    word in ``share`` is hit.  Columns of ``docs`` named in ``carry`` follow, unchanged.
 
     A null or wordless text has no words and no hits, and so has a null or
     wordless item.  Items that share a window are all found by it; a repeated
@@ -156,24 +162,30 @@ def benchmark_hits(
     size = windows.agg(F.sum(F.length("window") + F.length(F.concat_ws(",", "items")))).first()[0] or 0
     parts = 1 + size // automaton_chars
     no_words, no_items = F.array().cast("array<struct<first:long,last:long>>"), F.array().cast("array<string>")
+    carried = [f"carried_{k}" for k in range(len(carry))]
     hits = docs.select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), no_words.alias("words"), no_items.alias("items")
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), no_words.alias("words"), no_items.alias("items"),
+        *(F.col(c).alias(name) for c, name in zip(carry, carried)),
     )
+    schema = StructType([*StructType.fromDDL(_SCHEMA).fields, *hits.schema.fields[4:]])
     for part in range(parts):
         chosen = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)
         keywords = spark.sparkContext.broadcast([(r.window, tuple(r["items"])) for r in chosen.toLocalIterator()])
         more = part + 1 < parts
-        hits = hits.select("id", "text", "words", "items").mapInArrow(_scan(keywords, more), _SCHEMA)
+        hits = hits.select("id", "text", "words", "items", *carried).mapInArrow(_scan(keywords, more), schema)
         if more:
             hits = stored_from_texts(hits, "benchmark-hits")
     n_hit = F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + w["last"] - w["first"] + 1)
-    return hits.select(F.col("id").alias(id_column), "n_words", n_hit.alias("n_hit"), "spans", "items").withColumn(
-        "contaminated", (F.col("n_hit") > 0) & (F.lit(share) * F.col("n_hit") >= F.col("n_words"))
+    contaminated = (n_hit > 0) & (F.lit(share) * n_hit >= F.col("n_words"))
+    return hits.select("id", "n_words", n_hit, "spans", "items", contaminated, *carried).toDF(
+        id_column, "n_words", "n_hit", "spans", "items", "contaminated", *carry
     )
 
 
-def contaminated_removed(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` without contaminated documents; ``options`` are those of ``benchmark_hits``."""
-    hits = benchmark_hits(docs, benchmark, id_column=id_column, **options)
-    found = stored_from_texts(hits.where("contaminated").select(id_column).distinct(), "contaminated")
-    return docs.join(found, id_column, "left_anti").select(*docs.columns)
+def contaminated_removed(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` without contaminated documents; ``options`` are those of ``benchmark_hits``.
+
+    Each row is judged by its own text, so null and shared ids make no difference.
+    """
+    hits = benchmark_hits(docs.withColumn("_row", F.struct(*docs.columns)), benchmark, carry=["_row"], **options)
+    return stored_from_texts(hits.where("NOT contaminated").select("_row.*"), "not-contaminated")

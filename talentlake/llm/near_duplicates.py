@@ -278,18 +278,30 @@ def _rare_shingle_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> Da
     )
 
 
+def _numbered(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``docs`` with a number ``_row`` of its own for each row, in the order of ids with null last.
+
+    Of rows that repeat both id and text one is left; a null id repeats no other.
+    """
+    own = F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())
+    rows = docs.withColumn("_own", own).dropDuplicates([id_column, text_column, "_own"])
+    # Sorting by text and place as well spreads rows that share an id over all tasks.
+    rows = rows.orderBy(F.col(id_column).asc_nulls_last(), F.xxhash64(text_column), "_own").drop("_own")
+    return stored(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def near_duplicates_removed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` with one document left of each group of near-copies.
 
-    The one with the smallest id stays; of rows that repeat both id and text,
-    one stays.  Rows with a null id all stay.  ``options`` are those of
+    The one with the smallest id stays, and one with a null id only if no other
+    has an id.  Different texts that share an id are documents of their own; of
+    rows that repeat both id and text, one stays.  ``options`` are those of
     ``near_duplicate_groups``.
     """
-    groups = stored(near_duplicate_groups(docs, id_column, text_column, **options), "groups")
-    dropped = stored(groups.where("NOT kept").select(id_column).distinct(), "dropped")
-    repeated = stored(groups.where("kept").groupBy(id_column).count().where("count > 1").select(id_column), "repeated")
-    left = docs.join(dropped, id_column, "left_anti").select(*docs.columns)
-    if repeated.isEmpty():
-        return left
-    once = left.join(repeated, id_column, "left_semi").select(*docs.columns).dropDuplicates([id_column, text_column])
-    return left.join(repeated, id_column, "left_anti").select(*docs.columns).union(once)
+    rows, key = docs, id_column
+    ids = docs.groupBy(F.col(id_column).cast("long").alias("id")).count()
+    if not ids.where("id IS NULL OR count > 1").isEmpty():
+        rows, key = _numbered(docs, id_column, text_column), "_row"
+    groups = near_duplicate_groups(rows, key, text_column, **options)
+    dropped = stored(groups.where("NOT kept").select(key), "dropped")
+    return rows.join(dropped, key, "left_anti").select(*docs.columns)

@@ -120,7 +120,10 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def feature_batches(insults):
-    """Adds ``features`` to rows of ``id, text, half``; each half has its own list of insults."""
+    """Replaces the text in rows of ``id, text, half, toxic`` by ``features``; each half has its own list of insults.
+
+    Further columns follow, unchanged.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automata = [insult_automaton(terms) for terms in insults.value]
@@ -128,8 +131,8 @@ def feature_batches(insults):
             texts, halves = batch.column("text").to_pylist(), batch.column("half").to_pylist()
             rows = [text_features(text or "", automata[half]) for text, half in zip(texts, halves)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("half"), batch.column("toxic"), pa.array(rows, pa.list_(pa.float64()))],
-                names=["id", "half", "toxic", "features"],
+                [batch.column("id"), batch.column("half"), batch.column("toxic"), pa.array(rows, pa.list_(pa.float64())), *batch.columns[4:]],
+                names=["id", "half", "toxic", "features", *batch.schema.names[4:]],
             )
 
     return run

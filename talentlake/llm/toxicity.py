@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from talentlake.llm.sampling import hashed_sample
 from talentlake.llm.text_words import stored_from_texts
@@ -61,11 +63,16 @@ def _learned_insults(sample: DataFrame, most: int) -> list[set[str]]:
     return found
 
 
-def _with_features(rows: DataFrame, insults: list[set[str]]) -> DataFrame:
+def _with_features(rows: DataFrame, insults: list[set[str]], carried: Sequence[str] = ()) -> DataFrame:
     sent = rows.sparkSession.sparkContext.broadcast([sorted(terms) for terms in insults])
-    found = rows.select("id", "text", "half", "toxic").mapInArrow(
-        feature_batches(sent), "id long, half int, toxic int, features array<double>"
+    rows = rows.select("id", "text", "half", "toxic", *carried)
+    schema = StructType(
+        [
+            StructField("id", LongType()), StructField("half", IntegerType()), StructField("toxic", IntegerType()),
+            StructField("features", ArrayType(DoubleType())), *rows.schema.fields[4:],
+        ]
     )
+    found = rows.mapInArrow(feature_batches(sent), schema)
     return found.withColumn("features", array_to_vector("features"))
 
 
@@ -80,9 +87,12 @@ def toxicity_scores(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Score every document: ``id_column`` and ``score``, from 0 to 1.
 
+    Columns of ``docs`` named in ``carry`` follow, unchanged.
+
     ``labels`` holds ids and labels 0 or 1; ``training`` is a condition on its
     rows that may be learned from.  The model is fitted on at most ``most_rows``
     of them, chosen by a hash of the id; the score itself depends on nothing but
@@ -104,9 +114,13 @@ def toxicity_scores(
     sample = stored(
         texts.join(F.broadcast(chosen), "id").withColumn("half", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)).cast("int")), "labelled"
     )
-    every = texts.withColumn("half", F.lit(0)).withColumn("toxic", F.lit(None).cast("int"))
+    carried = [f"carried_{k}" for k in range(len(carry))]
+    every = docs.select(
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.lit(0).alias("half"),
+        F.lit(None).cast("int").alias("toxic"), *(F.col(c).alias(name) for c, name in zip(carry, carried)),
+    )
     if sample.groupBy("half").agg(F.countDistinct("toxic").alias("n")).where("n = 2").count() < 2:
-        return every.select(F.col("id").alias(id_column), F.lit(0.0).alias("score"))
+        return every.select("id", F.lit(0.0), *carried).toDF(id_column, "score", *carry)
     first, second, both = _learned_insults(sample, most_terms)
     known = stored(_with_features(sample, [second, first]), "features")
     boosted = GBTClassifier(
@@ -119,11 +133,15 @@ def toxicity_scores(
     curve = IsotonicRegression(labelCol="toxic", featuresCol="margin", predictionCol="chance").fit(
         margins(known.where("half = 1")).select("toxic", "margin")
     )
-    scored = curve.transform(margins(_with_features(every, [both])).select("id", "margin"))
-    return scored.select(F.col("id").alias(id_column), F.least(F.greatest("chance", F.lit(0.0)), F.lit(1.0)).alias("score"))
+    scored = curve.transform(margins(_with_features(every, [both], carried)).select("id", "margin", *carried))
+    return scored.select("id", F.least(F.greatest("chance", F.lit(0.0)), F.lit(1.0)), *carried).toDF(id_column, "score", *carry)
 
 
-def toxic_documents_removed(docs: DataFrame, scores: DataFrame, least: float = 0.5, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without those that ``scores`` rates ``least`` or more."""
-    rejected = stored_from_texts(scores.where(F.col("score") >= least).select(id_column).distinct(), "rejected")
-    return docs.join(rejected, id_column, "left_anti").select(*docs.columns)
+def toxic_documents_removed(docs: DataFrame, labels: DataFrame, training: Column | None = None, least: float = 0.5, **options) -> DataFrame:
+    """The rows of ``docs`` without those that score ``least`` or more; ``options`` are those of ``toxicity_scores``.
+
+    Each row is judged by its own text, so null and shared ids make no difference.
+    """
+    rows = docs.withColumn("_row", F.struct(*docs.columns))
+    scores = toxicity_scores(rows, labels, training, carry=["_row"], **options)
+    return stored_from_texts(scores.where(F.col("score") < least).select("_row.*"), "not-toxic")

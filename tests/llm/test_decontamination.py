@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from talentlake.llm.decontamination import benchmark_hits
+from talentlake.llm.decontamination import benchmark_hits, contaminated_removed
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -50,6 +50,16 @@ def test_spans_are_places_in_the_original(spark):
     assert [docs.first().text[s.start : s.end] for s in row.spans] == ["One-two  THREE"]
 
 
+@pytest.mark.parametrize("automaton_chars", [20_000_000, 10])
+def test_null_and_shared_ids_lose_only_contaminated_rows(spark, automaton_chars):
+    rows = [(None, "One two three", "x"), (None, "clean", "y"), (7, "one two three", None), (7, "clean too", "z"), (8, None, "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, items string")
+    items = spark.createDataFrame([(9, "one two three"), (10, "four five")], "item_id long, text string")
+    left = contaminated_removed(docs, items, automaton_chars=automaton_chars)
+    assert left.columns == docs.columns
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, (rows[1], rows[3], rows[4])))
+
+
 def test_empty_tables(spark):
     docs, items = "doc_id long, text string", "item_id long, text string"
     assert benchmark_hits(spark.createDataFrame([], docs), spark.createDataFrame([], items)).count() == 0

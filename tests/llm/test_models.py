@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from talentlake.llm import queries
 from talentlake.llm.quality import quality_scores
 from talentlake.llm.toxic_features import insult_automaton, text_features
-from talentlake.llm.toxicity import toxicity_scores
+from talentlake.llm.toxicity import toxic_documents_removed, toxicity_scores
 
 
 @pytest.mark.parametrize(("query", "label", "column", "least"), [("toxicity", "toxic", "predicted", 0.95), ("quality", "quality", "kept", 0.97)])
@@ -29,6 +29,18 @@ def test_odd_rows_and_missing_labels(spark, scores):
     assert scores(docs.limit(0), labels).count() == 0
 
 
+def test_toxic_rows_with_null_and_shared_ids_go(spark):
+    # Made-up texts: every second one insults the reader.
+    texts = ["you are an idiot and a moron, number {}", "the garden is green and quiet, number {}"]
+    learned = [(n, texts[n % 2].format(n), "s") for n in range(200)]
+    odd = [(None, texts[0].format("x"), "s"), (None, texts[1].format("x"), None), (500, texts[0].format("y"), "s"), (500, texts[1].format("y"), "s")]
+    docs = spark.createDataFrame(learned + odd, "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(200)], "doc_id long, toxic int")
+    left = toxic_documents_removed(docs, labels)
+    assert left.columns == docs.columns
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [r for r in learned + odd if "garden" in r[1]]))
+
+
 def test_features_see_disguised_insults():
     insults = insult_automaton({" zorb"})
     plain, disguised, clean = (text_features(t, insults) for t in ("you idiot", "you id10t st*pid", "you are kind"))

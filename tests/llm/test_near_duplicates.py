@@ -65,7 +65,15 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
     left = near_duplicates_removed(docs)
     assert left.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.digest or "") for r in left.collect()) == [(0, "n"), (1, "m"), (5, "")]
+    assert sorted((r.doc_id or 0, r.digest or "") for r in left.collect()) == [(1, "m"), (5, "")]
+
+
+def test_null_and_shared_ids_are_told_apart_by_row(spark):
+    copy, other, third = "a b c d e f g", "h i j k l m n", "o p q r s t u"
+    rows = [(None, copy), (None, copy), (7, copy), (7, other), (7, other), (8, copy), (None, third), (None, third), (None, None), (None, None), (9, "")]
+    left = near_duplicates_removed(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(7, copy), (7, other), (None, third), (None, None), (None, None), (9, "")]
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, expected))
 
 
 def test_empty_table(spark):
