@@ -27,6 +27,8 @@ SILENT = frozenset(
 RAW = frozenset("script style title textarea noscript iframe template svg select button".split())
 """Elements skipped up to their end tag, whatever stands between."""
 
+_RAW_ENDS = {tag: re.compile(f"</{tag}", re.IGNORECASE | re.ASCII) for tag in RAW}
+
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -77,7 +79,6 @@ def leaf_blocks(html: str | None) -> list[Block]:
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
     parts: list[str] = []
     linked, link = 0, False
-    low: str | None = None
 
     def close() -> None:
         nonlocal linked
@@ -107,10 +108,9 @@ def leaf_blocks(html: str | None) -> list[Block]:
             continue
         ends, attrs = bool(token["end"] or token["end2"]), token["attrs"] or token["attrs2"] or ""
         if tag in RAW and not ends:
-            low = html.lower() if low is None and len(html.lower()) == len(html) else low
-            stop = (low or html).find(f"</{tag}", at)
+            stop = _RAW_ENDS[tag].search(html, at)
             # Without its end tag, a script or style runs to the end; others are ignored.
-            at = stop if stop >= 0 else len(html) if tag in ("script", "style") else at
+            at = stop.start() if stop else len(html) if tag in ("script", "style") else at
         elif tag == "a":
             link = not ends
         elif tag == "br":

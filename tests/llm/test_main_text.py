@@ -23,6 +23,8 @@ def test_blocks_of_broken_pages():
     assert texts("<!-- <p>no</p> --><style>p{}</style><textarea>no</textarea>yes</section>") == ["yes"]
     assert texts("<p class='open>cut") == ["cut"] and texts(None) == [] and texts("<") == ["<"]
     assert len(texts("<div>a" * 5000)) == 5000
+    # The dotted capital I is two characters long in lower case.
+    assert texts("<script>a</SCRIPT><p>İzmir</p><STYLE>b</Style><p>more</p>") == ["İzmir", "more"]
 
 
 def test_pages_in_order_with_nulls(spark):
