@@ -32,7 +32,7 @@ OWN_TAGS = ("p", "h1", "h2", "h3", "li", "div", "td", "pre", "blockquote", "figc
 """Tags of the block itself that are features."""
 
 LEGAL = ("©", "copyright", "all rights reserved", "cookies", "privacy policy", "terms of")
-"""Phrases of page furniture."""
+"""Phrases of page furniture.  One in 400 characters is the full sign; a long article may well name one."""
 
 
 def block_features(blocks: Sequence[Block]) -> np.ndarray:
@@ -41,7 +41,7 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
     for place, block in enumerate(blocks):
         text, size = block.text, len(block.text)
         words = text.count(" ") + 1
-        start = text[:400].lower()
+        low = text.lower()
         rows.append(
             [
                 1.0,
@@ -52,7 +52,7 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
                 words < 4, 4 <= words < 12, 12 <= words < 40, words >= 40,
                 text[-1] in ".!?…:\"”»",
                 min(text.count(",") + text.count("."), 10) / 10,
-                any(phrase in start for phrase in LEGAL),
+                min(1.0, 400 * sum(low.count(phrase) for phrase in LEGAL) / size),
                 place == 0, place == len(blocks) - 1,
             ]
         )

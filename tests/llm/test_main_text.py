@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from talentlake.llm.html_blocks import leaf_blocks
-from talentlake.llm.main_text import default_labeller, labelled, main_texts, sample_pages
+from talentlake.llm.html_blocks import Block, leaf_blocks
+from talentlake.llm.main_text import block_features, default_labeller, labelled, main_texts, sample_pages
 
 
 def test_unseen_pages():
@@ -27,6 +27,17 @@ def test_blocks_of_broken_pages():
     assert texts("<script>a</SCRIPT><p>İzmir</p><STYLE>b</Style><p>more</p>") == ["İzmir", "more"]
 
 
+def test_legal_phrases_count_wherever_they_stand():
+    def features(text):
+        return block_features([Block(text, frozenset({"p"}), "p", 0)])[0]
+
+    long = "word " * 100
+    assert (features(long + "our cookies.") != features(long + "our biscuit.")).any()
+    # One mention weighs less in a long article than in a short notice.
+    short, article = (features(start + "our cookies.") - features(start + "our biscuit.") for start in ("word " * 50, "word " * 2000))
+    assert short.max() == 1 and 0 < article.max() < 0.1
+
+
 def test_pages_in_order_with_nulls(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>"
