@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.llm.chat_format import repaired_chats
+from talentlake.llm.collocations import collocations
 from talentlake.llm.decontamination import benchmark_hits
+from talentlake.llm.language_id import predicted_languages
 from talentlake.llm.main_text import main_texts
 from talentlake.llm.mixing import mixed_copies
 from talentlake.llm.near_duplicates import near_duplicate_groups
@@ -23,9 +25,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def vocabulary_file() -> str:
-    """The byte-level BPE ranks in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """Byte-level BPE ranks in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def in_fold_zero(id_column: str = "doc_id"):
@@ -101,3 +103,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     texts = main_texts(_table(spark, folder, "pages"), carry=["url"])
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that name theirs."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = predicted_languages(_table(spark, folder, "documents"), vocabulary_file("byte_bpe_multi_50k.tiktoken"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(_table(spark, folder, "documents"), least=30, most=2000)
