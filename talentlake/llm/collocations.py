@@ -1,20 +1,20 @@
 """Phrases whose words stand together more often than apart, mined level by level.
 
-The texts become a relation of word occurrences, each with its place, sorted and
-stored.  Joining the relation with itself on adjacent places gives the
-occurrences of phrases one word longer; these are counted by phrase, and only
-occurrences of frequent phrases stay for the next length.  A phrase is frequent
-only if all phrases inside it are, so nothing is lost on the way.
-
-Places are dealt into blocks of ``BLOCK``, each with a few places of the next
-one, so a text without punctuation is spread like any other and no phrase is cut
-at a block's end.  The relation is bucketed by block: the joins of all lengths
-run where the rows lie, and only counts are shuffled, pre-aggregated.
+The texts become a relation of word occurrences, sorted by place and stored.
+Merging the relation with itself on adjacent places gives the occurrences of
+phrases one word longer; these are counted by phrase, and only occurrences of
+frequent phrases stay for the next length.  A phrase is frequent only if all
+phrases inside it are, so nothing is lost on the way.
+
+The relation is stored in columns, one row for about a megabyte of text, so
+adjacent occurrences always lie in one row.  What is shuffled are counts, summed
+within a row first.  Words are numbered by a join of each row's distinct words.
+Frequent phrases are sent to the rows as a bit table of fixed size; the few rare
+phrases that pass it by chance fail the exact count of the next length.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,16 +23,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlake.llm.text_words import slices, text_bytes
+from talentlake.llm.text_words import MULTIPLIER, mix, slices, stored_from_texts, text_bytes
 from talentlake.operators.ordering import ordinal
-from talentlake.sources.tables import new_work_dir, remove_own_folder, stored
-
-BLOCK = 4096
-"""Places of a block."""
+from talentlake.sources.tables import stored
 
 LONGEST = 4
 """Most words of a phrase."""
 
+TABLE_BITS = 1 << 26
+"""Bits of the table of frequent phrases, 8 MB."""
+
+ROWS_AT_ONCE = 8
+"""Rows of occurrences sent to a worker in one batch."""
+
 _GAPS = b" \t"
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -70,72 +73,107 @@ def placed_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, text, np.arange(len(starts)) + breaks + text
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of each language with their number in a slice of texts."""
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each slice of texts: its distinct words with their numbers, and its occurrences as codes and gaps."""
+    number = TaskContext.get().partitionId() << 33
     for batch in slices(batches, "text"):
-        words, text, _ = placed_words(batch.column("text"))
-        langs = batch.column("lang").dictionary_encode()
-        coded = words.dictionary_encode()
+        words, text, places = placed_words(batch.column("text"))
+        langs, coded = batch.column("lang").dictionary_encode(), words.dictionary_encode()
         pair = np.asarray(coded.indices, dtype=np.int64) * len(langs.dictionary) + np.asarray(langs.indices)[text]
-        pairs, counts = np.unique(pair, return_counts=True)
+        pairs, codes, counts = np.unique(pair, return_inverse=True, return_counts=True)
+        columns = [
+            langs.dictionary.take(pa.array(pairs % len(langs.dictionary))), coded.dictionary.take(pa.array(pairs // len(langs.dictionary))), pa.array(counts)
+        ]
+        terms = pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), pa.StructArray.from_arrays(columns, names=["lang", "word", "n"]))
         yield pa.RecordBatch.from_arrays(
-            [langs.dictionary.take(pa.array(pairs % len(langs.dictionary))), coded.dictionary.take(pa.array(pairs // len(langs.dictionary))), pa.array(counts)],
-            names=["lang", "word", "n"],
+            [pa.array([number]), terms, pa.array([codes.astype("<u4").tobytes()]), pa.array([_gaps(places)])], names=["slice", "terms", "codes", "gaps"]
         )
+        number += 1
 
 
-def _place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word with its place, unique over all tasks and the same whenever a task runs again."""
-    at = TaskContext.get().partitionId() << 40
-    for batch in slices(batches, "text"):
-        words, text, places = placed_words(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(text)), words, pa.array(places + at)], names=["lang", "word", "at"])
-        if len(places):
-            at += int(places[-1]) + 2
-
-
-def _bucketed(rows: DataFrame, label: str) -> tuple[DataFrame, str, str]:
-    """Store occurrences in buckets of whole blocks, sorted by place; returns them, the table's name and its folder."""
-    spark = rows.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name, path = f"{label}_{uuid.uuid4().hex[:12]}", new_work_dir(spark, label)
-    placed = rows.repartition(buckets, "block")
-    placed.write.bucketBy(buckets, "block").sortBy("block", "at").option("path", path).option("compression", "zstd").saveAsTable(name)
-    return spark.table(name), name, path
-
-
-def _longer(rows: DataFrame, length: int) -> DataFrame:
-    """Occurrences of phrases of ``length`` words: each phrase merged with the one a place further on."""
-    here = Window.partitionBy("block").orderBy("at")
-    words = [f"w{k}" for k in range(1, length)]
-    return (
-        rows.select("block", "at", *words, F.lead("at").over(here).alias("_next"), F.lead(words[-1]).over(here).alias(f"w{length}"))
-        .where(F.col("_next") == F.col("at") + 1).drop("_next")
-    )
+def _gaps(places: np.ndarray) -> bytes:
+    return np.diff(places, prepend=0).astype("<u4").tobytes()
+
+
+def _relation(gaps: bytes, words: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Places and words of stored occurrences; the words have a row for each word of the phrase."""
+    places = np.cumsum(np.frombuffer(gaps, "<u4"), dtype=np.int64)
+    return places, np.frombuffer(words, "<u4").reshape(-1, len(places)) if len(places) else np.zeros((1, 0), dtype="<u4")
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the codes of a row by the numbers of frequent words; other words go."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            places, codes = _relation(batch.column("gaps")[row].as_py(), batch.column("codes")[row].as_py())
+            ids = batch.column("ids")[row].values
+            table = np.zeros(int(codes.max(initial=0)) + 1, dtype="<u4")
+            table[np.asarray(ids.field("code"))] = np.asarray(ids.field("id"))
+            words = table[codes[0]]
+            kept = words > 0
+            yield pa.RecordBatch.from_arrays([pa.array([_gaps(places[kept])]), pa.array([words[kept].tobytes()])], names=["gaps", "words"])
+
 
+def _merged(places: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Merge occurrences with those a place further on: places, words and two-part keys of the longer phrases."""
+    next_to = np.flatnonzero(places[1:] == places[:-1] + 1)
+    longer = np.vstack([words[:, next_to], words[-1:, next_to + 1]])
+    parts = np.zeros((4, len(next_to)), dtype=np.uint64)
+    parts[: len(longer)] = longer
+    shift = np.uint64(32)
+    return places[next_to], longer, (parts[0] << shift | parts[1]).view(np.int64), (parts[2] << shift | parts[3]).view(np.int64)
 
-def _frequent_phrases(words: DataFrame, placed: DataFrame, least: int) -> DataFrame:
+
+def _count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for gaps, words in zip(batch.column("gaps").to_pylist(), batch.column("words").to_pylist()):
+            _, longer, head, tail = _merged(*_relation(gaps, words))
+            order = np.argsort(head) if len(longer) == 2 else np.lexsort((tail, head))
+            head, tail = head[order], tail[order]
+            new = np.flatnonzero((np.diff(head, prepend=-1) != 0) | (np.diff(tail, prepend=-1) != 0))
+            yield pa.RecordBatch.from_arrays([pa.array(head[new]), pa.array(tail[new]), pa.array(np.diff(new, append=len(head)))], names=["head", "tail", "a"])
+
+
+def _bits(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The place of each phrase in the bit table."""
+    return (mix(head.view(np.uint64) * np.uint64(MULTIPLIER) + mix(tail)) % np.uint64(TABLE_BITS)).astype(np.int64)
+
+
+def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = np.unique(_bits(*(np.array(batch.column(c), dtype=np.int64) for c in ("head", "tail"))))
+        yield pa.RecordBatch.from_arrays([pa.array(bits >> 5), pa.array(1 << (bits & 31))], names=["word", "bits"])
+
+
+def _keep_frequent(table):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for gaps, words in zip(batch.column("gaps").to_pylist(), batch.column("words").to_pylist()):
+                places, longer, head, tail = _merged(*_relation(gaps, words))
+                bits = _bits(head, tail)
+                kept = table.value[bits >> 5] >> (bits & 31).astype(np.uint32) & np.uint32(1) > 0
+                yield pa.RecordBatch.from_arrays([pa.array([_gaps(places[kept])]), pa.array([longer[:, kept].tobytes()])], names=["gaps", "words"])
+
+    return run
+
+
+def _frequent_phrases(rows: DataFrame, least: int) -> DataFrame:
     """``ids, a`` of every phrase of two words or more that occurs ``least`` times."""
-    block = F.shiftright("at", BLOCK.bit_length() - 1)
-    overhang = (F.col("at").bitwiseAND(BLOCK - 1) < LONGEST - 1) & (block > 0)
-    rows = placed.join(words, ["lang", "word"]).select(
-        F.explode(F.when(overhang, F.array(block, block - 1)).otherwise(F.array(block))).alias("block"), "at", F.col("id").alias("w1")
-    )
-    rows, name, path = _bucketed(rows, "occurrences")
     found = []
     for length in range(2, LONGEST + 1):
-        keys = [f"w{k}" for k in range(1, length + 1)]
-        longer = _longer(rows, length)
-        own = longer.where(F.shiftright("at", BLOCK.bit_length() - 1) == F.col("block"))
-        counts = stored(own.groupBy(*keys).agg(F.count(F.lit(1)).alias("a")).where(F.col("a") >= least), "phrases")
-        found.append(counts.select(F.array(*keys).alias("ids"), "a"))
-        if length < LONGEST:
-            kept = _bucketed(longer.join(counts.drop("a"), keys, "left_semi"), "occurrences")
-        rows.sparkSession.sql(f"DROP TABLE {name}")
-        remove_own_folder(rows.sparkSession, path)
+        counts = rows.mapInArrow(_count_phrases, "head long, tail long, a long").groupBy("head", "tail").agg(F.sum("a").alias("a"))
+        counts = stored_from_texts(counts.where(F.col("a") >= least), "phrases", ROWS_AT_ONCE)
+        found.append(counts)
         if length < LONGEST:
-            rows, name, path = kept
-    return found[0].union(found[1]).union(found[2])
+            # At most one row for each 32 bits of the table.
+            bits = counts.mapInArrow(_set_bits, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+            table = np.zeros(TABLE_BITS // 32, dtype=np.uint32)
+            table[bits["word"].to_numpy(dtype=np.int64)] = bits["bits"].to_numpy(dtype=np.int64)
+            sent = rows.sparkSession.sparkContext.broadcast(table)
+            rows = stored_from_texts(rows.mapInArrow(_keep_frequent(sent), "gaps binary, words binary"), "occurrences", ROWS_AT_ONCE)
+            sent.unpersist()
+    both = [part for c in ("head", "tail") for part in (F.shiftrightunsigned(c, 32), F.col(c).bitwiseAND(0xFFFFFFFF))]
+    return found[0].union(found[1]).union(found[2]).select(F.filter(F.array(*both), lambda w: w > 0).alias("ids"), "a")
 
 
 def collocations(
@@ -161,14 +199,16 @@ def collocations(
     the phrase's bytes.  Null texts are empty, a null language is ``und``.
     Repeated rows count as often as they occur.  An empty table gives no phrases.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    every = texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    every = stored(every, "words")
+    rows = texts.mapInArrow(_occurrences, "slice long, terms array<struct<lang:string,word:string,n:long>>, codes binary, gaps binary")
+    rows = stored_from_texts(rows, "occurrences")
+    terms = rows.select("slice", F.posexplode("terms").alias("code", "term")).select("slice", "code", "term.lang", "term.word", "term.n")
+    every = stored(terms.groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
     totals = every.groupBy("lang").agg(F.sum("n").alias("n"))
     words = stored(ordinal(every.where(F.col("n") >= least), ["lang", "word"], "id"), "frequent-words")
-    placed = texts.mapInArrow(_place_words, "lang string, word string, at long")
-    phrases = stored(_frequent_phrases(words.drop("n"), placed, least), "phrases")
+    ids = terms.drop("n").join(words.drop("n"), ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("code", "id")).alias("ids"))
+    numbered = rows.select("slice", "codes", "gaps").join(ids, "slice").mapInArrow(_numbered, "gaps binary, words binary")
+    phrases = stored(_frequent_phrases(stored_from_texts(numbered, "occurrences", ROWS_AT_ONCE), least), "phrases")
 
     # Both parts of every cut are frequent too, so their counts are found.
     counts = phrases.union(words.select(F.array("id"), "n"))

@@ -160,15 +160,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             at = to
 
 
-def stored_from_texts(df: DataFrame, label: str) -> DataFrame:
-    """Store a plan that reads whole texts in Python, with few texts in memory at a time.
+def stored_from_texts(df: DataFrame, label: str, most: int = TEXTS_AT_ONCE) -> DataFrame:
+    """Store a plan that reads whole texts in Python, with at most ``most`` of them in a batch.
 
     Spark's usual batch of 10,000 rows takes tens of megabytes for each task,
     both in the executor and in its worker.  The session's setting is put back.
     """
     conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = conf.get(key)
-    conf.set(key, str(min(TEXTS_AT_ONCE, int(before)) if int(before) > 0 else TEXTS_AT_ONCE))
+    conf.set(key, str(min(most, int(before)) if int(before) > 0 else most))
     try:
         return stored(df, label)
     finally:
