@@ -14,6 +14,7 @@ memory is bounded, nothing is shuffled, and a lost task is simply run again.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -28,6 +29,11 @@ from talentlake.llm.text_words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the vocabulary's texts are cut into the pieces that BPE merges."""
 
+BLANKS_AT_ONCE = 950_000
+"""White space that is encoded in one go; the pattern's engine gives up at about a million."""
+
+_LONG_BLANKS = re.compile(r"\s{%d}(?=\s)" % BLANKS_AT_ONCE)
+
 VOCABULARY_BYTES = 32_000_000
 """Largest vocabulary file that is sent to the executors."""
 
@@ -121,6 +127,12 @@ def _matrices(docs: list[tuple[int | None, np.ndarray]], width: int, height: int
         }
 
 
+def text_parts(text: str) -> list[str]:
+    """The text whole, or cut within white space that is too long for the encoder."""
+    cuts = [0, *(m.end() for m in _LONG_BLANKS.finditer(text)), len(text)] if len(text) > BLANKS_AT_ONCE else [0, len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def _pack(vocabulary, width: int, height: int, end_id: int, block_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.value.splitlines())}
@@ -134,7 +146,7 @@ def _pack(vocabulary, width: int, height: int, end_id: int, block_tokens: int):
 
         for batch in slices(batches, "text"):
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], dtype="<u4")
+                ids = np.array([*(t for part in text_parts(text or "") for t in encoding.encode_ordinary(part)), end_id], dtype="<u4")
                 docs.append((doc, ids))
                 tokens += len(ids)
                 if tokens >= block_tokens:

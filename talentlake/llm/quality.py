@@ -10,12 +10,12 @@ independent evidence.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.llm.sampling import hashed_sample
@@ -25,6 +25,8 @@ from talentlake.sources.tables import stored
 SOURCE_BINS = 32
 """Columns over which sources and languages are spread by hash."""
 
+VIEWS = ("content", "facts")
+
 _ARROW = pa.schema([("id", pa.int64()), ("content", pa.list_(pa.float64())), ("facts", pa.list_(pa.float64()))])
 
 
@@ -100,31 +102,82 @@ class Logistic:
         return self._inputs(rows) @ self.weights
 
 
-def _surest(margins: np.ndarray, free: np.ndarray, share: float, each: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the surest good and bad rows among the free ones, in the proportion ``share``."""
-    order = np.flatnonzero(free)[np.argsort(margins[free], kind="stable")]
-    bad = order[: max(1, round(each * (1 - share)))]
-    good = order[::-1][: max(1, round(each * share))]
-    return good[margins[good] > 2], bad[margins[bad] < -2]
+def _surest(models: Sequence[Logistic], taken: Sequence[set], numbers: dict[float, int]):
+    """Of each task's rows, those that each view's model is surest of, ``numbers`` of each label.
 
+    ``taken`` holds for each view the ids that its model has already handed on.
+    """
 
-def co_train(labelled: list[np.ndarray], labels: np.ndarray, others: list[np.ndarray], rounds: int) -> list[tuple[Logistic, Logistic]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[int, float], pa.Table] = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            ids = batch.column("id").to_pylist()
+            for view, (name, model) in enumerate(zip(VIEWS, models)):
+                margins = model.margin(_matrix(batch.column(name)))
+                free = np.array([i not in taken[view] for i in ids])
+                for label, sign in ((1.0, 1), (0.0, -1)):
+                    chosen = np.flatnonzero(free & (sign * margins > 2))
+                    found = rows.take(pa.array(chosen)).append_column("sure", pa.array(sign * margins[chosen]))
+                    found = pa.concat_tables([best[view, label], found]) if (view, label) in best else found
+                    best[view, label] = found.sort_by([("sure", "descending"), ("id", "ascending")])[: numbers[label]]
+        for (view, label), found in best.items():
+            for batch in found.combine_chunks().to_batches():
+                n = batch.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([view] * n, pa.int32()), pa.array([label] * n), batch.column("sure"), *(batch.column(c) for c in ("id", *VIEWS))],
+                    names=["view", "label", "sure", "id", *VIEWS],
+                )
+
+    return run
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.asarray(column.flatten()).reshape(len(column), -1)
+
+
+def surest_rows(views: DataFrame, models: Sequence[Logistic], taken: Sequence[set], numbers: dict[float, int]) -> DataFrame:
+    """The rows of all of ``views`` that each view's model is surest of: ``view, label, sure, id`` and both views.
+
+    At most ``numbers[label]`` for each view and label, the surest first; ids
+    that all tasks' rows share are told apart by nothing, so either may come.
+    """
+    found = views.mapInArrow(
+        _surest(models, taken, numbers), "view int, label double, sure double, id long, content array<double>, facts array<double>"
+    )
+    order = Window.partitionBy("view", "label").orderBy(F.desc("sure"), "id")
+    most = F.when(F.col("label") == 1, numbers[1.0]).otherwise(numbers[0.0])
+    return found.withColumn("_rank", F.row_number().over(order)).where((F.col("_rank") <= max(numbers.values())) & (F.col("_rank") <= most)).drop("_rank")
+
+
+def co_train(
+    labelled: Sequence[np.ndarray], labels: np.ndarray, others: DataFrame, rounds: int, each: int
+) -> list[tuple[Logistic, Logistic]]:
     """For both views a classifier and the calibration of its margins.
 
-    Of the labelled rows every fourth is kept for calibration alone.
+    Of the labelled rows every fourth is kept for calibration alone.  In each
+    round both models search all of ``others`` for the rows they are surest of
+    and hand about ``each`` of them, in the labels' proportion, to each other.
     """
     aside = np.arange(len(labels)) % 4 == 3
     known = [[view[~aside]] for view in labelled]
     given = [[labels[~aside]] for _ in labelled]
-    free, share = [np.ones(len(others[0]), dtype=bool) for _ in labelled], float(labels.mean())
+    taken: list[set] = [set(), set()]
+    good = max(1, round(each * float(labels.mean())))
     models = [Logistic(np.concatenate(k), np.concatenate(g)) for k, g in zip(known, given)]
-    for _ in range(rounds if len(others[0]) else 0):
+    for _ in range(rounds):
+        # At most ``each`` rows and one for each view come back.
+        rows = surest_rows(others, models, taken, {1.0: good, 0.0: max(1, each - good)}).toPandas()
+        if not len(rows):
+            break
         for teacher, learner in ((0, 1), (1, 0)):
-            margins = models[teacher].margin(others[teacher])
-            for label, rows in zip((1.0, 0.0), _surest(margins, free[learner], share, max(2, len(others[0]) // 20))):
-                known[learner].append(others[learner][rows])
-                given[learner].append(np.full(len(rows), label))
-                free[learner][rows] = False
+            own = rows[rows["view"] == teacher]
+            if len(own):
+                known[learner].append(np.stack(own[VIEWS[learner]].to_list()).astype(float))
+                given[learner].append(own["label"].to_numpy(dtype=float))
+                taken[teacher].update(None if i != i else int(i) for i in own["id"])
         models = [Logistic(np.concatenate(k), np.concatenate(g)) for k, g in zip(known, given)]
     return [(m, Logistic(m.margin(view[aside])[:, None], labels[aside])) for m, view in zip(models, labelled)]
 
@@ -135,6 +188,7 @@ def quality_scores(
     training: Column | None = None,
     most_rows: int = 20_000,
     rounds: int = 5,
+    each: int = 1_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
@@ -144,8 +198,10 @@ def quality_scores(
     """Score every document: ``id_column`` and ``score``, the chance that it is good.
 
     ``labels`` holds ids and labels 0 or 1; ``training`` is a condition on its
-    rows that may be learned from.  At most ``most_rows`` labelled and as many
-    unlabelled documents, chosen by a hash of the id, are used for fitting.
+    rows that may be learned from.  At most ``most_rows`` labelled documents,
+    chosen by a hash of the id, are used for fitting.  Pseudo-labels may go to any
+    other document: in each of ``rounds`` all are searched for about ``each``
+    that a view is surest of.
 
     A null text is an empty one; null languages and sources are values of their
     own.  Rows with null ids are scored too; repeated rows have equal scores.
@@ -164,24 +220,19 @@ def quality_scores(
     ).dropDuplicates(["id"])
     taught = hashed_sample(views.join(F.broadcast(hashed_sample(known, most_rows)), "id"), most_rows).toPandas()
     every_label = labels.select(F.col(id_column).cast("long").alias("id"))
-    others = hashed_sample(views.join(every_label, "id", "left_anti"), most_rows).toPandas()
+    others = stored(views.join(every_label, "id", "left_anti"), "unlabelled")
     good = taught["label"].to_numpy(dtype=float)
     if min((good == 1).sum(), (good == 0).sum()) < 8:
         return views.select(F.col("id").alias(id_column), F.lit(1.0).alias("score"))
 
-    def matrix(rows, view: str) -> np.ndarray:
-        return np.stack(rows[view].to_list()).astype(float) if len(rows) else np.zeros((0, 1))
-
-    names = ("content", "facts")
-    models = co_train([matrix(taught, v) for v in names], good, [matrix(others, v) for v in names], rounds)
+    models = co_train([np.stack(taught[v].to_list()).astype(float) for v in VIEWS], good, others, rounds, each)
     prior = float(np.log(good.mean() / (1 - good.mean())))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = np.full(batch.num_rows, -prior)
-            for name, (model, curve) in zip(names, models) if batch.num_rows else ():
-                rows = np.asarray(batch.column(name).flatten()).reshape(batch.num_rows, -1)
-                total += curve.margin(model.margin(rows)[:, None])
+            for name, (model, curve) in zip(VIEWS, models) if batch.num_rows else ():
+                total += curve.margin(model.margin(_matrix(batch.column(name)))[:, None])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], names=["id", "score"])
 
     return views.mapInArrow(score, "id long, score double").withColumnRenamed("id", id_column)

@@ -114,7 +114,7 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         for row in batch.select(["text", "half", "toxic"]).to_pylist():
             counts.update((term, row["half"], row["toxic"]) for term in _terms(row["text"] or ""))
-            if len(counts) > 100_000:
+            if len(counts) > 30_000:
                 yield flush()
     yield flush()
 

@@ -46,7 +46,7 @@ def _learned_insults(sample: DataFrame, most: int) -> list[set[str]]:
             for h in (0, 1) for t in (0, 1)
         ))
     )
-    counts = stored(counts.where("n01 + n11 > 2"), "terms")
+    counts = stored_from_texts(counts.where("n01 + n11 > 2"), "terms")
     chance = math.log(max(1, counts.count())) + 2
     found = []
     for halves in ((0,), (1,), (0, 1)):
@@ -122,7 +122,7 @@ def toxicity_scores(
     if sample.groupBy("half").agg(F.countDistinct("toxic").alias("n")).where("n = 2").count() < 2:
         return every.select("id", F.lit(0.0), *carried).toDF(id_column, "score", *carry)
     first, second, both = _learned_insults(sample, most_terms)
-    known = stored(_with_features(sample, [second, first]), "features")
+    known = stored_from_texts(_with_features(sample, [second, first]), "features")
     boosted = GBTClassifier(
         labelCol="toxic", featuresCol="features", maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=3, seed=7
     ).fit(known.where("half = 0"))

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 
 from talentlake.llm.mixing import mix_sources, mixed_copies
-from talentlake.llm.packing import SPLIT_PATTERN, best_fit_rows, packed_tokens
+from talentlake.llm.packing import SPLIT_PATTERN, best_fit_rows, packed_tokens, text_parts
 from talentlake.llm.queries import vocabulary_file
 
 
@@ -94,3 +94,14 @@ def test_documents_can_be_read_back(spark):
         ids = [i for (d, _), part in sorted(parts.items()) if d == doc for i in part]
         assert ids[-1] == 50256 and encoding.decode(ids[:-1]) == (text or "")
     assert packed_tokens(docs.limit(0), vocabulary_file()).count() == 0
+
+
+def test_very_long_white_space_survives():
+    with open(vocabulary_file(), "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 1_000_001, "a b", ""):
+        parts = text_parts(text)
+        assert "".join(parts) == text
+        assert encoding.decode([t for part in parts for t in encoding.encode_ordinary(part)]) == text
+    assert len(text_parts(" " * 400_000 + "a" * 2_000_000)) == 1

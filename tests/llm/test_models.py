@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from talentlake.llm import queries
-from talentlake.llm.quality import quality_scores
+from talentlake.llm.quality import Logistic, quality_scores, surest_rows
 from talentlake.llm.toxic_features import insult_automaton, text_features
 from talentlake.llm.toxicity import toxic_documents_removed, toxicity_scores
 
@@ -29,6 +30,22 @@ def test_odd_rows_and_missing_labels(spark, scores):
     assert scores(docs.limit(0), labels).count() == 0
 
 
+def test_pseudo_labels_come_from_all_rows(spark):
+    chance = np.random.default_rng(2)
+    content, facts = chance.normal(size=(4000, 3)), chance.normal(size=(4000, 2))
+    labels = (content[:, 0] > 0).astype(float)
+    models = [Logistic(content[:200], labels[:200]), Logistic(facts[:200], (facts[:200, 1] > 0).astype(float))]
+    rows = [(n, a.tolist(), b.tolist()) for n, (a, b) in enumerate(zip(content, facts))]
+    views = spark.createDataFrame(rows, "id long, content array<double>, facts array<double>").repartition(7)
+    taken, numbers = [{5, 6}, set(range(0, 4000, 2))], {1.0: 30, 0.0: 11}
+    found = surest_rows(views, models, taken, numbers).collect()
+    for view, rows in enumerate((content, facts)):
+        for label, sign in ((1.0, 1), (0.0, -1)):
+            sure = sign * models[view].margin(rows)
+            best = sorted((n for n in range(4000) if n not in taken[view] and sure[n] > 2), key=lambda n: -sure[n])[: numbers[label]]
+            assert sorted(r.id for r in found if (r.view, r.label) == (view, label)) == sorted(best)
+
+
 def test_toxic_rows_with_null_and_shared_ids_go(spark):
     # Made-up texts: every second one insults the reader.
     texts = ["you are an idiot and a moron, number {}", "the garden is green and quiet, number {}"]
