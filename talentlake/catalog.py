@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.operators.ordering import ordinal
-from talentlake.plans import audits, report_history, reports
+from talentlake.plans import audits, report_history, reports, workforce
 from talentlake.plans.loading import Hiring, clean_batches
 from talentlake.plans.warehouse import Warehouse, employee_uploads
 from talentlake.plans.warehouse import process_employee_uploads as load_all_employee_uploads
+from talentlake.plans.warehouse import recover_refused_uploads as recover_refused
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import LOAD_ORDER, LandingTables, routes
 from talentlake.sources.tables import new_work_dir
@@ -108,6 +109,28 @@ def withdraw_uploads(spark: SparkSession, root: str, file_ids: Sequence[int] | N
     return wh.withdraw(uploads)
 
 
+def recover_refused_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Load every employee upload, then those refused only for their file name; the final current table."""
+    h, wh = hiring(spark, root), warehouse(spark, "recover")
+    load_all_employee_uploads(h, wh)
+    return recover_refused(h, wh)
+
+
+def best_known_employees(spark: SparkSession, root: str) -> DataFrame:
+    """Every current employee with the newest usable name, hire time, department and job of any upload."""
+    return workforce.best_known_employees(hiring(spark, root))
+
+
+def duplicate_employees(spark: SparkSession, root: str) -> DataFrame:
+    """People probably stored under several employee ids, with the same name and hire day."""
+    return workforce.duplicate_employees(hiring(spark, root).current_once())
+
+
+def headcount_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each department's employees at the start and end of every month, and who came and went."""
+    return workforce.headcount_by_month(hiring(spark, root))
+
+
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write every history row the current table does not take to a quarantine table; return it."""
     wh = warehouse(spark, "quarantine")

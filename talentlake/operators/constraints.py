@@ -10,10 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def broken_lengths(max_lengths: Mapping[str, int]) -> Column:
+    """The rules ``<col>_too_long`` that a row breaks, as an array; a NULL text breaks none."""
+    rules = [F.when(F.char_length(F.col(c)) > limit, F.lit(f"{c}_too_long")) for c, limit in max_lengths.items()]
+    return F.filter(F.array(*rules), lambda r: r.isNotNull())
+
+
 def constraint_violations(
     df: DataFrame,
     not_null: Sequence[str] = (),

@@ -65,7 +65,3 @@ def dedup_by_key(
     picked = df.groupBy(*keys).agg(F.min(survivor_struct([], ordered)).alias(SURVIVOR))
     return picked.select(*keys, *[F.col(SURVIVOR)[c].alias(c) for c in rest]).select(*df.columns)
 
-
-def key_counts(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
-    """Rows per key, combined map-side."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

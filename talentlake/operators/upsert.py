@@ -11,6 +11,10 @@ Two forms compute the same thing:
   updated columns of the last one.  Both are minima of a struct, so the whole
   replay is one aggregation with map-side combining, whatever the number of
   batches, instead of one join per batch.
+
+The minima themselves can be stored (``upsert_state``).  States of different rows
+merge into the state of all (``merged_states``), in any order and even if a batch
+is split between them, because each keeps the order of the rows it chose.
 """
 
 from __future__ import annotations
@@ -51,6 +55,40 @@ def upsert(
     return joined.select(*cols)
 
 
+def upsert_state(
+    rows: DataFrame,
+    key: str,
+    batch_order: Sequence[str],
+    values: Sequence[str],
+    row_order: Sequence[str] = (),
+    count_as: str | None = None,
+) -> DataFrame:
+    """Per ``key`` the kept row of its earliest batch, ``first``, and of its latest, ``last``.
+
+    A batch is one value of ``batch_order`` (numbers or timestamps).  Within a
+    batch the row kept for a key is the smallest by ``row_order``, then by
+    ``values``, NULLs last; this is the per-batch dedup.  Both structs begin with
+    what orders them and hold all of ``values``.  Rows with a NULL key are one
+    key, as in ``GROUP BY``; filter them first to drop them.  ``count_as`` adds the
+    number of rows of the key.
+    """
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    fields = list(dict.fromkeys([*row_order, *values]))
+    earliest = survivor_struct([F.col(c) for c in batch_order], fields)
+    latest = survivor_struct([descending_key(c, types[c]) for c in batch_order], fields)
+    aggs = [F.min(earliest).alias("first"), F.min(latest).alias("last")]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    return rows.groupBy(key).agg(*aggs)
+
+
+def merged_states(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The state of all rows behind two states; rows behind both count once."""
+    return one.select(key, "first", "last").union(other.select(key, "first", "last")).groupBy(key).agg(
+        F.min("first").alias("first"), F.min("last").alias("last")
+    )
+
+
 def replay_upserts(
     rows: DataFrame,
     key: str,
@@ -62,26 +100,11 @@ def replay_upserts(
 ) -> DataFrame:
     """State per ``key`` after applying every batch of ``rows`` in ``batch_order``.
 
-    A batch is one value of ``batch_order`` (numbers or timestamps).  Within a
-    batch the row kept for a key is the smallest by ``row_order``, then by the
-    value columns in ``first_cols + last_cols`` order, NULLs last; this is the
-    per-batch dedup.  The result takes ``first_cols`` from the kept row of the
-    earliest batch holding the key and ``last_cols`` from that of the latest.
-    Rows with a NULL key are one key, as in ``GROUP BY``; filter them first to
-    drop them.  ``count_as`` adds the number of rows of the key.
+    The result takes ``first_cols`` from the kept row of the earliest batch
+    holding the key and ``last_cols`` from that of the latest; see
+    ``upsert_state`` for how batches and kept rows are chosen.
     """
-    types = dict((f.name, f.dataType) for f in rows.schema.fields)
-    values = list(row_order) + [c for c in list(first_cols) + list(last_cols) if c not in row_order]
-    values = list(dict.fromkeys(values))
-    earliest = survivor_struct([F.col(c) for c in batch_order], values)
-    latest = survivor_struct([descending_key(c, types[c]) for c in batch_order], values)
-    aggs = [F.min(earliest).alias("_first"), F.min(latest).alias("_last")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    folded = rows.groupBy(key).agg(*aggs)
-    out = [F.col(key)]
-    out += [F.col("_first")[c].alias(c) for c in first_cols]
-    out += [F.col("_last")[c].alias(c) for c in last_cols]
-    if count_as:
-        out.append(F.col(count_as))
-    return folded.select(*out)
+    state = upsert_state(rows, key, batch_order, [*first_cols, *last_cols], row_order, count_as)
+    return state.select(
+        key, *[F.col("first")[c].alias(c) for c in first_cols], *[F.col("last")[c].alias(c) for c in last_cols], *([count_as] if count_as else [])
+    )

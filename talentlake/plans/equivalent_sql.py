@@ -579,7 +579,81 @@ def _as_of(sql: str, as_of: str) -> str:
 
 HIRES_BY_QUARTER_AS_OF_SQL = _as_of(HIRES_BY_QUARTER_SQL, "2024-07-01 00:00:00")
 
+def _last_usable(value: str, usable: str) -> str:
+    return f"arg_max({value}, (load_timestamp, file_id)) FILTER (WHERE {usable})"
+
+
+BEST_KNOWN_EMPLOYEES_SQL = _with(
+    f"""
+SELECT id,
+       {_last_usable('name', 'name IS NOT NULL')} AS name,
+       {_last_usable('file_id', 'name IS NOT NULL')} AS name_file_id,
+       {_last_usable("try_strptime(datetime, '%Y-%m-%dT%H:%M:%SZ')", _valid('datetime'))} AS hired_at,
+       {_last_usable('file_id', _valid('datetime'))} AS hired_at_file_id,
+       coalesce({_last_usable('department_id', 'department_id IN (SELECT id FROM departments WHERE id IS NOT NULL)')},
+                arg_max(department_id, (load_timestamp, file_id))) AS department_id,
+       coalesce({_last_usable('job_id', 'job_id IN (SELECT id FROM jobs WHERE id IS NOT NULL)')},
+                arg_max(job_id, (load_timestamp, file_id))) AS job_id
+FROM clean GROUP BY id
+"""
+)
+
+HEADCOUNT_BY_MONTH_SQL = _with(
+    """
+, stays AS (
+    SELECT id, department_id, load_timestamp AS since,
+           lag(department_id) OVER w AS before, lead(load_timestamp) OVER w AS until
+    FROM clean WINDOW w AS (PARTITION BY id ORDER BY load_timestamp, file_id)
+),
+months AS (
+    SELECT CAST(unnest(generate_series(date_trunc('month', min(since)), date_trunc('month', max(since)), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM stays
+),
+held AS (SELECT department_id, date_trunc('month', min(since)) AS first FROM stays GROUP BY department_id)
+SELECT m.month, h.department_id,
+       (SELECT count(*) FROM stays s WHERE s.department_id = h.department_id AND s.since < m.month AND (s.until IS NULL OR s.until >= m.month)) AS opening,
+       (SELECT count(*) FROM stays s WHERE s.department_id = h.department_id AND date_trunc('month', s.since) = m.month AND s.before IS NULL) AS added,
+       (SELECT count(*) FROM stays s WHERE s.department_id = h.department_id AND date_trunc('month', s.since) = m.month AND s.before <> s.department_id) AS moved_in,
+       (SELECT count(*) FROM stays s WHERE s.before = h.department_id AND date_trunc('month', s.since) = m.month AND s.before <> s.department_id) AS moved_out,
+       (SELECT count(*) FROM stays s WHERE s.department_id = h.department_id AND s.since < m.month + INTERVAL 1 MONTH
+           AND (s.until IS NULL OR s.until >= m.month + INTERVAL 1 MONTH)) AS closing
+FROM months m JOIN held h ON h.first <= m.month
+"""
+)
+
+DUPLICATE_EMPLOYEES_SQL = _with(
+    f"""
+, people AS (
+    SELECT id, name, CAST(left(datetime, 10) AS DATE) AS hire_day, department_id, job_id,
+           {_name_key("trim(regexp_replace(name, '[[:space:]]+', ' ', 'g'))")} AS k
+    FROM current_state WHERE {_valid('datetime')} AND trim(name) <> ''
+)
+SELECT p.id, g.person_id, g.ids, p.name, p.hire_day, p.department_id, p.job_id
+FROM people p JOIN (SELECT k, hire_day, min(id) AS person_id, count(*) AS ids FROM people GROUP BY ALL HAVING count(*) > 1) g USING (k, hire_day)
+"""
+)
+
+# The current table over accepted employee uploads and those refused ones in which most rows have all keys.
+RECOVER_REFUSED_UPLOADS_SQL = LOAD_CURRENT_SQL.replace(
+    f"FROM upload_files WHERE file_name IN {_ROUTED_NAMES}",
+    f"FROM upload_files WHERE file_name IN {_ROUTED_NAMES}\n"
+    "    UNION ALL SELECT file_id, file_name, load_ts, 'hired_employees' FROM upload_files "
+    f"WHERE file_name IS NULL OR file_name NOT IN {_ROUTED_NAMES}",
+    1,
+).replace(
+    "FROM parsed WHERE target = 'hired_employees'",
+    "FROM parsed WHERE target = 'hired_employees' AND file_id IN (\n"
+    "        SELECT p.file_id FROM parsed p JOIN upload_files u USING (file_id) GROUP BY p.file_id, u.file_name\n"
+    "        HAVING u.file_name = 'hired_employees.csv' OR 2 * count(*) FILTER (\n"
+    "            WHERE p.id IS NOT NULL AND p.department_id IS NOT NULL AND p.job_id IS NOT NULL) > count(*))",
+    1,
+)
+
 QUERIES = {
+    "best_known_employees": BEST_KNOWN_EMPLOYEES_SQL,
+    "duplicate_employees": DUPLICATE_EMPLOYEES_SQL,
+    "headcount_by_month": HEADCOUNT_BY_MONTH_SQL,
+    "recover_refused_uploads": RECOVER_REFUSED_UPLOADS_SQL,
     "route_uploads": ROUTE_UPLOADS_SQL,
     "parse_upload_lines": PARSE_UPLOAD_LINES_SQL,
     "load_departments": LOAD_DEPARTMENTS_SQL,

@@ -8,7 +8,7 @@ All of it is derived from the parsed landing lines with DataFrame operations:
 * clean batches: per upload, rows missing a key dropped, then one row per id;
 * current state: the clean batches upserted in load order.  An id keeps the
   hire time of the first upload that held it and takes name, department, job
-  and load time from the last one.  ``replay_upserts`` does this in one
+  and load time from the last one.  ``upsert_state`` does this in one
   aggregation keyed by id, so there is no per-upload loop and no join per
   upload, however many uploads there are.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.operators.dedup import dedup_by_key
-from talentlake.operators.upsert import replay_upserts
+from talentlake.operators.upsert import upsert_state
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import LOAD_ORDER, LandingTables, parse_lines, routed_uploads
 from talentlake.sources.tables import stored
@@ -100,47 +100,28 @@ def clean_batches(history: DataFrame, keep_line_no: bool = False) -> DataFrame:
     return survivors.select(*cols)
 
 
-def fold_current(rows: DataFrame, seed: DataFrame | None = None, count_as: str | None = None) -> DataFrame:
-    """Current state after upserting every upload of ``rows`` in load order.
+def employee_state(rows: DataFrame, count_as: str | None = None) -> DataFrame:
+    """The upserted state of keyed history rows, mergeable with that of any others.
 
     ``rows`` are keyed history rows (``file_id``, ``line_no``, the five fields,
     ``load_timestamp``); uncleaned duplicates are fine, the per-upload survivor
-    is chosen inside the same aggregation.  ``seed`` is an existing current
-    table that every upload in ``rows`` follows.
+    is chosen inside the same aggregation.
     """
     batch = rows.select(
-        F.lit(1).alias("_phase"),
-        F.unix_micros("load_timestamp").alias("_ts"),
-        "file_id",
-        "line_no",
-        "id",
-        "name",
-        "datetime",
-        "department_id",
-        "job_id",
-        "load_timestamp",
+        F.unix_micros("load_timestamp").alias("_ts"), "file_id", "line_no", *CURRENT_COLUMNS
     )
-    if seed is not None:
-        batch = batch.unionByName(
-            seed.select(
-                F.lit(0).alias("_phase"),
-                F.unix_micros("load_timestamp").alias("_ts"),
-                F.lit(0).cast("long").alias("file_id"),
-                F.lit(0).alias("line_no"),
-                *CURRENT_COLUMNS,
-            )
-        )
-    state = replay_upserts(
-        batch,
-        key="id",
-        batch_order=("_phase", "_ts", "file_id"),
-        first_cols=("datetime",),
-        last_cols=("name", "department_id", "job_id", "load_timestamp"),
-        row_order=SURVIVOR_ORDER,
-        count_as=count_as,
-    )
-    extra = [count_as] if count_as else []
-    return state.select(*CURRENT_COLUMNS, *extra)
+    return upsert_state(batch, "id", ("_ts", "file_id"), CURRENT_COLUMNS[1:], SURVIVOR_ORDER, count_as)
+
+
+def current_rows(state: DataFrame, *extra: str) -> DataFrame:
+    """The current table that a state of employees describes: the hire time first stored, all else from the last upload."""
+    columns = [F.col("first.datetime") if c == "datetime" else F.col(f"last.{c}") for c in CURRENT_COLUMNS[1:]]
+    return state.select("id", *columns, *extra)
+
+
+def fold_current(rows: DataFrame, count_as: str | None = None) -> DataFrame:
+    """Current state after upserting every upload of ``rows`` in load order."""
+    return current_rows(employee_state(rows, count_as), *([count_as] if count_as else []))
 
 
 class Hiring:

@@ -2,13 +2,13 @@
 
 A warehouse is one folder holding Parquet tables:
 
-* ``departments``, ``jobs``: replaced whole by each refresh;
+* ``departments``, ``jobs``: each refresh writes a new version beside the old one;
 * ``history``: append-only, one folder for each load, partitioned by ``load_date``
-  so date filters prune;
-* ``current``: one row per employee id; each upsert writes a new version beside
-  the old one, from which it is computed;
+  so date filters prune; rows that break a declared length limit stand in
+  partitions of their own, named by ``rule``, and do not count as history;
+* ``current``: one row per employee id in its mergeable form, so uploads may be
+  loaded in any order; each upsert writes a new version;
 * ``quarantine``: append-only rejected rows, kept like history;
-* ``set_aside``: rows kept out of history because they break a declared length limit;
 * ``load_log``: one row per committed (upload, stage).
 
 A load writes its rows to folders of its own and then commits them with one
@@ -32,12 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from talentlake.operators.constraints import constraint_violations
+from talentlake.operators.constraints import broken_lengths
+from talentlake.operators.upsert import merged_states
 from talentlake.plans.audits import DIMENSION_NAME_COLUMN, history_with_reason
-from talentlake.plans.loading import HISTORY_COLUMNS, Hiring, dimension_table, fold_current, keyed_rows
+from talentlake.plans.loading import HISTORY_COLUMNS, Hiring, current_rows, dimension_table, employee_state, history_rows, keyed_rows, last_upload_of
 from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_LENGTHS, EMPLOYEE_TARGET, EMPLOYEES
 from talentlake.sources.csv_files import land_csv_files
-from talentlake.sources.tables import append_table, latest_version, overwrite_table, path_exists, read_table, stored, write_version
+from talentlake.sources.landing import parse_lines, routes
+from talentlake.sources.tables import append_table, latest_version, path_exists, read_table, stored, write_version
 
 LOG_SCHEMA = StructType(
     [
@@ -51,17 +53,16 @@ QUARANTINE_COLUMNS = ("file_id", "line_no", "reason", "id", "name", "datetime",
 
 
 def _dated_schema(columns: tuple[str, ...]) -> StructType:
-    """The named columns as stored, and the partition columns ``load`` and ``load_date``."""
+    """The named columns as stored, and the partition columns."""
     types = {f.name: f.dataType for f in EMPLOYEES.fields}
     types |= {"file_id": LongType(), "line_no": IntegerType(), "reason": StringType(), "rule": StringType()}
     types |= {"load": StringType(), "load_date": DateType()}
-    return StructType([StructField(c, types[c], True) for c in (*columns, "load", "load_date")])
+    return StructType([StructField(c, types[c], True) for c in (*columns, *PARTITIONS)])
 
 
+PARTITIONS = ("load", "rule", "load_date")
 HISTORY_SCHEMA = _dated_schema(HISTORY_COLUMNS)
 QUARANTINE_SCHEMA = _dated_schema(QUARANTINE_COLUMNS)
-SET_ASIDE_COLUMNS = (*HISTORY_COLUMNS, "rule")
-SET_ASIDE_SCHEMA = _dated_schema(SET_ASIDE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -78,33 +79,50 @@ class Warehouse:
         return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        """A stored table as it lies there; of a dimension, the last version."""
+        version = latest_version(self.spark, self.path(table)) if table in DIMENSION_TARGETS else None
+        return self.spark.read.parquet(self.path(table)) if version is None else version
 
     # -------------------------------------------------------------- dimensions
 
     def refresh_dimension(self, h: Hiring, target: str) -> DataFrame:
-        """Replace ``target`` with the table built from its last accepted upload."""
-        table = dimension_table(h.dimension_rows(target), DIMENSION_NAME_COLUMN[target])
-        overwrite_table(table, self.path(target))
-        return self.read(target)
+        """Replace ``target`` with the table built from its last accepted upload.
+
+        Readers see the old version until the new one is complete.
+        """
+        return write_version(dimension_table(h.dimension_rows(target), DIMENSION_NAME_COLUMN[target]), self.path(target))
 
     # -------------------------------------------------------------- history
 
     def _append(self, table: str, rows: DataFrame, columns: tuple[str, ...], load: str) -> None:
-        dated = rows.select(*columns, F.lit(load).alias("load"), F.to_date("load_timestamp").alias("load_date"))
+        rule = F.col("rule") if "rule" in rows.columns else F.lit(None).cast("string").alias("rule")
+        dated = rows.select(*columns, F.lit(load).alias("load"), rule, F.to_date("load_timestamp").alias("load_date"))
         # A day's rows go to few tasks, so each day gets few files; a large day is split.
-        append_table(dated.hint("rebalance", "load_date"), self.path(table), partition_by=["load", "load_date"])
+        append_table(dated.hint("rebalance", "load_date"), self.path(table), partition_by=PARTITIONS)
 
-    def _committed_rows(self, table: str, schema: StructType) -> DataFrame:
-        """Rows of committed loads, without the uploads withdrawn since."""
+    def _live(self) -> DataFrame:
+        """``file_id, load`` of committed history, without what was withdrawn or written anew since."""
         stage = F.col("stage")
-        live = (
+        return (
             self.log()
             .groupBy("file_id", "load")
-            .agg(F.bool_or(stage == "history").alias("_in"), F.bool_or(stage == "withdrawn").alias("_out"))
+            .agg(F.bool_or(stage == "history").alias("_in"), F.bool_or(stage.isin("withdrawn", "compacted")).alias("_out"))
             .where(F.col("_in") & ~F.col("_out"))
+            .select("file_id", "load")
         )
-        return read_table(self.spark, self.path(table), schema).join(live, ["file_id", "load"], "left_semi")
+
+    def _committed_rows(self, table: str, schema: StructType, uploads: DataFrame | None = None) -> DataFrame:
+        """Rows of live history, of all uploads or of some (``file_id``).
+
+        For some uploads, the log tells which loads hold them, and only those
+        loads' folders are read.
+        """
+        live, rows = self._live(), read_table(self.spark, self.path(table), schema)
+        if uploads is not None:
+            live = stored(live.join(uploads, "file_id", "left_semi"), "wanted-loads")
+            # One short name for each load that is still to be merged.
+            rows = rows.where(F.col("load").isin([r.load for r in live.select("load").distinct().collect()]))
+        return rows.join(live, ["file_id", "load"], "left_semi")
 
     def append_history(
         self, history: DataFrame, uploads: DataFrame, enforce_limits: bool = False, list_rejected: bool = False
@@ -112,27 +130,24 @@ class Warehouse:
         """Append the history of ``uploads`` (``file_id``) as one load and commit it.
 
         With ``enforce_limits``, rows with a text longer than its column allows
-        go to ``set_aside`` instead, once for each limit they break.  With
-        ``list_rejected``, rows that the current table does not take from their
-        upload are also written to ``quarantine``.
+        are set aside, once for each limit they break; both kinds of rows are
+        written in one pass.  With ``list_rejected``, rows that the current table
+        does not take from their upload are also written to ``quarantine``.
         """
         load = uuid.uuid4().hex
         if enforce_limits:
-            too_long = constraint_violations(history, max_lengths=EMPLOYEE_LENGTHS)
-            self._append("set_aside", too_long, SET_ASIDE_COLUMNS, load)
-            for column, limit in EMPLOYEE_LENGTHS.items():
-                history = history.where(F.col(column).isNull() | (F.char_length(column) <= limit))
+            history = history.withColumn("rule", F.explode_outer(broken_lengths(EMPLOYEE_LENGTHS)))
         self._append("history", history, HISTORY_COLUMNS, load)
         if list_rejected:
             # The rows just stored are read back, so lines are not parsed again.
-            own = read_table(self.spark, self.path("history"), HISTORY_SCHEMA).where(F.col("load") == load)
+            own = read_table(self.spark, self.path("history"), HISTORY_SCHEMA).where((F.col("load") == load) & F.col("rule").isNull())
             rejected = history_with_reason(own).where(F.col("reason").isNotNull())
-            self._append("quarantine", rejected, QUARANTINE_COLUMNS, load)
+            self._append("quarantine", rejected.drop("rule"), QUARANTINE_COLUMNS, load)
         self.log_commits(uploads.withColumn("load", F.lit(load)), "history")
 
-    def history(self) -> DataFrame:
-        """The history table without its partition columns."""
-        return self._committed_rows("history", HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+    def history(self, uploads: DataFrame | None = None) -> DataFrame:
+        """The history table without its partition columns, of all uploads or of some (``file_id``)."""
+        return self._committed_rows("history", HISTORY_SCHEMA, uploads).where(F.col("rule").isNull()).select(*HISTORY_COLUMNS)
 
     def rejected(self) -> DataFrame:
         """The quarantine table without its partition columns."""
@@ -140,16 +155,42 @@ class Warehouse:
 
     def set_aside(self) -> DataFrame:
         """Rows kept out of history, with the length limit (``rule``) they break."""
-        return self._committed_rows("set_aside", SET_ASIDE_SCHEMA).select(*SET_ASIDE_COLUMNS)
+        return self._committed_rows("history", HISTORY_SCHEMA).where(F.col("rule").isNotNull()).select(*HISTORY_COLUMNS, "rule")
+
+    def compact(self) -> None:
+        """Write all live history and quarantine anew as one load, with few files for each date.
+
+        One log entry takes the old loads out and the new one in, so readers see
+        the same rows before, during and after.  The old folders stay for the
+        warehouse's owner to clear.
+        """
+        load = uuid.uuid4().hex
+        live = stored(self._live(), "compacted")
+        for table, schema, columns in (("history", HISTORY_SCHEMA, HISTORY_COLUMNS), ("quarantine", QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)):
+            rows = self._committed_rows(table, schema)
+            if "load_timestamp" not in columns:
+                rows = rows.withColumn("load_timestamp", F.col("load_date").cast("timestamp"))
+            self._append(table, rows, columns, load)
+        new = live.select("file_id", F.lit(load).alias("load"), F.lit("history").alias("stage"))
+        self.log_commits(new.union(live.select("file_id", "load", F.lit("compacted"))))
 
     # -------------------------------------------------------------- current
 
     def current(self) -> DataFrame | None:
-        return latest_version(self.spark, self.path("current"))
+        state = latest_version(self.spark, self.path("current"))
+        return None if state is None else current_rows(state)
+
+    def _write_current(self, state: DataFrame) -> DataFrame:
+        return current_rows(write_version(state, self.path("current")))
 
     def upsert_current(self, history: DataFrame) -> DataFrame:
-        """Upsert the cleaned uploads of ``history`` after the stored current table."""
-        return write_version(fold_current(keyed_rows(history), seed=self.current()), self.path("current"))
+        """Upsert the cleaned uploads of ``history`` into the stored current table.
+
+        Each takes effect at its place in load order, whenever it arrives: the
+        result is that of loading all uploads at once.
+        """
+        state, before = employee_state(keyed_rows(history)), latest_version(self.spark, self.path("current"))
+        return self._write_current(state if before is None else merged_states(before, state, "id"))
 
     def withdraw(self, uploads: DataFrame) -> DataFrame:
         """Take uploads (``file_id``) out of history and rebuild the current table without them.
@@ -160,22 +201,24 @@ class Warehouse:
         """
         loads = self.log().where(F.col("stage") == "history").join(uploads, "file_id", "left_semi")
         self.log_commits(loads.select("file_id", "load").distinct(), "withdrawn")
-        return write_version(fold_current(keyed_rows(self.history())), self.path("current"))
+        return self._write_current(employee_state(keyed_rows(self.history())))
 
     # -------------------------------------------------------------- commit log
 
     def log(self) -> DataFrame:
         return read_table(self.spark, self.path("load_log"), LOG_SCHEMA)
 
-    def log_commits(self, uploads: DataFrame, stage: str) -> None:
+    def log_commits(self, uploads: DataFrame, stage: str | None = None) -> None:
         """Record that ``stage`` of every upload in ``uploads`` (``file_id``, perhaps ``load``) is committed.
 
+        Without ``stage``, each row of ``uploads`` names its own.
+
         The entries of one call go into one file, which appears whole or not at all.
         """
         load = F.col("load") if "load" in uploads.columns else F.lit(None).cast("string")
         rows = uploads.select(
             F.col("file_id").cast("long"),
-            F.lit(stage).alias("stage"),
+            F.col("stage") if stage is None else F.lit(stage).alias("stage"),
             F.current_timestamp().alias("committed_at"),
             load.alias("load"),
         )
@@ -207,17 +250,20 @@ def load_uploads(
     """
     history = h.history.join(pending_history, "file_id", "left_semi")
     wh.append_history(history, pending_history, enforce_limits, list_rejected=True)
-    current = wh.upsert_current(wh.history().join(pending_current, "file_id", "left_semi"))
+    current = wh.upsert_current(wh.history(pending_current))
     wh.log_commits(pending_current, "current")
     return current
 
 
 def refresh_dimensions(h: Hiring, wh: Warehouse) -> None:
-    """Replace each dimension table that has new uploads from the last of them, and log the uploads."""
+    """Replace each dimension table whose last upload is new, and log all new uploads.
+
+    A late upload that an already loaded one follows changes nothing.
+    """
     pending = dimension_uploads(h).join(wh.committed("dimension"), "file_id", "left_anti")
     pending = stored(pending, "pending_dimension")
     for target in DIMENSION_TARGETS:
-        if not pending.where(F.col("target") == target).isEmpty():
+        if not pending.join(last_upload_of(h.routed, target), "file_id", "left_semi").isEmpty():
             wh.refresh_dimension(h, target)
     wh.log_commits(pending, "dimension")
 
@@ -254,8 +300,34 @@ def load_csv_files(wh: Warehouse, folder: str, uploads: DataFrame | None = None)
 
     Dimension files replace their tables, employee files join history and are
     upserted in load order.  Employee rows that break a declared length limit
-    are set aside first.  Files loaded before are skipped, so the same folder
-    can be loaded again whenever files have arrived.  ``uploads`` describes the
+    are set aside.  Files loaded before are not opened, so the same folder
+    can be loaded again whenever files have arrived, in any order.  ``uploads`` describes the
     files (see ``land_csv_files``); by default it is read from the folder.
     """
-    return resume_load(Hiring(land_csv_files(wh.spark, folder, uploads)), wh, enforce_limits=True)
+    loaded = wh.committed("history").union(wh.committed("dimension"))
+    return resume_load(Hiring(land_csv_files(wh.spark, folder, uploads, loaded)), wh, enforce_limits=True)
+
+
+def recover_refused_uploads(h: Hiring, wh: Warehouse) -> DataFrame:
+    """Load employee uploads that were refused for their file name alone; return the current table.
+
+    A refused upload is taken for one of employees if more than half of its rows
+    have all keys.  It joins history with its own load time and takes effect at
+    its place in load order, so it never replaces newer data.  The log lists it
+    as ``recovered``; running this again finds nothing new, and a run that
+    stopped is finished.
+    """
+    refused = routes(h.landing.files).where(F.col("target").isNull()).select("file_id", F.lit(EMPLOYEE_TARGET).alias("target"), "load_ts")
+    refused = refused.join(wh.committed("recovered"), "file_id", "left_anti")
+    rows = stored(history_rows(parse_lines(refused, h.landing.lines)), "refused")
+    sizes = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("_rows"))
+    keyed = keyed_rows(rows).groupBy("file_id").agg(F.count(F.lit(1)).alias("_keyed"))
+    found = stored(sizes.join(keyed, "file_id").where(2 * F.col("_keyed") > F.col("_rows")).select("file_id"), "recovered")
+    if not found.isEmpty():
+        new = stored(found.join(wh.committed("history"), "file_id", "left_anti"), "recovered")
+        wh.append_history(rows.join(new, "file_id", "left_semi"), new, list_rejected=True)
+        wh.upsert_current(wh.history(found))
+        wh.log_commits(found, "current")
+        wh.log_commits(found, "recovered")
+    current = wh.current()
+    return wh.upsert_current(wh.history()) if current is None else current

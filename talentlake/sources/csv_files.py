@@ -37,20 +37,13 @@ def csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def land_csv_files(spark: SparkSession, folder: str, uploads: DataFrame | None = None) -> LandingTables:
-    """Landing tables of the files under ``folder``.
-
-    ``uploads`` has one row per file, with the columns of ``csv_uploads``; files
-    that share a ``file_id`` are parts of one upload, in the order of their
-    paths.  Lines of files whose name does not load are not stored.
-    """
-    if uploads is None:
-        uploads = csv_uploads(spark, folder)
-    wanted = uploads.where(F.col("file_name").isin(*ALLOWED_FILES)).select("path", "file_id")
-    text = (
+def text_of_files(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """Lines of some files under ``folder``: ``path, start, place, line``.  No other file is opened."""
+    return (
         spark.read.option("recursiveFileLookup", True)
         .option("lineSep", "\n")
         .text(folder)
+        .where(F.col("_metadata.file_path").isin(paths))
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("start"),
@@ -58,6 +51,26 @@ def land_csv_files(spark: SparkSession, folder: str, uploads: DataFrame | None =
             F.col("value").alias("line"),
         )
     )
+
+
+def land_csv_files(
+    spark: SparkSession, folder: str, uploads: DataFrame | None = None, loaded: DataFrame | None = None
+) -> LandingTables:
+    """Landing tables of the files under ``folder``.
+
+    ``uploads`` has one row per file, with the columns of ``csv_uploads``; files
+    that share a ``file_id`` are parts of one upload, in the order of their
+    paths.  Files whose name does not load and uploads in ``loaded``
+    (``file_id``) are not read; they have no lines.
+    """
+    if uploads is None:
+        uploads = csv_uploads(spark, folder)
+    wanted = uploads.where(F.col("file_name").isin(*ALLOWED_FILES)).select("path", "file_id")
+    if loaded is not None:
+        wanted = wanted.join(loaded, "file_id", "left_anti")
+    wanted = stored(wanted, "csv-files")
+    # One short text for each new file, as many as Spark's own listing holds.
+    text = text_of_files(spark, folder, [r.path for r in wanted.select("path").collect()])
     lines = stored(text.join(wanted, "path"), "csv-lines")
     # A file may be read in several blocks.  Lines are numbered within their block, after all lines before it.
     before = Window.partitionBy("file_id").orderBy("path", "start").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,16 +4,12 @@ Work tables (history, current state, quarantine, stream state) go under the
 shared folder the cluster names in ``spark.checkpoint.dir``, never a
 machine-local temporary folder, so they survive the loss of any executor.
 
-``overwrite_table`` never overwrites a path that the plan being written still
-reads: Spark would delete the input before reading it.  Such a plan is first
-written to a unique staging folder beside the target, the target is replaced
-from there, and the staging folder, which this run created, is removed once
-the replacement has succeeded.
+Tables that are replaced whole are kept as versions: each write makes a new
+folder, and readers take the last complete one.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Sequence
 
@@ -53,22 +49,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging copies only)."""
-    hpath, fs = _hadoop_path(spark, path)
-    fs.delete(hpath, True)
-
-
-def _plain(path: str) -> str:
-    """Path without its URI scheme or leading slashes, for prefix tests."""
-    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path).lstrip("/").rstrip("/")
-
-
-def _reads_path(df: DataFrame, path: str) -> bool:
-    target = _plain(path) + "/"
-    return any(_plain(f).startswith(target) for f in df.inputFiles())
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with its declared schema; one never written, or written without rows, is empty."""
     if not path_exists(spark, path):
@@ -95,25 +75,6 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at ``path``, staging first if ``df`` reads it."""
-    spark = df.sparkSession
-
-    def write(frame: DataFrame, dest: str) -> None:
-        writer = frame.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(dest)
-
-    if not path_exists(spark, path) or not _reads_path(df, path):
-        write(df, path)
-        return
-    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
-    write(df, staging)
-    write(spark.read.schema(df.schema).parquet(staging), path)
-    remove_own_folder(spark, staging)
-
-
 def _versions(spark: SparkSession, folder: str) -> list[int]:
     """Committed version numbers under ``folder`` (folders named ``v=N``)."""
     if not path_exists(spark, folder):

@@ -1,12 +1,13 @@
 """Loading employee uploads as they arrive on a stream of upload lines.
 
-Upload lines land as Parquet files in an arrivals folder; each micro-batch
-holds whole uploads, in load order.  One ``foreachBatch`` writer keeps four
+Upload lines land as Parquet files in an arrivals folder, in any order.  One ``foreachBatch`` writer keeps four
 tables in a warehouse folder:
 
 * ``history``: every parsed row, appended per micro-batch;
 * ``quarantine``: rejected rows with their reason, appended per micro-batch;
-* ``current``: the current-state table, one version per micro-batch;
+* ``current``: the current state in its mergeable form, one version per
+  micro-batch, so late uploads and uploads split between micro-batches end in the
+  same table (only ``quarantine`` judges repeated ids within a micro-batch);
 * ``report``: the coded 2021 quarterly report, recomputed per micro-batch
   from the new current version, so moves between groups are reflected.
 
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from talentlake.operators.upsert import merged_states
 from talentlake.plans.audits import rejected_rows
-from talentlake.plans.loading import CURRENT_COLUMNS, HISTORY_COLUMNS, fold_current, history_rows, keyed_rows
+from talentlake.plans.loading import HISTORY_COLUMNS, current_rows, employee_state, history_rows, keyed_rows
 from talentlake.plans.reports import hires_by_quarter
 from talentlake.plans.warehouse import HISTORY_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 from talentlake.schemas import EMPLOYEE_TARGET
@@ -71,11 +73,13 @@ class EmployeeStreamWriter:
             history.write.mode("overwrite").parquet(self.tables.path(f"history/batch={batch_id}"))
             rejected_rows(history).write.mode("overwrite").parquet(self.tables.path(f"quarantine/batch={batch_id}"))
             previous = latest_version(spark, self.tables.path("current"), before=batch_id)
-            state = fold_current(keyed_rows(history), seed=previous)
+            state = employee_state(keyed_rows(history))
+            if previous is not None:
+                state = merged_states(previous, state, "id")
             state.write.mode("overwrite").parquet(self.tables.path(f"current/v={batch_id}"))
         finally:
             history.unpersist()
-        current = spark.read.parquet(self.tables.path(f"current/v={batch_id}"))
+        current = current_rows(spark.read.parquet(self.tables.path(f"current/v={batch_id}")))
         report = hires_by_quarter(current, self.departments, self.jobs)
         report.write.mode("overwrite").parquet(self.tables.path(f"report/v={batch_id}"))
 
@@ -109,7 +113,7 @@ def stream_quarantine_table(spark: SparkSession, tables: StreamTables) -> DataFr
 
 def stream_current_table(spark: SparkSession, tables: StreamTables) -> DataFrame | None:
     state = latest_version(spark, tables.path("current"))
-    return None if state is None else state.select(*CURRENT_COLUMNS)
+    return None if state is None else current_rows(state)
 
 
 def stream_report_table(spark: SparkSession, tables: StreamTables) -> DataFrame | None:
