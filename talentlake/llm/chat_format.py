@@ -200,7 +200,9 @@ def repaired_chats(
     )
     rows = stored(ordinal(rows, ["conv", "turn", "role", "text"], "at").withColumn("chunk", F.floor(F.col("at") / CHUNK)), "turns")
 
-    costs = rows.select("conv", "chunk", "at", "role").repartition("conv", "chunk").sortWithinPartitions("conv", "chunk", "at").mapInArrow(
+    # The rows are small but costly, so Spark must not merge them into few tasks by size.
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    costs = rows.select("conv", "chunk", "at", "role").repartition(tasks, "conv", "chunk").sortWithinPartitions("conv", "chunk", "at").mapInArrow(
         _batched(_chunk_costs, pa.schema([("conv", pa.int64()), ("chunk", pa.int64()), ("costs", pa.list_(pa.float64()))])),
         "conv long, chunk long, costs array<double>",
     )

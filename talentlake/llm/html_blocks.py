@@ -19,13 +19,8 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
-SILENT = frozenset(
-    "script style title template noscript textarea select option button svg math iframe object canvas audio video head datalist".split()
-)
-"""Elements whose content is never text of the page."""
-
-RAW = frozenset("script style title textarea noscript iframe template svg select button".split())
-"""Elements skipped up to their end tag, whatever stands between."""
+RAW = frozenset("script style title textarea noscript iframe template svg select button object canvas audio video datalist".split())
+"""Elements whose content is never text of the page; they are skipped up to their end tag, whatever stands between."""
 
 _RAW_ENDS = {tag: re.compile(f"</{tag}", re.IGNORECASE | re.ASCII) for tag in RAW}
 

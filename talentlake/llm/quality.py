@@ -27,6 +27,9 @@ SOURCE_BINS = 32
 
 VIEWS = ("content", "facts")
 
+GROUPS = 256
+"""Groups of tasks whose surest rows are ranked apart first."""
+
 _ARROW = pa.schema([("id", pa.int64()), ("content", pa.list_(pa.float64())), ("facts", pa.list_(pa.float64()))])
 
 
@@ -141,15 +144,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def surest_rows(views: DataFrame, models: Sequence[Logistic], taken: Sequence[set], numbers: dict[float, int]) -> DataFrame:
     """The rows of all of ``views`` that each view's model is surest of: ``view, label, sure, id`` and both views.
 
-    At most ``numbers[label]`` for each view and label, the surest first; ids
-    that all tasks' rows share are told apart by nothing, so either may come.
+    At most ``numbers[label]`` for each view and label; of equally sure rows
+    those with the smallest ids.
     """
     found = views.mapInArrow(
         _surest(models, taken, numbers), "view int, label double, sure double, id long, content array<double>, facts array<double>"
     )
-    order = Window.partitionBy("view", "label").orderBy(F.desc("sure"), "id")
     most = F.when(F.col("label") == 1, numbers[1.0]).otherwise(numbers[0.0])
-    return found.withColumn("_rank", F.row_number().over(order)).where((F.col("_rank") <= max(numbers.values())) & (F.col("_rank") <= most)).drop("_rank")
+    # First among groups of tasks, then among all, so no task ranks the rows of every other.
+    found = found.withColumn("_group", F.spark_partition_id() % GROUPS)
+    for keys in (["view", "label", "_group"], ["view", "label"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("sure"), "id")
+        found = found.withColumn("_rank", F.row_number().over(order)).where((F.col("_rank") <= max(numbers.values())) & (F.col("_rank") <= most)).drop("_rank")
+    return found.drop("_group")
 
 
 def co_train(

@@ -49,3 +49,8 @@ def test_pages_in_order_with_nulls(spark):
     assert sorted((r.page_id or 0, r.url or "", r.text) for r in got) == [
         (0, "v", ""), *[(1, "u", "The title.\n\nFirst paragraph, with words & more of them.\n\nSecond paragraph, which is long enough.")] * 2, (2, "", ""),
     ]
+
+
+def test_fallback_text_is_not_read():
+    page = "<p>One <video controls>Your browser does not support video.</video>two</p><OBJECT><p>No viewer</p></OBJECT><p>three <video>four</p>"
+    assert [b.text for b in leaf_blocks(page)] == ["One two", "three four"]
