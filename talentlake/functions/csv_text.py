@@ -37,9 +37,12 @@ def csv_fields(line: Column, count: int) -> Column:
 
 
 def field_count(line: Column) -> Column:
-    """Number of fields of a CSV record: its commas outside quoted fields, and one."""
+    """Number of fields of a CSV record: its commas outside quoted fields, and one.
+
+    A quoted field that is never closed runs to the end, as for the CSV reader.
+    """
     single = F.replace(line, F.lit('""'), F.lit(""))
-    open_text = F.regexp_replace(single, '(^|,)"[^"]*+"', "$1")
+    open_text = F.regexp_replace(single, r'(^|,)"[^"]*+("|\z)', "$1")
     return F.char_length(open_text) - F.char_length(F.replace(open_text, F.lit(","), F.lit(""))) + 1
 
 

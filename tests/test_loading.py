@@ -207,3 +207,11 @@ def test_dimension_refresh_filters_the_scan(spark, landing):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert "EqualTo(file_id,ScalarSubquery" in plan
+
+
+def test_unclosed_quote_runs_to_the_end(spark, landing):
+    # Lines are corrupted on purpose for the test.
+    lines = ['1,"Ann,2021-01-05T00:00:00Z,1,10', '2,"Ann, B",2021-01-05T00:00:00Z,1,10', '3,"",2021-01-05T00:00:00Z,1,10']
+    root = landing([(3, "hired_employees.csv", "2024-02-01 00:00:00")], {3: lines})
+    assert [(r.line_no, r.fields, r.short) for r in catalog.malformed_lines(spark, root).collect()] == [(1, 2, True)]
+    assert [r.department_id for r in catalog.parse_upload_lines(spark, root).orderBy("line_no").collect()] == [None, 1, 1]
