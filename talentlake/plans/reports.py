@@ -101,9 +101,29 @@ def hires_by_quarter(
     the binary-smallest spelling.  Empty quarters are 0; groups without hires
     do not appear.  Ordered by department, then job.
     """
+    return named_counts(hire_counts(current, year, semantics), departments, jobs)
+
+
+def hire_counts(current: DataFrame, year: int = 2021, semantics: str = AS_CODED) -> DataFrame:
+    """Hires of ``year`` by quarter for each ``department_id`` and ``job_id``, known to the dimensions or not."""
     low, high = year_range(year, semantics)
-    rows = current.where(in_hire_range(F.col("datetime"), low, high))
-    counts = _quarter_counts(rows, ["department_id", "job_id"])
+    return _quarter_counts(current.where(in_hire_range(F.col("datetime"), low, high)), ["department_id", "job_id"])
+
+
+def moved_counts(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``hire_counts`` brought up to date for changed employees, without counting the others again.
+
+    ``before`` and ``after`` are ``hire_counts`` of the changed employees alone:
+    they leave their old groups and join their new ones.  Emptied groups go.
+    """
+    quarters = ["Q1", "Q2", "Q3", "Q4"]
+    left = before.select("department_id", "job_id", *[(-F.col(q)).alias(q) for q in quarters])
+    sums = counts.union(left).union(after).groupBy("department_id", "job_id").agg(*[F.sum(q).alias(q) for q in quarters])
+    return sums.where(" OR ".join(f"{q} <> 0" for q in quarters))
+
+
+def named_counts(counts: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The quarterly report that ``hire_counts`` give with these dimensions."""
     return _by_names(counts, departments, jobs, [])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from talentlake import catalog
 from talentlake.plans.loading import Hiring
+from talentlake.plans.reports import hires_by_quarter, moved_counts
 from talentlake.plans.warehouse import Warehouse, load_uploads, resume_load
 from talentlake.sources.landing import LandingTables
 from talentlake.streaming.uploads import (
@@ -19,6 +20,7 @@ from talentlake.streaming.uploads import (
     start_employee_stream,
     stream_current_table,
     stream_history_table,
+    stream_report_table,
 )
 
 FILES = [
@@ -112,6 +114,36 @@ def test_stream_batches_are_idempotent(spark, landing, tmp_path):
     assert _sorted(stream_current_table(spark, tables)) == _sorted(catalog.load_current(spark, root))
 
 
+def test_report_follows_employees_that_move(spark, landing, tmp_path):
+    """After each micro-batch the report equals one counted anew, whatever order uploads arrive in."""
+    files = [*FILES, (6, "hired_employees.csv", "2024-05-01 00:00:00"), (7, "hired_employees.csv", "2024-01-15 00:00:00")]
+    moves = {
+        # Employee 2 moves back, 3 leaves the known departments, 4 is new and hired in another year.
+        6: ["2,Bob,2021-04-01T00:00:00Z,2,11", "3,Cy,2021-07-01T00:00:00Z,99,11", "4,Di,2020-02-01T00:00:00Z,1,10"],
+        # The earliest upload arrives last and brings another hire time for employee 1.
+        7: ["1,Ann,2021-10-01T00:00:00Z,1,10"],
+    }
+    tables = LandingTables.read(spark, landing(files, LINES | moves))
+    h = Hiring(tables)
+    stream = StreamTables(str(tmp_path / "stream"))
+    writer = EmployeeStreamWriter(tables.files, h.departments, h.jobs, stream)
+    for batch, uploads in enumerate([[4], [3, 6], [5], [7]]):
+        writer(tables.lines.where(F.col("file_id").isin(uploads)), batch)
+        full = hires_by_quarter(stream_current_table(spark, stream), h.departments, h.jobs)
+        assert _sorted(stream_report_table(spark, stream)) == _sorted(full)
+    assert _sorted(stream_report_table(spark, stream)) == [("Sales", "Clerk", 0, 0, 0, 1), ("Sales", "Driver", 0, 1, 0, 0)]
+
+
+def test_only_changed_employees_are_counted_again(spark):
+    schema = "department_id INT, job_id INT, Q1 BIGINT, Q2 BIGINT, Q3 BIGINT, Q4 BIGINT"
+
+    def counts(*rows):
+        return spark.createDataFrame(list(rows), schema)
+
+    got = moved_counts(counts((1, 1, 5, 0, 0, 0), (1, 2, 0, 1, 0, 0)), counts((1, 2, 0, 1, 0, 0)), counts((1, 1, 0, 1, 0, 0), (None, 3, 0, 0, 0, 1)))
+    assert {tuple(r) for r in got.collect()} == {(1, 1, 5, 1, 0, 0), (None, 3, 0, 0, 0, 1)}
+
+
 def test_failed_merge_keeps_the_current_table(spark, landing, tmp_path):
     root = landing(FILES, LINES)
     wh = Warehouse(spark, str(tmp_path / "warehouse"))
