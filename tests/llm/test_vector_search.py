@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from talentlake.llm.vector_search import nearest_vectors
+from talentlake.llm.vector_search import Cells, nearest_vectors
 
 
 def _rows():
@@ -58,6 +58,44 @@ def test_many_ties_go_to_the_smallest_ids(spark):
         assert ids == [i for i in order if i != query][:5]
 
 
+def _best(rows, query, k):
+    """Ids of the ``k`` largest inner products, by comparing all."""
+    scores = {i: sum(a * b for a, b in zip(v, dict(rows)[query])) for i, v in rows if i != query}
+    return sorted(scores, key=lambda i: (-scores[i], i))[:k]
+
+
+def test_vectors_of_very_different_length(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(700, 6))
+    vectors[7] *= 1e8
+    vectors[40] *= 1e-9
+    vectors[650:] *= 1e-12
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    # Columns named like those used inside do no harm.
+    frame = spark.createDataFrame([(*r, "x", 1) for r in rows], "vec_id long, embedding array<double>, part string, size int")
+    found = nearest_vectors(frame, F.col("vec_id") % 20 == 0, k=5, shard_rows=150).collect()
+    for query in range(0, 700, 20):
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == _best(rows, query, 5)
+
+
+def test_cells_are_ruled_out_by_angle_only_if_they_hold_nothing_better():
+    rng = np.random.default_rng(6)
+    directions = np.eye(8)
+    members = [(d + rng.normal(scale=0.05, size=(50, 8))) * rng.uniform(0.5, 2, size=(50, 1)) for d in directions]
+    lengths = [np.linalg.norm(m, axis=1) for m in members]
+    spread = [np.arccos((m @ d / n).min()) for m, d, n in zip(members, directions, lengths)]
+    cells = Cells(
+        np.zeros(8, int), np.arange(8), np.full(8, 50), np.array([n.min() for n in lengths]), np.array([n.max() for n in lengths]), np.array(spread)
+    )
+    queries = np.concatenate([m[:5] for m in members])
+    norms = np.linalg.norm(queries, axis=1)
+    scores = np.stack([queries @ m.T for m in members], axis=1)
+    least = np.sort(scores.reshape(len(queries), -1), axis=1)[:, -10]
+    may = cells.may_hold(queries @ directions.T / norms[:, None], norms, least)
+    assert may[(scores.max(axis=2) >= least[:, None])].all()
+    assert may.sum() == len(queries)
+
+
 @pytest.mark.parametrize("rows", [[], [(20, [1.0])]])
 def test_no_candidates(spark, rows):
     assert nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
