@@ -4,24 +4,31 @@ Addresses, numbers and cards are found by pattern.  Blanking them is not always
 enough: a word that appears almost only beside one person's address still points
 to that person.  How much it reveals is measured over the corpus.  For a
 protected value ``e`` and a term ``t``, pointwise mutual information
-``log(P(t near e) / P(t))`` is the information that ``t`` gives about ``e``, and
+``log(P(e near t) / P(e))`` is the information that ``t`` gives about ``e``, and
 ``-log P(e)`` is all there is to know.  Terms whose share of it reaches
 ``threshold`` are generalised to a class or removed, wherever they stand.
 
+``P(e near t)`` is taken at the lower end of its confidence interval, so a term
+seen once or twice counts only if that is proof enough.  Equal surroundings are
+one sighting: copies of one text prove nothing about a term.
+
 Only words within ``REACH`` of a protected value can be such terms, so the table
-of pairs grows with the number of values, not with pairs of words.  Equal
-surroundings count once: copies of one text prove nothing about a term.
+of pairs grows with the number of values, not with pairs of words.  Terms are
+counted and looked up by joins; what workers hold of them is a bit table of fixed
+size, which spares most other words the join.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm.text_words import hashed_words, separator_table, slices
@@ -33,11 +40,11 @@ KINDS = ("email", "ip", "card", "phone", "term")
 REACH = 8
 """Words on either side of a protected value that count as near it."""
 
-REACH_CHARS = 400
-"""Characters in which those words are looked for."""
+CERTAINTY = 1.28
+"""Standard errors below the estimate at which a term is judged: right nine times in ten."""
 
-MOST_TERMS = 4_000_000
-"""Terms sent to the executors at once, as 8-byte hashes; more take further passes."""
+TABLE_BITS = 26
+"""Bits of a hash that choose a term's place in the bit table, which takes 8 MB."""
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -105,11 +112,12 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text").to_pylist():
             spans = pattern_spans(text or "")
             rest = _blanked(text, spans) if spans else ""
+            words = [m.span() for m in _WORD.finditer(rest)]
+            starts, ends = [a for a, _ in words], [b for _, b in words]
             for kind, start, end in spans:
-                low = max(0, start - REACH_CHARS)
-                before = _WORD.findall(rest, low, start)[1 if low else 0 :][-REACH:]
-                after = _WORD.findall(rest, end, end + REACH_CHARS)[:REACH]
-                near = sorted({w.lower() if w.isascii() else w for w in before + after})
+                before, after = bisect_right(ends, start), bisect_left(starts, end)
+                beside = words[max(0, before - REACH) : before] + words[after : after + REACH]
+                near = sorted({w.lower() if w.isascii() else w for w in (rest[a:b] for a, b in beside)})
                 digest = blake2b(" ".join(near).encode(), digest_size=8).digest()
                 values += [f"{kind}:{text[start:end].lower()}"] * len(near)
                 places += [int.from_bytes(digest, "little", signed=True)] * len(near)
@@ -125,31 +133,28 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _hash_lists(terms: DataFrame) -> list:
-    """The ``term`` hashes as sorted arrays of bounded size, each sent to the executors."""
-    parts = 1 + terms.count() // MOST_TERMS
-    sent = []
-    for part in range(parts):
-        rows = terms.where(F.pmod(F.xxhash64("term"), F.lit(parts)) == part).select("term")
-        chosen = np.fromiter((r.term for r in rows.toLocalIterator()), dtype=np.int64)
-        sent.append(terms.sparkSession.sparkContext.broadcast(np.sort(chosen)))
-    return sent
+def _bit_table(terms: DataFrame):
+    """A bit for each hash in ``term``, sent to the executors; other hashes may share it."""
+    place = F.col("term").bitwiseAND((1 << TABLE_BITS) - 1)
+    bits = terms.groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(term & 31 AS INT))")).alias("bits")).toPandas()
+    table = np.zeros(1 << TABLE_BITS - 5, dtype=np.uint32)
+    table[bits["word"].to_numpy(dtype=np.int64)] = bits["bits"].to_numpy(dtype=np.int64)
+    return terms.sparkSession.sparkContext.broadcast(table)
 
 
-def _held(hashes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Which hashes are in a sorted array."""
-    if not len(chosen):
-        return np.zeros(len(hashes), dtype=bool)
-    return chosen[np.minimum(np.searchsorted(chosen, hashes), len(chosen) - 1)] == hashes
+def _may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set."""
+    place = hashes & ((1 << TABLE_BITS) - 1)
+    return table[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1) > 0
 
 
 def _counts(chosen):
-    """How often each chosen word stands in the texts; the row without a term counts all words."""
+    """How often words that may be chosen stand in the texts; the row without a term counts all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes = hashed_words(batch.column("text"), _SEPARATORS).hashes.view(np.int64)
-            terms, n = np.unique(hashes[_held(hashes, chosen.value)], return_counts=True)
+            terms, n = np.unique(hashes[_may_hold(chosen.value, hashes)], return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([None, *terms.tolist()], pa.int64()), pa.array([len(hashes), *n.tolist()], pa.int64())], names=["term", "n"]
             )
@@ -157,24 +162,41 @@ def _counts(chosen):
     return run
 
 
-def disclosing_terms(texts: DataFrame, threshold: float, support: int) -> DataFrame:
+def _texts_with(chosen):
+    """The words of each text that may be chosen, as pairs of the text's key and the word's hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = hashed_words(batch.column("text"), _SEPARATORS)
+            hashes = words.hashes.view(np.int64)
+            held = np.flatnonzero(_may_hold(chosen.value, hashes))
+            text = np.searchsorted(words.firsts, held, "right") - 1
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(hashes[held])], names=["key", "term"])
+
+    return run
+
+
+def least_share(seen: Column, n: Column, sightings: Column) -> Column:
+    """Lower end of Wilson's confidence interval for ``seen / n``, known from this many separate ``sightings``."""
+    p = F.least(seen / n, F.lit(1.0))
+    v = CERTAINTY**2 * p / sightings
+    return (p + v / 2 - F.sqrt(v * (1 - p) + v * v / 4)) / (1 + v)
+
+
+def disclosing_terms(texts: DataFrame, threshold: float) -> DataFrame:
     """Hashes of the words of ``text`` that reveal a protected value, as column ``term``."""
-    near = stored(texts.mapInArrow(_contexts, "value long, term long, place long").distinct(), "contexts")
-    pairs = near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= support)
-    pairs = stored(pairs, "pairs")
-    values = near.select("value", "place").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("places"))
-    found = [texts.mapInArrow(_counts(sent), "term long, n long") for sent in _hash_lists(pairs.select("term").distinct())]
-    counts = found[0]
-    for more in found[1:]:
-        counts = counts.union(more.where("term IS NOT NULL"))
-    counts = stored(counts.groupBy("term").agg(F.sum("n").alias("n")), "term-counts")
+    near = texts.mapInArrow(_contexts, "value long, term long, place long")
+    near = stored(near.groupBy("value", "term", "place").agg(F.count(F.lit(1)).alias("seen")), "contexts")
+    pairs = near.groupBy("value", "term").agg(F.sum("seen").alias("seen"), F.count(F.lit(1)).alias("sightings"))
+    values = near.groupBy("value", "place").agg(F.max("seen").alias("n")).groupBy("value").agg(F.sum("n").alias("places"))
+    counts = texts.mapInArrow(_counts(_bit_table(near)), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "term-counts")
     words = counts.where("term IS NULL").agg(F.sum("n")).first()[0] or 0
-    windows = F.lit(max(1.0, words / (2 * REACH)))
-    gain = F.log(F.col("together") / F.col("places") / F.least(F.col("n") / windows, F.lit(1.0)))
-    whole = -F.log(F.least(F.col("places") / windows, F.lit(1.0)))
+    whole = -F.log(F.least(F.col("places") / max(1.0, words / (2 * REACH)), F.lit(1.0)))
+    left = -F.log(least_share(F.col("seen"), F.col("n"), F.col("sightings")))
     return (
         pairs.join(values, "value").join(counts.where("term IS NOT NULL"), "term")
-        .where((whole > 0) & (gain >= threshold * whole)).select("term").distinct()
+        .where((whole > 0) & (whole - left >= threshold * whole)).select("term").distinct()
     )
 
 
@@ -186,20 +208,19 @@ def _general(word: str) -> str:
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
-def _sanitised(batches: Iterator[pa.RecordBatch], lists: list) -> Iterator[pa.RecordBatch]:
+def _sanitised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        words = hashed_words(batch.column("text"), _SEPARATORS)
-        hashes = words.hashes.view(np.int64)
-        held = np.flatnonzero(np.logical_or.reduce([_held(hashes, sent.value) for sent in lists]))
-        per_text = np.searchsorted(held, words.firsts)
+        terms = batch.column("terms")
+        words = hashed_words(pc.if_else(terms.is_valid(), batch.column("text"), None), _SEPARATORS)
         found, cleaned = [], []
         for k, text in enumerate(batch.column("text").to_pylist()):
             text = text or ""
             spans = pattern_spans(text)
-            if per_text[k + 1] > per_text[k]:
+            if terms[k].is_valid:
                 places = [m.span() for m in _WORD.finditer(text)]
                 taken = _blanked(text, spans)
-                for word in held[per_text[k] : per_text[k + 1]] - words.firsts[k]:
+                hashes = words.hashes[words.firsts[k] : words.firsts[k + 1]].view(np.int64)
+                for word in np.flatnonzero(np.isin(hashes, np.asarray(terms[k].values))):
                     start, end = places[word]
                     if taken[start:end] == text[start:end]:
                         spans.append(("term", start, end))
@@ -215,9 +236,7 @@ def _sanitised(batches: Iterator[pa.RecordBatch], lists: list) -> Iterator[pa.Re
         )
 
 
-def sanitised_texts(
-    docs: DataFrame, threshold: float = 0.7, support: int = 3, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
+def sanitised_texts(docs: DataFrame, threshold: float = 0.9, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find and remove personal data in every document.
 
     Returns for each row: ``id_column``, ``spans`` (kind, start and end in code
@@ -225,13 +244,15 @@ def sanitised_texts(
     ``sanitised``, the text with each span replaced by its class.  Spans of
     different kinds may overlap and are then replaced by the first one's class.
 
-    A term needs ``support`` different surroundings beside one value.  Case is
-    ignored for ``A-Z``.  A null text is an empty one.  Repeated rows have equal
-    results, and rows with a null id have theirs too.  An empty table gives an
-    empty result; other columns are ignored.
+    Case is ignored for ``A-Z``.  A null text is an empty one.  Repeated rows
+    have equal results, and rows with a null id have theirs too.  An empty table
+    gives an empty result; other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    lists = _hash_lists(stored(disclosing_terms(texts.select("text"), threshold, support), "disclosing"))
-    return texts.mapInArrow(
-        lambda batches: _sanitised(batches, lists), "id long, spans array<struct<kind:string,start:long,end:long>>, sanitised string"
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("key"))
+    terms = stored(disclosing_terms(texts.select("text"), threshold), "disclosing")
+    held = texts.select("key", "text").mapInArrow(_texts_with(_bit_table(terms)), "key long, term long").distinct()
+    # Terms disclose wherever they stand, so texts whose keys are equal by chance may share a list.
+    held = stored(held.join(terms, "term", "left_semi").groupBy("key").agg(F.collect_set("term").alias("terms")), "texts-with-terms")
+    return texts.join(held, "key", "left").select("id", "text", "terms").mapInArrow(
+        _sanitised, "id long, spans array<struct<kind:string,start:long,end:long>>, sanitised string"
     ).withColumnRenamed("id", id_column)

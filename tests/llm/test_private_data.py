@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from talentlake.llm.private_data import passes_luhn, pattern_spans, sanitised_texts
 
@@ -53,12 +57,56 @@ def test_disclosing_words_are_generalised(spark):
     rows = [(n, f"{prose(60)} Zorbat writes from zb@mail.example {prose(60)}") for n in range(6)]
     rows += [(n, prose(120)) for n in range(10, 200)] + [(300, f"{prose(30)} Zorbat {prose(5)}"), (301, None), (301, None), (None, "a@b.cd"), (302, "")]
     got = {}
-    for r in sanitised_texts(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.6).collect():
+    for r in sanitised_texts(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.8).collect():
         got[r.doc_id] = r
     assert len(got) == len({i for i, _ in rows})
     assert "[NAME]" in got[0].sanitised and "[EMAIL]" in got[0].sanitised and "Zorbat" not in got[300].sanitised
     assert got[15].sanitised == dict(rows)[15] and got[301].sanitised == "" and got[None].sanitised == "[EMAIL]"
 
 
+def _plain_terms(texts, threshold):
+    """Disclosing words by counting everything in memory; the only protected values are mail addresses."""
+    n, seen, places, surroundings = Counter(), Counter(), {}, {}
+    for text in texts:
+        tokens = re.findall(r"\S+@\S+|[^\W_]+", text.lower())
+        n.update(w for t in tokens for w in re.findall(r"[^\W_]+", t))
+        for at, value in enumerate(tokens):
+            if "@" in value:
+                before = [w for w in tokens[:at] if "@" not in w][-8:]
+                near = frozenset(before + [w for w in tokens[at + 1 :] if "@" not in w][:8])
+                places[value] = places.get(value, 0) + 1
+                for word in near:
+                    seen[value, word] += 1
+                    surroundings.setdefault((value, word), set()).add(near)
+    found = set()
+    for (value, word), count in seen.items():
+        p, z = min(1, count / n[word]), 1.28
+        m = len(surroundings[value, word]) / p
+        low = (p + z * z / (2 * m) - z * math.sqrt(p * (1 - p) / m + z * z / (4 * m * m))) / (1 + z * z / m)
+        whole = -math.log(min(1, places[value] * 16 / sum(n.values())))
+        if whole > 0 and whole + math.log(low) >= threshold * whole:
+            found.add(word)
+    return found
+
+
+def test_terms_equal_a_plain_count(spark):
+    # Names and addresses are made up for the test.
+    rng = random.Random(4)
+    words = [f"w{n}" for n in range(60)]
+    texts = []
+    for person in range(40):
+        for _ in range(rng.randint(1, 4)):
+            parts = rng.choices(words, k=40)
+            parts.insert(rng.randint(0, 40), f"name{person} p{person % 25}@mail.example")
+            texts.append(" ".join(parts))
+    texts += texts[:30] + [" ".join(["name3", *rng.choices(words, k=50)]) for _ in range(9)] + ["z" * 900 + " a1@b.example " + "y" * 900]
+    expected = _plain_terms(texts, 0.75)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("terms", F.lit(1)).withColumn("key", F.lit("k"))
+    got = {
+        texts[r.doc_id][s.start : s.end].lower() for r in sanitised_texts(frame, threshold=0.75).collect() for s in r.spans if s.kind == "term"
+    }
+    assert got == expected and "name3" not in got and {"name7", "z" * 900} <= got
+
+
 def test_empty_table(spark):
     assert sanitised_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
