@@ -84,12 +84,8 @@ def ending(state: str | None) -> tuple[str, ...]:
     return () if state in (None, "assistant") else (*_fillers(state, "assistant"), "assistant")
 
 
-def repair(roles: list[str | None], first: str | None, last: str | None | type(...) = ...) -> tuple[float, list[tuple]]:
-    """Cheapest placements of turns after a message of role ``first``.
-
-    They end with role ``last`` or, if that is left out, so that completing the
-    conversation is cheapest too.
-    """
+def _reached(roles: list[str | None], first: str | None) -> tuple[dict, list[dict]]:
+    """Least cost of each role that the turns can end with after a message of role ``first``, and the best way into it at every turn."""
     costs = {first: 0.0}
     steps: list[dict] = []
     for role in roles:
@@ -100,6 +96,16 @@ def repair(roles: list[str | None], first: str | None, last: str | None | type(.
                 best[way[2]] = (cost, way)
         steps.append(best)
         costs = {state: cost for state, (cost, _) in best.items()}
+    return costs, steps
+
+
+def repair(roles: list[str | None], first: str | None, last: str | None | type(...) = ...) -> tuple[float, list[tuple]]:
+    """Cheapest placements of turns after a message of role ``first``.
+
+    They end with role ``last`` or, if that is left out, so that completing the
+    conversation is cheapest too.
+    """
+    costs, steps = _reached(roles, first)
     if last is ...:
         last = min(costs, key=lambda s: (costs[s] + INSERT * len(ending(s)), STATES.index(s)))
     total, path, state = costs.get(last, NEVER), [], last
@@ -134,10 +140,8 @@ def _batched(run: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema:
 def _chunk_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for rows in _groups(batches, "conv", "chunk"):
         roles = [known_role(r["role"]) for r in rows]
-        yield {
-            "conv": rows[0]["conv"], "chunk": rows[0]["chunk"],
-            "costs": [repair(roles, a, b)[0] for a in STATES for b in STATES],
-        }
+        ends = [_reached(roles, first)[0] for first in STATES]
+        yield {"conv": rows[0]["conv"], "chunk": rows[0]["chunk"], "costs": [costs.get(last, NEVER) for costs in ends for last in STATES]}
 
 
 def _chunk_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -10,7 +10,7 @@ lower-cased.  The automaton reads a normalised copy in which single spaces
 separate words; hits are carried back to character offsets of the original.
 
 The automaton is sent to every executor, so its size is limited:
-``automaton_chars`` characters of keywords.  Larger benchmarks are dealt over
+``automaton_chars`` characters of keywords, each of which takes about 43 bytes.  Larger benchmarks are dealt over
 several automata, which read the documents one after the other.
 """
 
@@ -130,7 +130,7 @@ def benchmark_hits(
     benchmark: DataFrame,
     window: int = 13,
     share: int = 20,
-    automaton_chars: int = 20_000_000,
+    automaton_chars: int = 4_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     item_column: str = "item_id",

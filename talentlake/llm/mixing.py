@@ -99,7 +99,7 @@ def mixed_copies(
     added = ["size", "source_size", "target", "copies", "taken"]
     mixed = _with_shares(docs, weights, most, seed, id_column, text_column, source_column)
     kept = [c for c in docs.columns if c not in added]
-    return mixed.select(*kept, *(F.col(f"_mix.{c}").alias(c) for c in added))
+    return mixed.select(*(F.col("doc")[c].alias(c) for c in kept), *added)
 
 
 def mix_sources(
@@ -113,7 +113,7 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: the rows of ``docs``, each repeated as ``mixed_copies`` says."""
     mixed = _with_shares(docs, weights, most, seed, id_column, text_column, source_column)
-    return mixed.withColumn("_mix", F.explode(F.array_repeat(F.lit(1), F.col("_mix.copies").cast("int")))).drop("_mix")
+    return mixed.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def _draw(id_column: str, seed: int) -> Column:
@@ -124,26 +124,16 @@ def _draw(id_column: str, seed: int) -> Column:
 def _with_shares(
     docs: DataFrame, weights: Sequence[float], most: float, seed: int, id_column: str, text_column: str, source_column: str
 ) -> DataFrame:
-    """``docs`` and a struct column ``_mix`` with the five added values."""
+    """The rows of ``docs`` as ``doc``, and the five added values."""
     size = F.coalesce(F.regexp_count(text_column, F.lit(WORD)).cast("long"), F.lit(0).cast("long"))
     draw = _draw(id_column, seed)
     steps = docs.groupBy(F.col(source_column).alias("source"), F.floor(draw * STEPS).alias("step")).agg(F.sum(size).alias("words"))
     steps = stored(steps, "source-words")
     sizes = stored(steps.groupBy("source").agg(F.sum("words").alias("source_size")), "sources")
     limits = draw_limits(steps, source_targets(sizes, weights, most), most)
-    rates = stored(limits, "targets").select(F.struct("*").alias("_rate"))
-    whole, target = F.col("_rate.source_size"), F.col("_rate.target")
-    copies = F.col("_rate.whole") + (draw < F.col("_rate.limit")).cast("long")
+    rows = docs.select(F.struct("*").alias("doc"), size.alias("size"), draw.alias("draw"), F.col(source_column).alias("of"))
+    copies = F.col("whole") + (F.col("draw") < F.col("limit")).cast("long")
     return (
-        docs.withColumn("_size", size).withColumn("_source", F.col(source_column))
-        .join(rates, F.col("_source").eqNullSafe(F.col("_rate.source")))
-        .withColumn("_copies", copies)
-        .withColumn(
-            "_mix",
-            F.struct(
-                F.col("_size").alias("size"), whole.alias("source_size"), target.alias("target"),
-                F.col("_copies").alias("copies"), (F.col("_size") * F.col("_copies")).alias("taken"),
-            ),
-        )
-        .drop("_size", "_source", "_copies", "_rate")
+        rows.join(stored(limits, "targets"), F.col("of").eqNullSafe(F.col("source")))
+        .select("doc", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
     )

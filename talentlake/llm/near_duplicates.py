@@ -279,15 +279,16 @@ def _rare_shingle_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> Da
 
 
 def _numbered(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``docs`` with a number ``_row`` of its own for each row, in the order of ids with null last.
+    """The rows of ``docs`` as ``doc``, each with a number ``row`` of its own, in the order of ids with null last.
 
     Of rows that repeat both id and text one is left; a null id repeats no other.
     """
     own = F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())
-    rows = docs.withColumn("_own", own).dropDuplicates([id_column, text_column, "_own"])
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), F.col(text_column).alias("text"), own.alias("own"))
     # Sorting by text and place as well spreads rows that share an id over all tasks.
-    rows = rows.orderBy(F.col(id_column).asc_nulls_last(), F.xxhash64(text_column), "_own").drop("_own")
-    return stored(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = rows.dropDuplicates(["id", "text", "own"]).orderBy(F.col("id").asc_nulls_last(), F.xxhash64("text"), "own")
+    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "doc"), "numbered")
+    return rows.withColumn("text", F.col("doc")[text_column])
 
 
 def near_duplicates_removed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
@@ -298,10 +299,12 @@ def near_duplicates_removed(docs: DataFrame, id_column: str = "doc_id", text_col
     rows that repeat both id and text, one stays.  ``options`` are those of
     ``near_duplicate_groups``.
     """
-    rows, key = docs, id_column
+
+    def kept(rows: DataFrame, key: str, text: str) -> DataFrame:
+        groups = near_duplicate_groups(rows, key, text, **options)
+        return rows.join(stored(groups.where("NOT kept").select(key), "dropped"), key, "left_anti")
+
     ids = docs.groupBy(F.col(id_column).cast("long").alias("id")).count()
-    if not ids.where("id IS NULL OR count > 1").isEmpty():
-        rows, key = _numbered(docs, id_column, text_column), "_row"
-    groups = near_duplicate_groups(rows, key, text_column, **options)
-    dropped = stored(groups.where("NOT kept").select(key), "dropped")
-    return rows.join(dropped, key, "left_anti").select(*docs.columns)
+    if ids.where("id IS NULL OR count > 1").isEmpty():
+        return kept(docs, id_column, text_column).select(*docs.columns)
+    return kept(_numbered(docs, id_column, text_column), "row", "text").select("doc.*")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import product
+
+import numpy as np
+
 from talentlake.llm.html_blocks import Block, leaf_blocks
-from talentlake.llm.main_text import block_features, default_labeller, labelled, main_texts, sample_pages
+from talentlake.llm.main_text import BlockLabeller, block_features, default_labeller, labelled, main_texts, sample_pages
 
 
 def test_unseen_pages():
@@ -14,6 +18,22 @@ def test_unseen_pages():
     assert wrong <= 0.01 * total
 
 
+def test_labelling_is_the_most_likely_of_all():
+    rng = np.random.default_rng(9)
+    pages = [blocks for blocks, _ in labelled(sample_pages(30, seed=78))]
+    width = block_features(pages[0]).shape[1]
+    for blocks in pages:
+        blocks = blocks[: rng.integers(1, 10)]
+        labeller = BlockLabeller(rng.normal(size=(width, 2)), rng.normal(scale=3, size=(2, 2)))
+        scores = block_features(blocks) @ labeller.weights
+
+        def score(labels):
+            return sum(scores[k, x] for k, x in enumerate(labels)) + sum(labeller.steps[a, b] for a, b in zip(labels, labels[1:]))
+
+        best = max(product((0, 1), repeat=len(blocks)), key=score)
+        assert abs(score(labeller.labels(blocks)) - score(best)) < 1e-9
+
+
 def test_blocks_of_broken_pages():
     def texts(html):
         return [b.text for b in leaf_blocks(html)]

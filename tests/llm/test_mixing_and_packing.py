@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import random
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from talentlake.llm.mixing import mix_sources, mixed_copies
 from talentlake.llm.packing import SPLIT_PATTERN, best_fit_rows, packed_tokens, text_parts
@@ -70,6 +72,36 @@ def test_mix_repeats_whole_rows(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_columns_with_names_used_inside_stay(spark):
+    docs, _ = _docs(spark)
+    names = ["size", "doc", "draw", "of", "copies", "_mix", "_size"]
+    mix = mix_sources(docs.select("*", *(F.lit(name).alias(name) for name in names)))
+    assert mix.columns == [*docs.columns, *names] and mix.count() == mix_sources(docs).count()
+    assert mix.select(*names).distinct().collect() == [tuple(names)]
+
+
+def _plain_best_fit(lengths, width):
+    """How full each row gets when every piece looks at all rows, the longest piece first."""
+    rows = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [k for k, full in enumerate(rows) if full + length <= width]
+        if fitting:
+            rows[max(fitting, key=lambda k: rows[k])] += length
+        else:
+            rows.append(length)
+    return sorted(rows)
+
+
+def test_packing_equals_plain_best_fit():
+    rng = random.Random(8)
+    for _ in range(300):
+        width = rng.randint(1, 60)
+        lengths = [rng.randint(1, width) for _ in range(rng.randint(0, 80))]
+        rows = best_fit_rows(lengths, width)
+        assert sorted(k for row in rows for k in row) == list(range(len(lengths)))
+        assert sorted(sum(lengths[k] for k in row) for row in rows) == _plain_best_fit(lengths, width)
+
+
 def test_rows_are_filled_tightly():
     assert sorted(map(sorted, best_fit_rows([6, 5, 4, 3, 2], 10))) == [[0, 2], [1, 3, 4]]
     assert best_fit_rows([], 10) == []

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from talentlake.llm.components import component_roots
 from talentlake.llm.near_duplicates import near_duplicate_groups, near_duplicates_removed
@@ -84,3 +85,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(200, 100 + i) for i in range(30)] + [(7, 7)]
     roots = {r.node: r.root for r in component_roots(spark.createDataFrame(links, "a long, b long")).collect()}
     assert roots == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in (*range(101, 130), 200)}}
+
+
+def test_columns_with_names_used_inside_stay(spark):
+    names = ["_row", "_own", "row", "doc", "id", "own", "kept"]
+    rows = [(1, "a b c d e f"), (1, "g h i j k l"), (2, "A b c d e f"), (None, "g h i j k l"), (None, "m n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("*", *(F.lit(name).alias(name) for name in names))
+    for table, left in ((docs, {(1, rows[0][1]), (1, rows[1][1]), (None, "m n")}), (docs.where("doc_id = 2 OR text = 'm n'"), {(2, rows[2][1]), (None, "m n")})):
+        got = near_duplicates_removed(table)
+        assert got.columns == docs.columns
+        assert {tuple(r) for r in got.collect()} == {(*row, *names) for row in left}
