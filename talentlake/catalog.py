@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from talentlake.operators.ordering import ordinal
 from talentlake.plans import audits, report_history, reports, workforce
-from talentlake.plans.loading import Hiring, clean_batches
+from talentlake.plans.loading import Hiring, clean_batches, employee_state, keyed_rows
 from talentlake.plans.warehouse import Warehouse, employee_uploads
 from talentlake.plans.warehouse import process_employee_uploads as load_all_employee_uploads
 from talentlake.plans.warehouse import recover_refused_uploads as recover_refused
@@ -313,14 +313,12 @@ def current_row_provenance(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_hire_times(spark: SparkSession, root: str) -> DataFrame:
     """Ids whose stored hire time differs from the one their last upload sent."""
-    h = hiring(spark, root)
-    return audits.stale_hire_times(h.current, h.clean)
+    return audits.stale_hire_times(employee_state(keyed_rows(hiring(spark, root).history)))
 
 
 def names_lost_to_null(spark: SparkSession, root: str) -> DataFrame:
     """Ids whose name an incoming NULL overwrote."""
-    h = hiring(spark, root)
-    return audits.names_lost_to_null(h.current, h.clean)
+    return audits.names_lost_to_null(hiring(spark, root).clean)
 
 
 def duplicate_lines_within_upload(spark: SparkSession, root: str) -> DataFrame:

@@ -272,28 +272,22 @@ def current_row_provenance(clean: DataFrame) -> DataFrame:
     )
 
 
-def stale_hire_times(current: DataFrame, clean: DataFrame) -> DataFrame:
-    """Current ids whose stored hire time differs from the one their last upload sent."""
-    latest = clean.groupBy("id").agg(
-        F.max(F.struct(F.unix_micros("load_timestamp"), F.col("file_id"), F.col("datetime"))).alias("_l")
-    ).select("id", F.col("_l.datetime").alias("latest_datetime"))
-    return (
-        current.join(latest, "id")
-        .where(~F.col("datetime").eqNullSafe(F.col("latest_datetime")))
-        .select("id", F.col("datetime").alias("stored_datetime"), "latest_datetime")
+def stale_hire_times(state: DataFrame) -> DataFrame:
+    """Current ids whose stored hire time differs from the one their last upload sent.
+
+    ``state`` is that of ``employee_state``, which holds both times.
+    """
+    return state.where(~F.col("first.datetime").eqNullSafe(F.col("last.datetime"))).select(
+        "id", F.col("first.datetime").alias("stored_datetime"), F.col("last.datetime").alias("latest_datetime")
     )
 
 
-def names_lost_to_null(current: DataFrame, clean: DataFrame) -> DataFrame:
-    """Current ids with a NULL name that an earlier upload had given a name."""
-    named = clean.where(F.col("name").isNotNull()).groupBy("id").agg(
-        F.max(F.struct(F.unix_micros("load_timestamp"), F.col("file_id"), F.col("name"))).alias("_l")
-    )
-    return (
-        current.where(F.col("name").isNull())
-        .select("id")
-        .join(named, "id")
-        .select("id", F.col("_l.name").alias("last_name"), F.col("_l.file_id").alias("last_file_id"))
+def names_lost_to_null(clean: DataFrame) -> DataFrame:
+    """Ids whose last upload left them without a name that an earlier one had given."""
+    sent = F.struct(F.unix_micros("load_timestamp"), F.col("file_id"), F.col("name"))
+    ends = clean.groupBy("id").agg(F.max(sent).alias("_last"), F.max(F.when(F.col("name").isNotNull(), sent)).alias("_named"))
+    return ends.where(F.col("_last.name").isNull() & F.col("_named").isNotNull()).select(
+        "id", F.col("_named.name").alias("last_name"), F.col("_named.file_id").alias("last_file_id")
     )
 
 
@@ -360,7 +354,7 @@ def dimension_refresh_diff(h: Hiring) -> DataFrame:
     pairs = dims.select("target", "file_id", F.lag("file_id").over(w).alias("prev_file_id")).where(
         F.col("prev_file_id").isNotNull()
     )
-    rows = h.parsed.where(F.col("target").isin(*DIMENSION_TARGETS)).select("file_id", "id", "name_text")
+    rows = h.dimension_history.select("file_id", "id", "name_text")
     tables = dedup_by_key(rows, ["file_id", "id"])
     new = pairs.join(tables, "file_id").select("target", "file_id", "id", F.col("name_text").alias("new_name"))
     old = pairs.join(tables.withColumnRenamed("file_id", "prev_file_id"), "prev_file_id").select(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from talentlake.operators.dedup import dedup_by_key
 from talentlake.operators.upsert import upsert_state
-from talentlake.schemas import EMPLOYEE_TARGET
+from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_TARGET
 from talentlake.sources.landing import LOAD_ORDER, LandingTables, parse_lines, routed_uploads
 from talentlake.sources.tables import stored
 
@@ -154,6 +154,17 @@ class Hiring:
         """Parsed rows of the last accepted ``target`` upload among ``routed`` (default: all)."""
         return dimension_rows(self.routed if routed is None else routed, self.landing.lines, target)
 
+    @cached_property
+    def dimension_history(self) -> DataFrame:
+        """Parsed rows of every accepted dimension upload.
+
+        The smallest and largest of their ids reach the scan as scalar
+        subqueries, so row groups and files outside that range are skipped.
+        """
+        uploads = self.routed.where(F.col("target").isin(*DIMENSION_TARGETS))
+        first, last = (uploads.agg(end("file_id")).scalar() for end in (F.min, F.max))
+        return parse_lines(uploads, self.landing.lines.where(F.col("file_id").between(first, last)))
+
     def history_once(self) -> DataFrame:
         """The history rows written once, for jobs that read them several times."""
         return stored(self.history, "history")

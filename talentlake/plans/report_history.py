@@ -82,7 +82,7 @@ def hires_by_quarter_by_load_date(h: Hiring, year: int = 2021) -> DataFrame:
         .join(calendar, "load_date")
     )
     for target, key, name in (("departments", "department_id", "department"), ("jobs", "job_id", "job")):
-        rows = h.parsed.where((F.col("target") == target) & F.col("id").isNotNull())
+        rows = h.dimension_history.where((F.col("target") == target) & F.col("id").isNotNull())
         names = dedup_by_key(rows.select(F.col("file_id").alias(target), F.col("id").alias(key), F.col("name_text").alias(name)), [target, key])
         daily = daily.join(names, [target, key])
     return merge_names(daily, ["load_date"])

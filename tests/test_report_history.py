@@ -48,3 +48,17 @@ def test_each_date_equals_the_report_as_of_its_end(spark, data_dir):
     for day in (dates[0], dates[len(dates) // 2], dates[-1]):
         as_of = catalog.hires_by_quarter_as_of(spark, root, f"{day} 23:59:59.999999")
         assert [r[1:] for r in rows if r[0] == day] == [tuple(r) for r in as_of.collect()]
+
+
+def test_dimension_names_are_read_from_their_uploads_alone(spark, data_dir):
+    """The range of dimension upload ids reaches the scan, which can then skip other lines."""
+    length = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(length)
+    spark.conf.set(length, "2000")
+    try:
+        plan = catalog.hiring(spark, f"{data_dir}/sf0.001").dimension_history._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(length, before)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "line_no" in line]
+    filters = [line.partition("DataFilters: ")[2].partition("Format: ")[0] for line in scans]
+    assert filters and all(">= Subquery" in f and "<= Subquery" in f for f in filters), filters
