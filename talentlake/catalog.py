@@ -36,6 +36,11 @@ def warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, new_work_dir(spark, label))
 
 
+def first_employee_upload(h: Hiring) -> DataFrame:
+    """``file_id`` of the first accepted employee upload in load order."""
+    return h.routed.where(F.col("target") == EMPLOYEE_TARGET).orderBy(*LOAD_ORDER).limit(1).select("file_id")
+
+
 # ---------------------------------------------------------------- routing and parsing
 
 
@@ -103,12 +108,24 @@ def withdraw_uploads(spark: SparkSession, root: str, file_ids: Sequence[int] | N
     h, wh = hiring(spark, root), warehouse(spark, "withdraw")
     load_all_employee_uploads(h, wh)
     if file_ids is None:
-        uploads = h.routed.where(F.col("target") == EMPLOYEE_TARGET).orderBy(*LOAD_ORDER).limit(1).select("file_id")
+        uploads = first_employee_upload(h)
     else:
         uploads = spark.createDataFrame([(i,) for i in file_ids], "file_id BIGINT")
     return wh.withdraw(uploads)
 
 
+def erase_employees(spark: SparkSession, root: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """Load every employee upload, then erase people from all stored tables; the rows removed for each.
+
+    ``ids`` are the employees to erase, by default all in the cleaned first upload in load order.
+    """
+    h, wh = hiring(spark, root), warehouse(spark, "erase")
+    load_all_employee_uploads(h, wh)
+    if ids is None:
+        return wh.erase(keyed_rows(wh.history(first_employee_upload(h))))
+    return wh.erase(spark.createDataFrame([(i,) for i in ids], "id INT"))
+
+
 def recover_refused_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Load every employee upload, then those refused only for their file name; the final current table."""
     h, wh = hiring(spark, root), warehouse(spark, "recover")

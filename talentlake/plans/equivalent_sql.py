@@ -649,7 +649,20 @@ RECOVER_REFUSED_UPLOADS_SQL = LOAD_CURRENT_SQL.replace(
     1,
 )
 
+# What erasing everybody in the cleaned first employee upload removes from each table.
+ERASE_EMPLOYEES_SQL = _with(
+    """
+SELECT e.id,
+       (SELECT count(*) FROM history h WHERE h.id = e.id) AS history_rows,
+       (SELECT count(*) FROM rejects r WHERE r.id = e.id AND r.reason IS NOT NULL) AS quarantine_rows,
+       (SELECT count(*) FROM current_state c WHERE c.id = e.id) AS current_rows
+FROM clean e
+WHERE e.file_id = (SELECT file_id FROM routed WHERE target = 'hired_employees' ORDER BY load_ts, file_id LIMIT 1)
+"""
+)
+
 QUERIES = {
+    "erase_employees": ERASE_EMPLOYEES_SQL,
     "best_known_employees": BEST_KNOWN_EMPLOYEES_SQL,
     "duplicate_employees": DUPLICATE_EMPLOYEES_SQL,
     "headcount_by_month": HEADCOUNT_BY_MONTH_SQL,

@@ -9,6 +9,7 @@ A warehouse is one folder holding Parquet tables:
 * ``current``: one row per employee id in its mergeable form, so uploads may be
   loaded in any order; each upsert writes a new version;
 * ``quarantine``: append-only rejected rows, kept like history;
+* ``erased``: ids of employees who were erased on request; no table takes them again;
 * ``load_log``: one row per committed (upload, stage).
 
 A load writes its rows to folders of its own and then commits them with one
@@ -26,7 +27,7 @@ error is raised and the committed history stays.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ from talentlake.plans.loading import HISTORY_COLUMNS, Hiring, current_rows, dime
 from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_LENGTHS, EMPLOYEE_TARGET, EMPLOYEES
 from talentlake.sources.csv_files import land_csv_files
 from talentlake.sources.landing import parse_lines, routes
-from talentlake.sources.tables import append_table, latest_version, path_exists, read_table, stored, write_version
+from talentlake.sources.tables import append_table, latest_version, next_version, path_exists, read_table, remove_folder, stored, write_version, written
 
 LOG_SCHEMA = StructType(
     [
@@ -67,10 +68,11 @@ QUARANTINE_SCHEMA = _dated_schema(QUARANTINE_COLUMNS)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Paths of the stored tables under ``root``."""
+    """Paths of the stored tables under ``root``, and the folders of employee rows made through this object."""
 
     spark: SparkSession
     root: str
+    _made: set[str] = field(default_factory=set, repr=False, compare=False)
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -96,7 +98,8 @@ class Warehouse:
 
     def _append(self, table: str, rows: DataFrame, columns: tuple[str, ...], load: str) -> None:
         rule = F.col("rule") if "rule" in rows.columns else F.lit(None).cast("string").alias("rule")
-        dated = rows.select(*columns, F.lit(load).alias("load"), rule, F.to_date("load_timestamp").alias("load_date"))
+        dated = self._not_erased(rows).select(*columns, F.lit(load).alias("load"), rule, F.to_date("load_timestamp").alias("load_date"))
+        self._made.add(f"{self.path(table)}/load={load}")
         # A day's rows go to few tasks, so each day gets few files; a large day is split.
         append_table(dated.hint("rebalance", "load_date"), self.path(table), partition_by=PARTITIONS)
 
@@ -117,12 +120,16 @@ class Warehouse:
         For some uploads, the log tells which loads hold them, and only those
         loads' folders are read.
         """
-        live, rows = self._live(), read_table(self.spark, self.path(table), schema)
         if uploads is not None:
-            live = stored(live.join(uploads, "file_id", "left_semi"), "wanted-loads")
-            # One short name for each load that is still to be merged.
-            rows = rows.where(F.col("load").isin([r.load for r in live.select("load").distinct().collect()]))
-        return rows.join(live, ["file_id", "load"], "left_semi")
+            return self._rows_of(table, schema, stored(self._live().join(uploads, "file_id", "left_semi"), "wanted-loads"))
+        return read_table(self.spark, self.path(table), schema).join(self._live(), ["file_id", "load"], "left_semi")
+
+    def _rows_of(self, table: str, schema: StructType, held: DataFrame) -> DataFrame:
+        """Rows of the uploads in some loads (``file_id, load``), read from those loads' folders alone."""
+        # One short name for each load.
+        loads = [r.load for r in held.select("load").distinct().collect()]
+        rows = read_table(self.spark, self.path(table), schema).where(F.col("load").isin(loads))
+        return rows.join(held, ["file_id", "load"], "left_semi")
 
     def append_history(
         self, history: DataFrame, uploads: DataFrame, enforce_limits: bool = False, list_rejected: bool = False
@@ -164,10 +171,14 @@ class Warehouse:
         the same rows before, during and after.  The old folders stay for the
         warehouse's owner to clear.
         """
+        self._write_anew(self._live())
+
+    def _write_anew(self, live: DataFrame) -> None:
+        """Write the uploads of some live loads (``file_id, load``) as one new load that takes their place."""
         load = uuid.uuid4().hex
-        live = stored(self._live(), "compacted")
+        live = stored(live, "compacted")
         for table, schema, columns in (("history", HISTORY_SCHEMA, HISTORY_COLUMNS), ("quarantine", QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)):
-            rows = self._committed_rows(table, schema)
+            rows = self._rows_of(table, schema, live)
             if "load_timestamp" not in columns:
                 rows = rows.withColumn("load_timestamp", F.col("load_date").cast("timestamp"))
             self._append(table, rows, columns, load)
@@ -181,7 +192,10 @@ class Warehouse:
         return None if state is None else current_rows(state)
 
     def _write_current(self, state: DataFrame) -> DataFrame:
-        return current_rows(write_version(state, self.path("current")))
+        path = next_version(self.spark, self.path("current"))
+        state = written(self._not_erased(state), path)
+        self._made.add(path)
+        return current_rows(state)
 
     def upsert_current(self, history: DataFrame) -> DataFrame:
         """Upsert the cleaned uploads of ``history`` into the stored current table.
@@ -203,6 +217,56 @@ class Warehouse:
         self.log_commits(loads.select("file_id", "load").distinct(), "withdrawn")
         return self._write_current(employee_state(keyed_rows(self.history())))
 
+    # -------------------------------------------------------------- erasure
+
+    def _not_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of erased employees; rows without an id stay."""
+        return rows.join(self.read("erased"), "id", "left_anti") if self.exists("erased") else rows
+
+    def erase(self, ids: DataFrame) -> DataFrame:
+        """Remove employees (``id``) from history, quarantine and the current table for good.
+
+        Returns one row per distinct id that is not NULL, with the rows that each
+        table lost.  Later loads leave these employees out.  Only loads that hold
+        them are written anew.  Old folders with their rows are removed if this
+        object made them; ``folders_holding`` lists those of earlier runs for the
+        warehouse's owner to remove.  No load or report may run meanwhile.  If
+        erasing stops half way, calling it again finishes it.
+        """
+        ids = stored(ids.select(F.col("id").cast("int")).where("id IS NOT NULL").distinct(), "to-erase")
+        state = latest_version(self.spark, self.path("current"))
+        tables = {"history_rows": self.history(), "quarantine_rows": self.rejected(), "current_rows": state}
+        counted = ids.select("id", *[F.lit(0).alias(c) for c in tables])
+        for name, rows in tables.items():
+            if rows is not None:
+                ones = [F.lit(int(c == name)).alias(c) for c in tables]
+                counted = counted.union(rows.select("id").join(ids, "id", "left_semi").select("id", *ones))
+        report = stored(counted.groupBy("id").agg(*[F.sum(c).alias(c) for c in tables]), "erased")
+
+        append_table(ids, self.path("erased"))
+        holding = self.folders_holding(ids)
+        loads = {path.rsplit("/load=", 1)[1] for path in holding if "/load=" in path}
+        live = self._live().where(F.col("load").isin(list(loads)))
+        if not live.isEmpty():
+            self._write_anew(live)
+        if state is not None:
+            self._write_current(state)
+        for path in self._made.intersection(holding):
+            remove_folder(self.spark, path)
+            self._made.remove(path)
+        return report
+
+    def folders_holding(self, ids: DataFrame) -> list[str]:
+        """Folders of history, quarantine and current with rows of some employees (``id``), those that no reader sees included."""
+        found = []
+        for table, part in (("history", "load"), ("quarantine", "load"), ("current", "v")):
+            if self.exists(table):
+                schema = StructType([StructField("id", IntegerType()), StructField(part, StringType())])
+                rows = read_table(self.spark, self.path(table), schema).join(ids, "id", "left_semi")
+                # One short name for each load or version.
+                found += [f"{self.path(table)}/{part}={r[0]}" for r in rows.select(part).distinct().collect()]
+        return sorted(found)
+
     # -------------------------------------------------------------- commit log
 
     def log(self) -> DataFrame:

@@ -56,15 +56,25 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder and all in it.  Callers pass only folders that they made themselves in the same run."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once into a new work table and read it back.
 
     Later steps read the table instead of repeating the plan, survive the loss
     of any executor, and Spark knows the table's size when it plans a join.
     """
-    path = f"{new_work_dir(df.sparkSession, label)}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, new_work_dir(df.sparkSession, label))
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -75,17 +85,15 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Committed version numbers under ``folder`` (folders named ``v=N``)."""
+def _versions(spark: SparkSession, folder: str, complete: bool = True) -> list[int]:
+    """Version numbers under ``folder`` (folders named ``v=N``), by default only committed ones."""
     if not path_exists(spark, folder):
         return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_path(spark, folder)
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+        if status.isDirectory() and name.startswith("v=") and (not complete or path_exists(spark, f"{folder}/{name}/_SUCCESS")):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -98,6 +106,11 @@ def latest_version(spark: SparkSession, folder: str, before: int | None = None)
     return spark.read.parquet(f"{folder}/v={versions[-1]}")
 
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The folder for the next version of the table in ``folder``; numbers of failed writes are not used again."""
+    return f"{folder}/v={(_versions(spark, folder, complete=False) or [0])[-1] + 1}"
+
+
 def write_version(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as the next version of the table in ``folder`` and read it back.
 
@@ -105,7 +118,4 @@ def write_version(df: DataFrame, folder: str) -> DataFrame:
     that fails leaves the table unchanged for every reader.  Older versions are
     left for the folder's owner to clear.
     """
-    spark = df.sparkSession
-    path = f"{folder}/v={(_versions(spark, folder) or [0])[-1] + 1}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return written(df, next_version(df.sparkSession, folder))
