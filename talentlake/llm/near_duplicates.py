@@ -180,8 +180,10 @@ def _class_roots(texts: DataFrame, classes: DataFrame, shingle: int, percent: in
         ),
         "buckets",
     )
+    # Stored first, so that Spark knows how few ids there are and need not shuffle the texts.
+    wanted = stored(buckets.select(F.col("class_id").alias("id")).distinct(), "wanted")
     sets = stored_from_texts(
-        texts.join(buckets.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi")
+        texts.join(wanted, "id", "left_semi")
         .mapInArrow(_set_batches(shingle), "id long, shingles array<long>"),
         "shingles",
     )
