@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.operators.dedup import descending_key, survivor_struct
@@ -55,6 +55,27 @@ def upsert(
     return joined.select(*cols)
 
 
+def row_states(
+    rows: DataFrame,
+    key: str,
+    batch_order: Sequence[str],
+    values: Sequence[str],
+    row_order: Sequence[str] = (),
+    first_values: Sequence[str] | None = None,
+) -> DataFrame:
+    """The state that each row alone would leave; ``merged_states`` combines them, also with a stored one, in one shuffle.
+
+    See ``upsert_state`` for the arguments.
+    """
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    fields = list(dict.fromkeys([*row_order, *values]))
+    # Fields after the last wanted one would only choose between rows that are equal in all wanted ones.
+    kept = fields if first_values is None else fields[: max(fields.index(v) for v in first_values) + 1]
+    earliest = survivor_struct([F.col(c) for c in batch_order], kept)
+    latest = survivor_struct([descending_key(c, types[c]) for c in batch_order], fields)
+    return rows.select(key, earliest.alias("first"), latest.alias("last"))
+
+
 def upsert_state(
     rows: DataFrame,
     key: str,
@@ -62,28 +83,34 @@ def upsert_state(
     values: Sequence[str],
     row_order: Sequence[str] = (),
     count_as: str | None = None,
+    first_values: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per ``key`` the kept row of its earliest batch, ``first``, and of its latest, ``last``.
 
     A batch is one value of ``batch_order`` (numbers or timestamps).  Within a
     batch the row kept for a key is the smallest by ``row_order``, then by
     ``values``, NULLs last; this is the per-batch dedup.  Both structs begin with
-    what orders them and hold all of ``values``.  Rows with a NULL key are one
-    key, as in ``GROUP BY``; filter them first to drop them.  ``count_as`` adds the
-    number of rows of the key.
+    what orders them and hold all of ``values``; if only ``first_values`` of the
+    earliest batch are wanted, ``first`` holds no more than it takes to find them.
+    Rows with a NULL key are one key, as in ``GROUP BY``; filter them first to drop
+    them.  ``count_as`` adds the number of rows of the key.
     """
-    types = {f.name: f.dataType for f in rows.schema.fields}
-    fields = list(dict.fromkeys([*row_order, *values]))
-    earliest = survivor_struct([F.col(c) for c in batch_order], fields)
-    latest = survivor_struct([descending_key(c, types[c]) for c in batch_order], fields)
-    aggs = [F.min(earliest).alias("first"), F.min(latest).alias("last")]
+    aggs = [F.min("first").alias("first"), F.min("last").alias("last")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    return rows.groupBy(key).agg(*aggs)
+    return row_states(rows, key, batch_order, values, row_order, first_values).groupBy(key).agg(*aggs)
 
 
 def merged_states(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The state of all rows behind two states; rows behind both count once."""
+    """The state of all rows behind two states; rows behind both count once.
+
+    ``one`` may have been stored with more fields than ``other`` has; these are left out.
+    """
+    def same_fields(side: str) -> Column:
+        return F.struct(*[F.col(side)[f].alias(f) for f in other.schema[side].dataType.names]).alias(side)
+
+    if one.select("first", "last").schema != other.select("first", "last").schema:
+        one = one.select(key, same_fields("first"), same_fields("last"))
     return one.select(key, "first", "last").union(other.select(key, "first", "last")).groupBy(key).agg(
         F.min("first").alias("first"), F.min("last").alias("last")
     )

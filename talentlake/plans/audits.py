@@ -26,6 +26,7 @@ from talentlake.plans.loading import (
 )
 from talentlake.schemas import DATETIME_MAX_CHARS, DIMENSION_TARGETS, EMPLOYEE_TARGET, NAME_MAX_CHARS
 from talentlake.sources.landing import field_counts
+from talentlake.sources.tables import stored
 
 DIMENSION_NAME_COLUMN = {"departments": "department", "jobs": "job"}
 
@@ -91,6 +92,16 @@ def _survivor_lines(history: DataFrame) -> DataFrame:
     return kept.select("file_id", "id", F.col("line_no").alias("_kept_line"))
 
 
+def _unkeyed_rows(history: DataFrame) -> DataFrame:
+    """History rows without a key, with the first missing one as ``reason``."""
+    missing = (
+        F.when(F.col("id").isNull(), F.lit("null_id"))
+        .when(F.col("department_id").isNull(), F.lit("null_department_id"))
+        .when(F.col("job_id").isNull(), F.lit("null_job_id"))
+    )
+    return history.where(missing.isNotNull()).withColumn("reason", missing)
+
+
 def history_with_reason(history: DataFrame) -> DataFrame:
     """Every history row with ``reason``: NULL for the row its upload keeps.
 
@@ -98,25 +109,30 @@ def history_with_reason(history: DataFrame) -> DataFrame:
     keyed rows are compared with their upload's survivor for that id, a join of
     all keyed rows against one row per (upload, id).
     """
-    missing = (
-        F.when(F.col("id").isNull(), F.lit("null_id"))
-        .when(F.col("department_id").isNull(), F.lit("null_department_id"))
-        .when(F.col("job_id").isNull(), F.lit("null_job_id"))
-    )
     keyed = keyed_rows(history)
-    unkeyed = history.where(missing.isNotNull()).withColumn("reason", missing)
     checked = keyed.join(_survivor_lines(history), ["file_id", "id"]).select(
         *history.columns,
         F.when(F.col("line_no") != F.col("_kept_line"), F.lit("duplicate_id")).alias("reason"),
     )
-    return checked.unionByName(unkeyed)
+    return checked.unionByName(_unkeyed_rows(history))
+
+
+def refused_rows(history: DataFrame) -> DataFrame:
+    """The rows of ``history_with_reason`` that have a reason.
+
+    Ids that an upload repeats are found first, by counting.  They are stored, so
+    Spark knows their number; as long as they are few, the history is not
+    shuffled to pick out their rows, and only those rows are compared.
+    """
+    keyed = keyed_rows(history)
+    repeated = keyed.groupBy("file_id", "id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows")
+    rows = stored(keyed.join(stored(repeated, "repeated-ids"), ["file_id", "id"], "left_semi"), "repeated-rows")
+    return history_with_reason(rows).where(F.col("reason").isNotNull()).unionByName(_unkeyed_rows(history))
 
 
 def rejected_rows(history: DataFrame) -> DataFrame:
     """History rows the current table does not take from their upload, with the reason."""
-    return history_with_reason(history).where(F.col("reason").isNotNull()).select(
-        "file_id", "line_no", "reason", "id", "name", "datetime", "department_id", "job_id"
-    )
+    return refused_rows(history).select("file_id", "line_no", "reason", "id", "name", "datetime", "department_id", "job_id")
 
 
 def batch_quality_summary(h: Hiring) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.operators.dedup import dedup_by_key
-from talentlake.operators.upsert import upsert_state
+from talentlake.operators.upsert import merged_states, row_states, upsert_state
 from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_TARGET
 from talentlake.sources.landing import LOAD_ORDER, LandingTables, parse_lines, routed_uploads
 from talentlake.sources.tables import stored
@@ -100,17 +100,27 @@ def clean_batches(history: DataFrame, keep_line_no: bool = False) -> DataFrame:
     return survivors.select(*cols)
 
 
+def _state_arguments(rows: DataFrame) -> dict:
+    # Rows that only line_no tells apart leave the same state, so it is left out.
+    return {
+        "rows": rows.select(F.unix_micros("load_timestamp").alias("_ts"), "file_id", *CURRENT_COLUMNS),
+        "key": "id", "batch_order": ("_ts", "file_id"), "values": CURRENT_COLUMNS[1:], "row_order": SURVIVOR_ORDER[:-1], "first_values": ("datetime",),
+    }
+
+
 def employee_state(rows: DataFrame, count_as: str | None = None) -> DataFrame:
     """The upserted state of keyed history rows, mergeable with that of any others.
 
-    ``rows`` are keyed history rows (``file_id``, ``line_no``, the five fields,
+    ``rows`` are keyed history rows (``file_id``, the five fields,
     ``load_timestamp``); uncleaned duplicates are fine, the per-upload survivor
     is chosen inside the same aggregation.
     """
-    batch = rows.select(
-        F.unix_micros("load_timestamp").alias("_ts"), "file_id", "line_no", *CURRENT_COLUMNS
-    )
-    return upsert_state(batch, "id", ("_ts", "file_id"), CURRENT_COLUMNS[1:], SURVIVOR_ORDER, count_as)
+    return upsert_state(**_state_arguments(rows), count_as=count_as)
+
+
+def upserted_state(before: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """A stored state of employees after the upsert of more keyed history rows, in one aggregation of both."""
+    return employee_state(rows) if before is None else merged_states(before, row_states(**_state_arguments(rows)), "id")
 
 
 def current_rows(state: DataFrame, *extra: str) -> DataFrame:

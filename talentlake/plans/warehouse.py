@@ -34,9 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from talentlake.operators.constraints import broken_lengths
-from talentlake.operators.upsert import merged_states
-from talentlake.plans.audits import DIMENSION_NAME_COLUMN, history_with_reason
-from talentlake.plans.loading import HISTORY_COLUMNS, Hiring, current_rows, dimension_table, employee_state, history_rows, keyed_rows, last_upload_of
+from talentlake.plans.audits import DIMENSION_NAME_COLUMN, refused_rows
+from talentlake.plans.loading import HISTORY_COLUMNS, Hiring, current_rows, dimension_table, employee_state, history_rows, keyed_rows, last_upload_of, upserted_state
 from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_LENGTHS, EMPLOYEE_TARGET, EMPLOYEES
 from talentlake.sources.csv_files import land_csv_files
 from talentlake.sources.landing import parse_lines, routes
@@ -148,8 +147,7 @@ class Warehouse:
         if list_rejected:
             # The rows just stored are read back, so lines are not parsed again.
             own = read_table(self.spark, self.path("history"), HISTORY_SCHEMA).where((F.col("load") == load) & F.col("rule").isNull())
-            rejected = history_with_reason(own).where(F.col("reason").isNotNull())
-            self._append("quarantine", rejected.drop("rule"), QUARANTINE_COLUMNS, load)
+            self._append("quarantine", refused_rows(own).drop("rule"), QUARANTINE_COLUMNS, load)
         self.log_commits(uploads.withColumn("load", F.lit(load)), "history")
 
     def history(self, uploads: DataFrame | None = None) -> DataFrame:
@@ -203,8 +201,7 @@ class Warehouse:
         Each takes effect at its place in load order, whenever it arrives: the
         result is that of loading all uploads at once.
         """
-        state, before = employee_state(keyed_rows(history)), latest_version(self.spark, self.path("current"))
-        return self._write_current(state if before is None else merged_states(before, state, "id"))
+        return self._write_current(upserted_state(latest_version(self.spark, self.path("current")), keyed_rows(history)))
 
     def withdraw(self, uploads: DataFrame) -> DataFrame:
         """Take uploads (``file_id``) out of history and rebuild the current table without them.

@@ -8,8 +8,8 @@ tables in a warehouse folder:
 * ``current``: the current state in its mergeable form, one version per
   micro-batch, so late uploads and uploads split between micro-batches end in the
   same table (only ``quarantine`` judges repeated ids within a micro-batch);
-* ``counts``: 2021 hires by department id, job id and quarter; a micro-batch takes
-  the employees it changes out of their old groups and adds them to the new ones;
+* ``counts``: 2021 hires by department id, job id and quarter, counted from ``current``
+  after every micro-batch;
 * ``report``: the coded 2021 quarterly report, made from these counts.
 
 Progress is checkpointed by Structured Streaming.  A micro-batch that is run
@@ -26,10 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from talentlake.operators.upsert import merged_states
 from talentlake.plans.audits import rejected_rows
-from talentlake.plans.loading import HISTORY_COLUMNS, current_rows, employee_state, history_rows, keyed_rows
-from talentlake.plans.reports import hire_counts, moved_counts, named_counts
+from talentlake.plans.loading import HISTORY_COLUMNS, current_rows, history_rows, keyed_rows, upserted_state
+from talentlake.plans.reports import hire_counts, named_counts
 from talentlake.plans.warehouse import HISTORY_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import parse_lines, routed_uploads
@@ -74,26 +73,16 @@ class EmployeeStreamWriter:
             history.write.mode("overwrite").parquet(self.tables.path(f"history/batch={batch_id}"))
             rejected_rows(history).write.mode("overwrite").parquet(self.tables.path(f"quarantine/batch={batch_id}"))
             previous = latest_version(spark, self.tables.path("current"), before=batch_id)
-            arrived = employee_state(keyed_rows(history))
-            state = arrived if previous is None else merged_states(previous, arrived, "id")
+            state = upserted_state(previous, keyed_rows(history))
             state.write.mode("overwrite").parquet(self.tables.path(f"current/v={batch_id}"))
-            counts = self._counts(previous, arrived, batch_id)
-            counts.write.mode("overwrite").parquet(self.tables.path(f"counts/v={batch_id}"))
         finally:
             history.unpersist()
+        # Counted from the table just stored: its rows are summed where they lie, none is shuffled.
+        counts = hire_counts(current_rows(spark.read.parquet(self.tables.path(f"current/v={batch_id}"))))
+        counts.write.mode("overwrite").parquet(self.tables.path(f"counts/v={batch_id}"))
         report = named_counts(spark.read.parquet(self.tables.path(f"counts/v={batch_id}")), self.departments, self.jobs)
         report.write.mode("overwrite").parquet(self.tables.path(f"report/v={batch_id}"))
 
-    def _counts(self, previous: DataFrame | None, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Hire counts after this micro-batch, from those before it and the employees that it changes."""
-        if previous is None:
-            return hire_counts(current_rows(arrived))
-        counts = latest_version(arrived.sparkSession, self.tables.path("counts"), before=batch_id)
-        if counts is None:
-            counts = hire_counts(current_rows(previous))
-        known = previous.join(arrived, "id", "left_semi")
-        return moved_counts(counts, hire_counts(current_rows(known)), hire_counts(current_rows(merged_states(known, arrived, "id"))))
-
 
 def start_employee_stream(
     lines: DataFrame, files: DataFrame, departments: DataFrame, jobs: DataFrame, tables: StreamTables

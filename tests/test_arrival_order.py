@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from talentlake import catalog
 from talentlake.operators.upsert import merged_states, upsert_state
-from talentlake.plans.loading import Hiring, employee_state, keyed_rows
+from talentlake.plans.audits import refused_rows
+from talentlake.plans.loading import Hiring, employee_state, keyed_rows, upserted_state
 from talentlake.plans.warehouse import Warehouse, load_csv_files, load_uploads, recover_refused_uploads, resume_load
 from talentlake.sources.csv_files import text_of_files
 from talentlake.sources.landing import LandingTables
@@ -158,3 +159,38 @@ def test_refused_uploads_are_recovered_once(spark, landing, tmp_path):
     assert wh.history().where("file_id = 6").count() == 3 and wh.history().where("file_id = 7").isEmpty()
     assert [r.file_id for r in wh.committed("recovered").collect()] == [6]
     assert {r.id: r for r in recover_refused_uploads(h, wh).collect()} == current and _sorted(wh.history()) == rows
+
+
+def _shuffled_by(df, *keys: str) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning" in line and all(k in line for k in keys) for line in plan.splitlines())
+
+
+def test_an_upsert_shuffles_stored_and_new_rows_once(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [(n % 3, n, n % 40, f"name {n % 7}", f"2021-01-0{1 + n % 9}T00:00:00Z", n % 4, n % 5) for n in range(200)],
+        "file_id BIGINT, line_no INT, id INT, name STRING, datetime STRING, department_id INT, job_id INT",
+    ).withColumn("load_timestamp", F.timestamp_seconds(F.col("file_id") * 1000))
+    employee_state(rows.where("file_id <> 1")).write.parquet(f"{tmp_path}/state")
+    merged = upserted_state(spark.read.parquet(f"{tmp_path}/state"), rows.where("file_id = 1"))
+    assert _shuffled_by(merged, "id") == 1
+    assert _sorted(merged) == _sorted(employee_state(rows))
+
+
+def test_states_stored_with_more_fields_still_merge(spark):
+    rows = spark.createDataFrame([("a", 1, "x", 5), ("a", 2, "y", 6), ("b", 2, "z", 7)], "k STRING, batch INT, name STRING, v INT")
+    stored_before = upsert_state(rows.where("batch = 1"), "k", ["batch"], ["name", "v"])
+    new = upsert_state(rows.where("batch = 2"), "k", ["batch"], ["name", "v"], first_values=["name"])
+    assert _sorted(merged_states(stored_before, new, "k")) == _sorted(upsert_state(rows, "k", ["batch"], ["name", "v"], first_values=["name"]))
+
+
+def test_refused_rows_are_those_with_a_reason(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, 5, "b", None, 1, 1), (1, 2, 5, "a", None, 1, 1), (2, 1, 5, "b", None, 1, 1), (1, 3, None, "c", None, 1, 1), (1, 4, 6, "c", None, None, 1)],
+        "file_id BIGINT, line_no INT, id INT, name STRING, datetime STRING, department_id INT, job_id INT",
+    )
+    refused = refused_rows(rows)
+    assert {(r.file_id, r.line_no, r.reason) for r in refused.collect()} == {(1, 1, "duplicate_id"), (1, 3, "null_id"), (1, 4, "null_department_id")}
+    # Only rows of repeated ids are left to compare: the two of upload 1.
+    files = {f for f in refused.inputFiles() if "repeated-rows" in f}
+    assert spark.read.parquet(*files).count() == 2
