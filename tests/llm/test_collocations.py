@@ -68,3 +68,23 @@ def test_places_part_pieces_and_texts():
     words, text, places = module.placed_words(pa.array(["A b.c", None, "", "d"]))
     assert words.to_pylist() == ["a", "b", "c", "d"] and text.tolist() == [0, 0, 0, 3]
     assert [b - a == 1 for a, b in zip(places, places[1:])] == [True, False, False]
+
+
+def test_counts_summed_in_many_shares(spark, monkeypatch):
+    monkeypatch.setattr(module, "KEYS_AT_ONCE", 40)
+    chance = random.Random(5)
+    rows = [(chance.choice(["de", "en"]), " ".join(f"w{int(chance.triangular(0, 60, 0))}" for _ in range(50))) for _ in range(80)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    assert set(_rows(collocations(docs, least=3))) == counted_phrases(rows, 3, 2000)
+
+
+def test_phrases_are_shuffled_as_few_packed_tables():
+    import numpy as np
+    import pyarrow as pa
+
+    words = np.arange(1, 5001)
+    row = pa.record_batch({"gaps": [module._gaps(words)], "words": [module._bytes(words)]})
+    dealt = pa.Table.from_batches(module._deal_phrases(4)(iter([row, row])))
+    assert dealt["share"].to_pylist() == [0, 1, 2, 3]
+    sums = module._unpacked(dealt["rows"])
+    assert sorted(zip(sums["head"].to_pylist(), sums["a"].to_pylist())) == [(n << 32 | n + 1, 2) for n in range(1, 5000)]
