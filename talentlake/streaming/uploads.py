@@ -32,7 +32,7 @@ from talentlake.plans.reports import hire_counts, named_counts
 from talentlake.plans.warehouse import HISTORY_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import parse_lines, routed_uploads
-from talentlake.sources.tables import latest_version, read_table
+from talentlake.sources.tables import lasting, latest_version, read_table
 
 LINE_SCHEMA = "file_id BIGINT, line_no INT, line STRING"
 
@@ -70,18 +70,18 @@ class EmployeeStreamWriter:
         routed = routed_uploads(self.files).where(F.col("target") == EMPLOYEE_TARGET)
         history = history_rows(parse_lines(routed, batch)).persist()
         try:
-            history.write.mode("overwrite").parquet(self.tables.path(f"history/batch={batch_id}"))
-            rejected_rows(history).write.mode("overwrite").parquet(self.tables.path(f"quarantine/batch={batch_id}"))
+            lasting(history, "overwrite").parquet(self.tables.path(f"history/batch={batch_id}"))
+            lasting(rejected_rows(history), "overwrite").parquet(self.tables.path(f"quarantine/batch={batch_id}"))
             previous = latest_version(spark, self.tables.path("current"), before=batch_id)
             state = upserted_state(previous, keyed_rows(history))
-            state.write.mode("overwrite").parquet(self.tables.path(f"current/v={batch_id}"))
+            lasting(state, "overwrite").parquet(self.tables.path(f"current/v={batch_id}"))
         finally:
             history.unpersist()
         # Counted from the table just stored: its rows are summed where they lie, none is shuffled.
         counts = hire_counts(current_rows(spark.read.parquet(self.tables.path(f"current/v={batch_id}"))))
-        counts.write.mode("overwrite").parquet(self.tables.path(f"counts/v={batch_id}"))
+        lasting(counts, "overwrite").parquet(self.tables.path(f"counts/v={batch_id}"))
         report = named_counts(spark.read.parquet(self.tables.path(f"counts/v={batch_id}")), self.departments, self.jobs)
-        report.write.mode("overwrite").parquet(self.tables.path(f"report/v={batch_id}"))
+        lasting(report, "overwrite").parquet(self.tables.path(f"report/v={batch_id}"))
 
 
 def start_employee_stream(
