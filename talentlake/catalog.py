@@ -140,7 +140,7 @@ def best_known_employees(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_employees(spark: SparkSession, root: str) -> DataFrame:
     """People probably stored under several employee ids, with the same name and hire day."""
-    return workforce.duplicate_employees(hiring(spark, root).current_once())
+    return workforce.duplicate_employees(hiring(spark, root).current)
 
 
 def headcount_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from talentlake.functions.hire_time import is_valid_hire_time, parse_hire_time
 from talentlake.functions.names import name_key
 from talentlake.plans.loading import Hiring
+from talentlake.sources.tables import stored
 
 
 def _last(value: Column, usable: Column) -> Column:
@@ -88,10 +89,15 @@ def duplicate_employees(current: DataFrame) -> DataFrame:
     space.  Rows without a name or a valid hire time match nobody.  ``person_id``
     is the smallest of the group's ids, ``ids`` their number.  Groups are sized
     first and joined back, so a common name does not gather its rows in a window.
+    They are stored, so Spark knows their number; as long as they are few, the
+    employees are not shuffled to find theirs.  Days stand before names in all
+    keys: comparing names is dear, and so only those of one day are compared.
     """
     tidy = F.trim(F.regexp_replace("name", r"\s+", " "))
     people = current.where(is_valid_hire_time(F.col("datetime")) & (tidy != "")).select(
-        "id", "name", F.to_date(F.substring("datetime", 1, 10)).alias("hire_day"), "department_id", "job_id", name_key(tidy).alias("_key")
+        "id", "name", F.to_date(F.substring("datetime", 1, 10)).alias("hire_day"), "department_id", "job_id"
     )
-    groups = people.groupBy("_key", "hire_day").agg(F.min("id").alias("person_id"), F.count(F.lit(1)).alias("ids")).where("ids > 1")
-    return people.join(groups, ["_key", "hire_day"]).select("id", "person_id", "ids", "name", "hire_day", "department_id", "job_id")
+    # Read twice below; hire times are dear to check.
+    people = stored(people, "people").withColumn("_key", name_key(tidy))
+    groups = people.groupBy("hire_day", "_key").agg(F.min("id").alias("person_id"), F.count(F.lit(1)).alias("ids")).where("ids > 1")
+    return people.join(stored(groups, "shared-names"), ["hire_day", "_key"]).select("id", "person_id", "ids", "name", "hire_day", "department_id", "job_id")
