@@ -36,6 +36,11 @@ def descending_key(column: str, data_type: DataType) -> Column:
     raise TypeError(f"cannot order {column} ({data_type}) descending by negation")
 
 
+def ascending_value(descending: Column, data_type: DataType) -> Column:
+    """The value of type ``data_type`` that ``descending_key`` turned into ``descending``."""
+    return F.timestamp_micros(-descending) if isinstance(data_type, TimestampType) else -descending
+
+
 def survivor_struct(order_first: Sequence[Column], columns: Sequence[str]) -> Column:
     """Struct whose minimum is the wanted survivor.
 

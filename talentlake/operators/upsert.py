@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlake.operators.dedup import descending_key, survivor_struct
+from talentlake.operators.dedup import ascending_value, descending_key, survivor_struct
 
 
 def upsert(
@@ -55,17 +55,13 @@ def upsert(
     return joined.select(*cols)
 
 
-def row_states(
-    rows: DataFrame,
-    key: str,
-    batch_order: Sequence[str],
-    values: Sequence[str],
-    row_order: Sequence[str] = (),
-    first_values: Sequence[str] | None = None,
-) -> DataFrame:
-    """The state that each row alone would leave; ``merged_states`` combines them, also with a stored one, in one shuffle.
+def _kept_rows(
+    rows: DataFrame, batch_order: Sequence[str], values: Sequence[str], row_order: Sequence[str], first_values: Sequence[str] | None
+) -> tuple[Column, Column]:
+    """Structs whose minima are the kept rows of a key's earliest and latest batch.
 
-    See ``upsert_state`` for the arguments.
+    They are built inside the minima.  Spark sorts rows by key before it combines
+    them, and plain columns take less than half the memory of both structs.
     """
     types = {f.name: f.dataType for f in rows.schema.fields}
     fields = list(dict.fromkeys([*row_order, *values]))
@@ -73,7 +69,7 @@ def row_states(
     kept = fields if first_values is None else fields[: max(fields.index(v) for v in first_values) + 1]
     earliest = survivor_struct([F.col(c) for c in batch_order], kept)
     latest = survivor_struct([descending_key(c, types[c]) for c in batch_order], fields)
-    return rows.select(key, earliest.alias("first"), latest.alias("last"))
+    return earliest, latest
 
 
 def upsert_state(
@@ -95,10 +91,47 @@ def upsert_state(
     Rows with a NULL key are one key, as in ``GROUP BY``; filter them first to drop
     them.  ``count_as`` adds the number of rows of the key.
     """
-    aggs = [F.min("first").alias("first"), F.min("last").alias("last")]
+    earliest, latest = _kept_rows(rows, batch_order, values, row_order, first_values)
+    aggs = [F.min(earliest).alias("first"), F.min(latest).alias("last")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    return row_states(rows, key, batch_order, values, row_order, first_values).groupBy(key).agg(*aggs)
+    return rows.groupBy(key).agg(*aggs)
+
+
+def upsert_into_state(
+    before: DataFrame,
+    rows: DataFrame,
+    key: str,
+    batch_order: Sequence[str],
+    values: Sequence[str],
+    row_order: Sequence[str] = (),
+    first_values: Sequence[str] | None = None,
+) -> DataFrame:
+    """The state of the rows behind ``before`` and of more ``rows``, in one shuffle of both.
+
+    See ``upsert_state`` for the other arguments.  A stored state is taken apart into the
+    plain columns of its latest row.  Its ``first`` is carried along only for keys
+    of several batches; for all others it follows from that row.
+    """
+    earliest, latest = _kept_rows(rows, batch_order, values, row_order, first_values)
+    first_type = rows.select(earliest.alias("first")).schema["first"].dataType
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    fields = list(dict.fromkeys([*row_order, *values]))
+    batch = [ascending_value(F.col("last")[f"_order_{i}"], types[c]) for i, c in enumerate(batch_order)]
+    one_batch = F.lit(True)
+    for i, value in enumerate(batch):
+        one_batch = one_batch & F.col("first")[f"_order_{i}"].eqNullSafe(value)
+    first = F.struct(*[F.col("first")[f].alias(f) for f in first_type.names])
+    stored_rows = before.select(
+        key,
+        *[value.alias(c) for c, value in zip(batch_order, batch)],
+        *[F.col("last")[f].alias(f) for f in fields],
+        F.when(~one_batch, first).alias("_first"),
+    )
+    new_rows = rows.select(key, *batch_order, *fields, F.lit(None).cast(first_type).alias("_first"))
+    return stored_rows.union(new_rows).groupBy(key).agg(
+        F.min(F.coalesce("_first", earliest)).alias("first"), F.min(latest).alias("last")
+    )
 
 
 def merged_states(one: DataFrame, other: DataFrame, key: str) -> DataFrame:

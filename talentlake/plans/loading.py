@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.operators.dedup import dedup_by_key
-from talentlake.operators.upsert import merged_states, row_states, upsert_state
+from talentlake.operators.upsert import upsert_into_state, upsert_state
 from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_TARGET
 from talentlake.sources.landing import LOAD_ORDER, LandingTables, parse_lines, routed_uploads
 from talentlake.sources.tables import stored
@@ -120,7 +120,7 @@ def employee_state(rows: DataFrame, count_as: str | None = None) -> DataFrame:
 
 def upserted_state(before: DataFrame | None, rows: DataFrame) -> DataFrame:
     """A stored state of employees after the upsert of more keyed history rows, in one aggregation of both."""
-    return employee_state(rows) if before is None else merged_states(before, row_states(**_state_arguments(rows)), "id")
+    return employee_state(rows) if before is None else upsert_into_state(before, **_state_arguments(rows))
 
 
 def current_rows(state: DataFrame, *extra: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentlake import catalog
-from talentlake.operators.upsert import merged_states, upsert_state
+from talentlake.operators.upsert import merged_states, upsert_into_state, upsert_state
 from talentlake.plans.audits import refused_rows
 from talentlake.plans.loading import Hiring, employee_state, keyed_rows, upserted_state
 from talentlake.plans.warehouse import Warehouse, load_csv_files, load_uploads, recover_refused_uploads, resume_load
@@ -177,6 +177,25 @@ def test_an_upsert_shuffles_stored_and_new_rows_once(spark, tmp_path):
     assert _sorted(merged) == _sorted(employee_state(rows))
 
 
+def test_rows_are_combined_from_plain_columns(spark, landing, tmp_path):
+    rows = keyed_rows(Hiring(LandingTables.read(spark, landing(FILES, LINES))).history)
+    rows.write.parquet(f"{tmp_path}/rows")
+    state = employee_state(spark.read.parquet(f"{tmp_path}/rows"))
+    # Spark sorts what lies below the aggregation, so the structs of kept rows must not be there yet.
+    aggregation, *below = state._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert aggregation.startswith("Aggregate") and "struct(" in aggregation
+    assert not any("struct(" in line for line in below)
+
+
+def test_upserts_of_timestamped_batches_are_those_of_all_rows(spark):
+    rows = spark.createDataFrame(
+        [(n % 4 or None, n % 3, "abc"[n % 3 :], n) for n in range(12)], "k INT, batch INT, name STRING, v INT"
+    ).withColumn("batch", F.timestamp_seconds("batch"))
+    how = {"key": "k", "batch_order": ["batch"], "values": ["name", "v"], "first_values": ["name"]}
+    before = upsert_state(rows.where("v % 2 = 0"), **how)
+    assert _sorted(upsert_into_state(before, rows.where("v % 2 = 1"), **how)) == _sorted(upsert_state(rows, **how))
+
+
 def test_states_stored_with_more_fields_still_merge(spark):
     rows = spark.createDataFrame([("a", 1, "x", 5), ("a", 2, "y", 6), ("b", 2, "z", 7)], "k STRING, batch INT, name STRING, v INT")
     stored_before = upsert_state(rows.where("batch = 1"), "k", ["batch"], ["name", "v"])
