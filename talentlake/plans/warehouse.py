@@ -39,7 +39,7 @@ from talentlake.plans.loading import HISTORY_COLUMNS, Hiring, current_rows, dime
 from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_LENGTHS, EMPLOYEE_TARGET, EMPLOYEES
 from talentlake.sources.csv_files import land_csv_files
 from talentlake.sources.landing import parse_lines, routes
-from talentlake.sources.tables import append_table, lasting, latest_version, next_version, path_exists, read_table, remove_folder, stored, write_version, written
+from talentlake.sources.tables import append_table, latest_version, next_version, path_exists, read_table, remove_folder, stored, write_version, written
 
 LOG_SCHEMA = StructType(
     [
@@ -192,7 +192,7 @@ class Warehouse:
     def _write_current(self, state: DataFrame) -> DataFrame:
         path = next_version(self.spark, self.path("current"))
         state = self._not_erased(state)
-        state = written(state, path, lasting(state))
+        state = written(state, path)
         self._made.add(path)
         return current_rows(state)
 

@@ -7,7 +7,7 @@ machine-local temporary folder, so they survive the loss of any executor.
 Tables that are replaced whole are kept as versions: each write makes a new
 folder, and readers take the last complete one.
 
-Lasting tables are compressed with Zstandard: the current table of employees takes
+Tables are compressed with Zstandard: the current table of employees takes
 about a third less room than with Spark's default.
 """
 
@@ -59,14 +59,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def lasting(df: DataFrame, mode: str = "error") -> DataFrameWriter:
-    """The writer of a table that outlasts the run."""
+def compressed(df: DataFrame, mode: str = "error") -> DataFrameWriter:
+    """The writer of every table, work tables included."""
     return df.write.mode(mode).option("compression", "zstd")
 
 
-def written(df: DataFrame, path: str, writer: DataFrameWriter | None = None) -> DataFrame:
-    """Write ``df`` to the new folder ``path``, with its ``writer`` if given, and read it back."""
-    (writer or df.write).parquet(path)
+def written(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write ``df`` to the folder ``path``, by default a new one, and read it back."""
+    compressed(df, mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -87,7 +87,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows; partitions are only ever added to, never rewritten."""
-    writer = lasting(df, "append")
+    writer = compressed(df, "append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -126,4 +126,4 @@ def write_version(df: DataFrame, folder: str) -> DataFrame:
     that fails leaves the table unchanged for every reader.  Older versions are
     left for the folder's owner to clear.
     """
-    return written(df, next_version(df.sparkSession, folder), lasting(df))
+    return written(df, next_version(df.sparkSession, folder))

@@ -32,7 +32,7 @@ from talentlake.plans.reports import hire_counts, named_counts
 from talentlake.plans.warehouse import HISTORY_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import parse_lines, routed_uploads
-from talentlake.sources.tables import lasting, latest_version, read_table
+from talentlake.sources.tables import compressed, latest_version, read_table, written
 
 LINE_SCHEMA = "file_id BIGINT, line_no INT, line STRING"
 
@@ -68,20 +68,18 @@ class EmployeeStreamWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         routed = routed_uploads(self.files).where(F.col("target") == EMPLOYEE_TARGET)
-        history = history_rows(parse_lines(routed, batch)).persist()
-        try:
-            lasting(history, "overwrite").parquet(self.tables.path(f"history/batch={batch_id}"))
-            lasting(rejected_rows(history), "overwrite").parquet(self.tables.path(f"quarantine/batch={batch_id}"))
-            previous = latest_version(spark, self.tables.path("current"), before=batch_id)
-            state = upserted_state(previous, keyed_rows(history))
-            lasting(state, "overwrite").parquet(self.tables.path(f"current/v={batch_id}"))
-        finally:
-            history.unpersist()
+        # The rows just stored are read back, so lines are parsed once and no memory holds them.
+        path = self.tables.path(f"history/batch={batch_id}")
+        history = written(history_rows(parse_lines(routed, batch)), path, "overwrite")
+        compressed(rejected_rows(history), "overwrite").parquet(self.tables.path(f"quarantine/batch={batch_id}"))
+        previous = latest_version(spark, self.tables.path("current"), before=batch_id)
+        state = upserted_state(previous, keyed_rows(history))
+        compressed(state, "overwrite").parquet(self.tables.path(f"current/v={batch_id}"))
         # Counted from the table just stored: its rows are summed where they lie, none is shuffled.
         counts = hire_counts(current_rows(spark.read.parquet(self.tables.path(f"current/v={batch_id}"))))
-        lasting(counts, "overwrite").parquet(self.tables.path(f"counts/v={batch_id}"))
+        compressed(counts, "overwrite").parquet(self.tables.path(f"counts/v={batch_id}"))
         report = named_counts(spark.read.parquet(self.tables.path(f"counts/v={batch_id}")), self.departments, self.jobs)
-        lasting(report, "overwrite").parquet(self.tables.path(f"report/v={batch_id}"))
+        compressed(report, "overwrite").parquet(self.tables.path(f"report/v={batch_id}"))
 
 
 def start_employee_stream(

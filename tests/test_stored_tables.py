@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
 from talentlake.plans.workforce import duplicate_employees
-from talentlake.sources.tables import append_table, write_version
+from talentlake.sources.tables import append_table, stored, write_version
 
 
 def test_lasting_tables_are_compressed_with_zstandard(spark, tmp_path):
@@ -18,6 +19,11 @@ def test_lasting_tables_are_compressed_with_zstandard(spark, tmp_path):
     assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
 
 
+def test_work_tables_are_compressed_with_zstandard(spark):
+    files = [urlparse(f).path for f in stored(spark.range(100), "numbers").inputFiles()]
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_few_shared_names_do_not_shuffle_all_employees(spark):
     rows = [
         (1, "Ana  Roe", "2021-03-01T08:00:00Z"), (2, "ÁNA ROE", "2021-03-01T19:00:00Z"), (3, "Ana Roe", "2021-03-02T08:00:00Z"),
