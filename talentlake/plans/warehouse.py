@@ -95,12 +95,14 @@ class Warehouse:
 
     # -------------------------------------------------------------- history
 
-    def _append(self, table: str, rows: DataFrame, columns: tuple[str, ...], load: str) -> None:
+    def _append(self, table: str, rows: DataFrame, columns: tuple[str, ...], load: str, together: bool = False) -> None:
         rule = F.col("rule") if "rule" in rows.columns else F.lit(None).cast("string").alias("rule")
         dated = self._not_erased(rows).select(*columns, F.lit(load).alias("load"), rule, F.to_date("load_timestamp").alias("load_date"))
         self._made.add(f"{self.path(table)}/load={load}")
-        # A day's rows go to few tasks, so each day gets few files; a large day is split.
-        append_table(dated.hint("rebalance", "load_date"), self.path(table), partition_by=PARTITIONS)
+        if not together or self.exists("erased"):
+            # A day's rows go to few tasks, so each day gets few files; a large day is split.
+            dated = dated.hint("rebalance", "load_date")
+        append_table(dated, self.path(table), partition_by=PARTITIONS)
 
     def _live(self) -> DataFrame:
         """``file_id, load`` of committed history, without what was withdrawn or written anew since."""
@@ -131,7 +133,7 @@ class Warehouse:
         return rows.join(held, ["file_id", "load"], "left_semi")
 
     def append_history(
-        self, history: DataFrame, uploads: DataFrame, enforce_limits: bool = False, list_rejected: bool = False
+        self, history: DataFrame, uploads: DataFrame, enforce_limits: bool = False, list_rejected: bool = False, together: bool = False
     ) -> None:
         """Append the history of ``uploads`` (``file_id``) as one load and commit it.
 
@@ -139,11 +141,14 @@ class Warehouse:
         are set aside, once for each limit they break; both kinds of rows are
         written in one pass.  With ``list_rejected``, rows that the current table
         does not take from their upload are also written to ``quarantine``.
+        With ``together``, the rows of an upload lie together in ``history``; they
+        are written without a shuffle, in about one file for each upload.
+        ``compact`` joins these files.
         """
         load = uuid.uuid4().hex
         if enforce_limits:
             history = history.withColumn("rule", F.explode_outer(broken_lengths(EMPLOYEE_LENGTHS)))
-        self._append("history", history, HISTORY_COLUMNS, load)
+        self._append("history", history, HISTORY_COLUMNS, load, together)
         if list_rejected:
             # The rows just stored are read back, so lines are not parsed again.
             own = read_table(self.spark, self.path("history"), HISTORY_SCHEMA).where((F.col("load") == load) & F.col("rule").isNull())
@@ -311,7 +316,7 @@ def load_uploads(
     table as stored.
     """
     history = h.history.join(pending_history, "file_id", "left_semi")
-    wh.append_history(history, pending_history, enforce_limits, list_rejected=True)
+    wh.append_history(history, pending_history, enforce_limits, list_rejected=True, together=h.landing.lines_together)
     current = wh.upsert_current(wh.history(pending_current))
     wh.log_commits(pending_current, "current")
     return current

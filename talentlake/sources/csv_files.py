@@ -79,7 +79,8 @@ def land_csv_files(
         .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
         .withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
     )
-    numbered = lines.join(blocks, ["file_id", "path", "start"]).select(
+    # Blocks, like uploads, are stored: Spark then knows that they are few and sends them to the lines.
+    numbered = lines.join(stored(blocks, "csv-blocks"), ["file_id", "path", "start"]).select(
         "file_id", (F.col("place") - F.col("first") + F.col("before") + 1).cast("int").alias("line_no"), "line"
     )
-    return LandingTables(uploads.drop("path").distinct(), numbered)
+    return LandingTables(stored(uploads.drop("path").distinct(), "csv-uploads"), numbered, lines_together=True)

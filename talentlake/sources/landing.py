@@ -28,11 +28,15 @@ def load_order_cols() -> list[Column]:
 
 @dataclass(frozen=True)
 class LandingTables:
-    """The three landing tables as DataFrames."""
+    """The three landing tables as DataFrames.
+
+    ``lines_together`` says that the lines of an upload lie together, as those of a file do.
+    """
 
     files: DataFrame
     lines: DataFrame
     log: DataFrame | None = None
+    lines_together: bool = False
 
     @classmethod
     def read(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from talentlake.plans.warehouse import Warehouse, load_csv_files
+from talentlake.sources.csv_files import land_csv_files
 
 
 def _write(path, text: str, modified: int) -> None:
@@ -45,3 +46,10 @@ def test_second_run_builds_on_the_first(spark, tmp_path):
     # Nothing new has arrived.
     assert _rows(load_csv_files(wh, str(inbox)), "*") == _rows(current, "*")
     assert wh.history().count() == 5
+
+
+def test_lines_of_files_are_numbered_without_a_shuffle(spark, tmp_path):
+    _write(tmp_path / "in" / "hired_employees.csv", "1,Ann,,1,10\n\n2,Bo,,1,10\n", 1_700_000_000)
+    lines = land_csv_files(spark, str(tmp_path / "in")).lines
+    assert _rows(lines, "line_no", "line") == [(1, "1,Ann,,1,10"), (2, ""), (3, "2,Bo,,1,10")]
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
