@@ -134,8 +134,8 @@ def upsert_into_state(
     )
 
 
-def merged_states(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The state of all rows behind two states; rows behind both count once.
+def states_together(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows of two states; together they are a state if no key is in both.
 
     ``one`` may have been stored with more fields than ``other`` has; these are left out.
     """
@@ -144,9 +144,12 @@ def merged_states(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
     if one.select("first", "last").schema != other.select("first", "last").schema:
         one = one.select(key, same_fields("first"), same_fields("last"))
-    return one.select(key, "first", "last").union(other.select(key, "first", "last")).groupBy(key).agg(
-        F.min("first").alias("first"), F.min("last").alias("last")
-    )
+    return one.select(key, "first", "last").union(other.select(key, "first", "last"))
+
+
+def merged_states(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The state of all rows behind two states; rows behind both count once.  See ``states_together``."""
+    return states_together(one, other, key).groupBy(key).agg(F.min("first").alias("first"), F.min("last").alias("last"))
 
 
 def replay_upserts(

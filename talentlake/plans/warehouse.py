@@ -34,12 +34,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from talentlake.operators.constraints import broken_lengths
+from talentlake.operators.key_bits import key_bits, split_by_bits
+from talentlake.operators.upsert import states_together
 from talentlake.plans.audits import DIMENSION_NAME_COLUMN, refused_rows
 from talentlake.plans.loading import HISTORY_COLUMNS, Hiring, current_rows, dimension_table, employee_state, history_rows, keyed_rows, last_upload_of, upserted_state
 from talentlake.schemas import DIMENSION_TARGETS, EMPLOYEE_LENGTHS, EMPLOYEE_TARGET, EMPLOYEES
 from talentlake.sources.csv_files import land_csv_files
 from talentlake.sources.landing import parse_lines, routes
-from talentlake.sources.tables import append_table, latest_version, next_version, path_exists, read_table, remove_folder, stored, write_version, written
+from talentlake.sources.tables import append_table, latest_version, next_version, path_exists, read_table, remove_folder, small_tasks, stored, write_version, written
 
 LOG_SCHEMA = StructType(
     [
@@ -96,13 +98,17 @@ class Warehouse:
     # -------------------------------------------------------------- history
 
     def _append(self, table: str, rows: DataFrame, columns: tuple[str, ...], load: str, together: bool = False) -> None:
-        rule = F.col("rule") if "rule" in rows.columns else F.lit(None).cast("string").alias("rule")
-        dated = self._not_erased(rows).select(*columns, F.lit(load).alias("load"), rule, F.to_date("load_timestamp").alias("load_date"))
+        ruled = ["rule"] if "rule" in rows.columns else []
+        dated = self._not_erased(rows).select(*columns, *ruled, F.to_date("load_timestamp").alias("load_date"))
         self._made.add(f"{self.path(table)}/load={load}")
         if not together or self.exists("erased"):
             # A day's rows go to few tasks, so each day gets few files; a large day is split.
             dated = dated.hint("rebalance", "load_date")
-        append_table(dated, self.path(table), partition_by=PARTITIONS)
+        # What is the same in all rows is added after the shuffle.
+        rule = F.col("rule") if ruled else F.lit(None).cast("string").alias("rule")
+        dated = dated.select(*columns, F.lit(load).alias("load"), rule, "load_date")
+        with small_tasks(self.spark):
+            append_table(dated, self.path(table), partition_by=PARTITIONS)
 
     def _live(self) -> DataFrame:
         """``file_id, load`` of committed history, without what was withdrawn or written anew since."""
@@ -152,7 +158,9 @@ class Warehouse:
         if list_rejected:
             # The rows just stored are read back, so lines are not parsed again.
             own = read_table(self.spark, self.path("history"), HISTORY_SCHEMA).where((F.col("load") == load) & F.col("rule").isNull())
-            self._append("quarantine", refused_rows(own).drop("rule"), QUARANTINE_COLUMNS, load)
+            with small_tasks(self.spark):
+                refused = refused_rows(own).drop("rule")
+            self._append("quarantine", refused, QUARANTINE_COLUMNS, load)
         self.log_commits(uploads.withColumn("load", F.lit(load)), "history")
 
     def history(self, uploads: DataFrame | None = None) -> DataFrame:
@@ -197,7 +205,8 @@ class Warehouse:
     def _write_current(self, state: DataFrame) -> DataFrame:
         path = next_version(self.spark, self.path("current"))
         state = self._not_erased(state)
-        state = written(state, path)
+        with small_tasks(self.spark):
+            state = written(state, path)
         self._made.add(path)
         return current_rows(state)
 
@@ -209,6 +218,15 @@ class Warehouse:
         """
         return self._write_current(upserted_state(latest_version(self.spark, self.path("current")), keyed_rows(history)))
 
+    def upsert_few(self, history: DataFrame) -> DataFrame:
+        """``upsert_current`` for uploads that hold few of the stored employees: all others are copied, not shuffled."""
+        state = latest_version(self.spark, self.path("current"))
+        if state is None:
+            return self.upsert_current(history)
+        rows = keyed_rows(history)
+        held, others = split_by_bits(state, "id", stored(key_bits(rows, "id"), "held-ids"))
+        return self._write_current(states_together(others, upserted_state(held, rows), "id"))
+
     def withdraw(self, uploads: DataFrame) -> DataFrame:
         """Take uploads (``file_id``) out of history and rebuild the current table without them.
 
@@ -393,7 +411,7 @@ def recover_refused_uploads(h: Hiring, wh: Warehouse) -> DataFrame:
     if not found.isEmpty():
         new = stored(found.join(wh.committed("history"), "file_id", "left_anti"), "recovered")
         wh.append_history(rows.join(new, "file_id", "left_semi"), new, list_rejected=True)
-        wh.upsert_current(wh.history(found))
+        wh.upsert_few(wh.history(found))
         wh.log_commits(found, "current")
         wh.log_commits(found, "recovered")
     current = wh.current()

@@ -14,7 +14,8 @@ about a third less room than with Spark's default.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -70,6 +71,25 @@ def written(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs run inside read tables in tasks of at most 16 MB, not Spark's default of 128 MB.
+
+    For jobs that sort or group nearly all rows before their first shuffle: each
+    task then does so in memory instead of spilling to disk, however large the
+    tables are.  A size that the session was given holds.
+    """
+    name, default = "spark.sql.files.maxPartitionBytes", "134217728b"
+    if spark.conf.get(name) != default:
+        yield
+        return
+    spark.conf.set(name, "16m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder and all in it.  Callers pass only folders that they made themselves in the same run."""
     hpath, fs = _hadoop_path(spark, path)

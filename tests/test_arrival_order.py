@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentlake import catalog
+from talentlake.operators.key_bits import PLACES, key_bits, split_by_bits
 from talentlake.operators.upsert import merged_states, upsert_into_state, upsert_state
+from talentlake.plans import warehouse
 from talentlake.plans.audits import refused_rows
 from talentlake.plans.loading import Hiring, employee_state, keyed_rows, upserted_state
 from talentlake.plans.warehouse import Warehouse, load_csv_files, load_uploads, recover_refused_uploads, resume_load
@@ -161,6 +163,29 @@ def test_refused_uploads_are_recovered_once(spark, landing, tmp_path):
     assert {r.id: r for r in recover_refused_uploads(h, wh).collect()} == current and _sorted(wh.history()) == rows
 
 
+def test_recovery_merges_only_employees_it_holds(spark, landing, tmp_path, monkeypatch):
+    h, wh = Hiring(LandingTables.read(spark, landing(FILES, LINES))), Warehouse(spark, str(tmp_path / "wh"))
+    _load(h, wh, 3, 4, 5)
+    merged = []
+
+    def watched(before, rows):
+        merged.append([r.id for r in before.collect()])
+        return upserted_state(before, rows)
+
+    monkeypatch.setattr(warehouse, "upserted_state", watched)
+    assert sorted(r.id for r in recover_refused_uploads(h, wh).collect()) == [1, 2, 3, 4]
+    assert merged == [[2]]
+
+
+def test_key_bits_miss_no_key(spark):
+    keys = spark.createDataFrame([(5,), (-1,), (-(2**31),), (63,), (None,), (5,)], "id INT")
+    rows = spark.createDataFrame([(i,) for i in (5, 6, -1, -2, -(2**31), 62, 63, 64, 5 + PLACES, None)], "id INT")
+    held, others = split_by_bits(rows, "id", key_bits(keys, "id"))
+    # 5 + PLACES shares its bit with 5.
+    assert sorted(r.id for r in held.collect()) == [-(2**31), -1, 5, 63, 5 + PLACES]
+    assert {r.id for r in others.collect()} == {6, -2, 62, 64, None}
+
+
 def _shuffled_by(df, *keys: str) -> int:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return sum("Exchange hashpartitioning" in line and all(k in line for k in keys) for line in plan.splitlines())
