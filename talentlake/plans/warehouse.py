@@ -232,11 +232,26 @@ class Warehouse:
 
         The log marks them as withdrawn, which hides their rows; if the rebuild
         then fails, calling this again finishes it.  Ids that history does not
-        hold change nothing.
+        hold change nothing.  Employees whom these uploads do not hold are copied
+        from the current table, if that is complete.
         """
-        loads = self.log().where(F.col("stage") == "history").join(uploads, "file_id", "left_semi")
-        self.log_commits(loads.select("file_id", "load").distinct(), "withdrawn")
-        return self._write_current(employee_state(keyed_rows(self.history())))
+        state = latest_version(self.spark, self.path("current"))
+        log, stage = self.log(), F.col("stage")
+        loads = log.where(stage == "history").join(uploads, "file_id", "left_semi").select("file_id", "load").distinct()
+        not_rebuilt = log.where(stage == "withdrawn").join(log.where(stage == "rebuilt"), ["file_id", "load"], "left_anti")
+        not_upserted = self._live().join(self.committed("current"), "file_id", "left_anti")
+        complete = state is not None and not_rebuilt.isEmpty() and not_upserted.isEmpty()
+        bits = stored(key_bits(keyed_rows(self.history(uploads)), "id"), "held-ids") if complete else None
+        self.log_commits(loads, "withdrawn")
+        rows = keyed_rows(self.history())
+        if complete:
+            others = split_by_bits(state, "id", bits)[1]
+            new = states_together(others, employee_state(split_by_bits(rows, "id", bits)[0]), "id")
+        else:
+            new = employee_state(rows)
+        current = self._write_current(new)
+        self.log_commits(loads, "rebuilt")
+        return current
 
     # -------------------------------------------------------------- erasure
 

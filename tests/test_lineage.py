@@ -9,6 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentlake import catalog
+from talentlake.plans import warehouse
+from talentlake.plans.loading import Hiring, employee_state
+from talentlake.plans.warehouse import Warehouse, process_employee_uploads
+from talentlake.sources.landing import LandingTables
 
 FILES = [
     (1, "departments.csv", "2024-01-01 00:00:00"),
@@ -60,6 +64,42 @@ def test_repeated_lines(spark, root):
     assert got == [(4, 2, text, 2, 2), (4, 3, text, 2, 2), (4, 6, "x", 6, 2), (4, 7, "x", 6, 2)]
 
 
+@pytest.fixture
+def loaded(spark, root, tmp_path):
+    h, wh = Hiring(LandingTables.read(spark, root)), Warehouse(spark, str(tmp_path / "wh"))
+    process_employee_uploads(h, wh)
+    return wh
+
+
+def _uploads(spark, *ids):
+    return spark.createDataFrame([(i,) for i in ids], "file_id BIGINT")
+
+
+def test_withdrawal_rebuilds_only_employees_it_concerns(spark, loaded, monkeypatch):
+    rebuilt = []
+
+    def watched(rows):
+        rebuilt.append({r.id for r in rows.collect()})
+        return employee_state(rows)
+
+    monkeypatch.setattr(warehouse, "employee_state", watched)
+    current = loaded.withdraw(_uploads(spark, 4))
+    assert rebuilt == [{1, 2}] and _rows(current, "id", "name") == [(1, "Ann"), (2, "Bob"), (3, "Cy"), (4, "Di")]
+
+
+def test_next_withdrawal_finishes_one_that_failed(spark, loaded, monkeypatch):
+    def stop(self, state):
+        raise OSError("made-up stop")
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "_write_current", stop)
+        with pytest.raises(OSError):
+            loaded.withdraw(_uploads(spark, 3))
+    assert _rows(loaded.withdraw(_uploads(spark, 4)), "id", "datetime") == [
+        (1, "2021-01-01T00:00:00Z"), (2, "2021-04-01T00:00:00Z"), (4, "2021-05-01T00:00:00Z"),
+    ]
+
+
 def test_withdrawn_uploads_leave_no_trace(spark, root):
     columns = ("id", "name", "datetime", "department_id")
     assert _rows(catalog.withdraw_uploads(spark, root), *columns) == [
