@@ -62,6 +62,8 @@ def _dated_schema(columns: tuple[str, ...]) -> StructType:
     return StructType([StructField(c, types[c], True) for c in (*columns, *PARTITIONS)])
 
 
+FEW_ERASED = 1_000_000
+"""So many erased ids are sent to the rows, which then are not shuffled to leave them out."""
 PARTITIONS = ("load", "rule", "load_date")
 HISTORY_SCHEMA = _dated_schema(HISTORY_COLUMNS)
 QUARANTINE_SCHEMA = _dated_schema(QUARANTINE_COLUMNS)
@@ -101,7 +103,7 @@ class Warehouse:
         ruled = ["rule"] if "rule" in rows.columns else []
         dated = self._not_erased(rows).select(*columns, *ruled, F.to_date("load_timestamp").alias("load_date"))
         self._made.add(f"{self.path(table)}/load={load}")
-        if not together or self.exists("erased"):
+        if not together or self._many_erased():
             # A day's rows go to few tasks, so each day gets few files; a large day is split.
             dated = dated.hint("rebalance", "load_date")
         # What is the same in all rows is added after the shuffle.
@@ -184,15 +186,18 @@ class Warehouse:
         """
         self._write_anew(self._live())
 
-    def _write_anew(self, live: DataFrame) -> None:
-        """Write the uploads of some live loads (``file_id, load``) as one new load that takes their place."""
+    def _write_anew(self, live: DataFrame, together: bool = False) -> None:
+        """Write the uploads of some live loads (``file_id, load``) as one new load that takes their place.
+
+        With ``together``, a date's rows stay in about as many files as they are in, and are not shuffled.
+        """
         load = uuid.uuid4().hex
         live = stored(live, "compacted")
         for table, schema, columns in (("history", HISTORY_SCHEMA, HISTORY_COLUMNS), ("quarantine", QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)):
             rows = self._rows_of(table, schema, live)
             if "load_timestamp" not in columns:
                 rows = rows.withColumn("load_timestamp", F.col("load_date").cast("timestamp"))
-            self._append(table, rows, columns, load)
+            self._append(table, rows, columns, load, together)
         new = live.select("file_id", F.lit(load).alias("load"), F.lit("history").alias("stage"))
         self.log_commits(new.union(live.select("file_id", "load", F.lit("compacted"))))
 
@@ -257,7 +262,13 @@ class Warehouse:
 
     def _not_erased(self, rows: DataFrame) -> DataFrame:
         """``rows`` without those of erased employees; rows without an id stay."""
-        return rows.join(self.read("erased"), "id", "left_anti") if self.exists("erased") else rows
+        if not self.exists("erased"):
+            return rows
+        erased = self.read("erased")
+        return rows.join(erased if self._many_erased() else F.broadcast(erased), "id", "left_anti")
+
+    def _many_erased(self) -> bool:
+        return self.exists("erased") and self.read("erased").count() > FEW_ERASED
 
     def erase(self, ids: DataFrame) -> DataFrame:
         """Remove employees (``id``) from history, quarantine and the current table for good.
@@ -284,7 +295,7 @@ class Warehouse:
         loads = {path.rsplit("/load=", 1)[1] for path in holding if "/load=" in path}
         live = self._live().where(F.col("load").isin(list(loads)))
         if not live.isEmpty():
-            self._write_anew(live)
+            self._write_anew(live, together=True)
         if state is not None:
             self._write_current(state)
         for path in self._made.intersection(holding):

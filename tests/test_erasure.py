@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from talentlake import catalog
+from talentlake.plans import warehouse
 from talentlake.plans.loading import Hiring
 from talentlake.plans.warehouse import Warehouse, process_employee_uploads
 from talentlake.sources.landing import LandingTables
+from talentlake.sources.tables import append_table
 
 FILES = [
     (3, "hired_employees.csv", "2024-02-01 00:00:00"),
@@ -56,6 +58,20 @@ def test_erased_employees_leave_every_file(spark, loaded):
     assert wh.folders_holding(_ids(spark, 1)) == []
 
 
+def test_erasure_does_not_shuffle_the_rows_that_stay(spark, loaded, monkeypatch):
+    h, wh = loaded
+    plans = []
+
+    def watched(df, path, partition_by=()):
+        plans.append((path.rsplit("/", 1)[1], df._jdf.queryExecution().optimizedPlan().toString()))
+        append_table(df, path, partition_by)
+
+    monkeypatch.setattr(warehouse, "append_table", watched)
+    wh.erase(_ids(spark, 1))
+    rewritten = [plan for table, plan in plans if table in ("history", "quarantine")]
+    assert len(rewritten) == 2 and not any("Rebalance" in plan for plan in rewritten)
+
+
 def test_later_loads_leave_them_out(spark, loaded):
     h, wh = loaded
     wh.erase(_ids(spark, 1))
