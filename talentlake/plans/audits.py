@@ -17,6 +17,7 @@ from talentlake.functions.hire_time import hire_quarter, hire_year, is_valid_hir
 from talentlake.functions.names import name_key
 from talentlake.operators.constraints import constraint_violations
 from talentlake.operators.dedup import dedup_by_key
+from talentlake.operators.key_bits import key_bits, split_by_bits
 from talentlake.plans.loading import (
     SURVIVOR_ORDER,
     Hiring,
@@ -120,13 +121,15 @@ def history_with_reason(history: DataFrame) -> DataFrame:
 def refused_rows(history: DataFrame) -> DataFrame:
     """The rows of ``history_with_reason`` that have a reason.
 
-    Ids that an upload repeats are found first, by counting.  They are stored, so
-    Spark knows their number; as long as they are few, the history is not
-    shuffled to pick out their rows, and only those rows are compared.
+    Ids that an upload repeats are found first, by counting.  The history is not
+    shuffled to pick out their rows: a bit table leaves out most others before
+    the join.  Only the rows found are compared.
     """
     keyed = keyed_rows(history)
     repeated = keyed.groupBy("file_id", "id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows")
-    rows = stored(keyed.join(stored(repeated, "repeated-ids"), ["file_id", "id"], "left_semi"), "repeated-rows")
+    repeated = stored(repeated, "repeated-ids")
+    likely = split_by_bits(keyed, "id", stored(key_bits(repeated, "id"), "repeated-bits"))[0]
+    rows = stored(likely.join(repeated, ["file_id", "id"], "left_semi"), "repeated-rows")
     return history_with_reason(rows).where(F.col("reason").isNotNull()).unionByName(_unkeyed_rows(history))
 
 

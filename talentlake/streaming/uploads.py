@@ -32,7 +32,7 @@ from talentlake.plans.reports import hire_counts, named_counts
 from talentlake.plans.warehouse import HISTORY_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 from talentlake.schemas import EMPLOYEE_TARGET
 from talentlake.sources.landing import parse_lines, routed_uploads
-from talentlake.sources.tables import compressed, latest_version, read_table, written
+from talentlake.sources.tables import compressed, latest_version, read_table, small_tasks, written
 
 LINE_SCHEMA = "file_id BIGINT, line_no INT, line STRING"
 
@@ -66,6 +66,10 @@ class EmployeeStreamWriter:
         self.tables = tables
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with small_tasks(batch.sparkSession):
+            self._load(batch, batch_id)
+
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         routed = routed_uploads(self.files).where(F.col("target") == EMPLOYEE_TARGET)
         # The rows just stored are read back, so lines are parsed once and no memory holds them.

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from talentlake import catalog
 from talentlake.operators.key_bits import PLACES, key_bits, split_by_bits
 from talentlake.operators.upsert import merged_states, upsert_into_state, upsert_state
-from talentlake.plans import warehouse
+from talentlake.plans import audits, warehouse
 from talentlake.plans.audits import refused_rows
 from talentlake.plans.loading import Hiring, employee_state, keyed_rows, upserted_state
 from talentlake.plans.warehouse import Warehouse, load_csv_files, load_uploads, recover_refused_uploads, resume_load
 from talentlake.sources.csv_files import text_of_files
 from talentlake.sources.landing import LandingTables
+from talentlake.sources.tables import stored
 
 FILES = [
     (1, "departments.csv", "2024-01-01 00:00:00"),
@@ -238,3 +239,21 @@ def test_refused_rows_are_those_with_a_reason(spark):
     # Only rows of repeated ids are left to compare: the two of upload 1.
     files = {f for f in refused.inputFiles() if "repeated-rows" in f}
     assert spark.read.parquet(*files).count() == 2
+
+
+def test_many_repeated_ids_do_not_shuffle_the_history(spark, monkeypatch):
+    history = spark.createDataFrame(
+        [(1, n, n // 2 if n < 4 else n, "Ann", None, 1, 1) for n in range(60)],
+        "file_id BIGINT, line_no INT, id INT, name STRING, datetime STRING, department_id INT, job_id INT",
+    )
+    joined = []
+
+    def watched(df, label):
+        if label == "repeated-rows":
+            joined.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, label)
+
+    monkeypatch.setattr(audits, "stored", watched)
+    assert sorted(r.line_no for r in refused_rows(history).collect()) == [1, 3]
+    # The bit table is looked up below the join with the repeated ids.
+    assert joined[0].index("LeftSemi") < joined[0].index("_bits")

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentlake import catalog
+from talentlake.plans import warehouse
 from talentlake.plans.loading import Hiring
 from talentlake.plans.reports import hires_by_quarter, moved_counts
 from talentlake.plans.warehouse import Warehouse, load_uploads, resume_load
 from talentlake.sources.landing import LandingTables
+from talentlake.sources.tables import small_tasks, written
 from talentlake.streaming.uploads import (
     EmployeeStreamWriter,
     StreamTables,
@@ -93,6 +95,24 @@ def test_stop_before_the_log_entry_repeats_nothing(spark, landing, tmp_path, mon
     ]
 
 
+def test_a_resumed_load_sorts_in_small_tasks(spark, landing, tmp_path, monkeypatch):
+    name, sizes = "spark.sql.files.maxPartitionBytes", []
+    default = spark.conf.get(name)
+
+    def watched(df, path, mode="error"):
+        sizes.append(spark.conf.get(name))
+        return written(df, path, mode)
+
+    monkeypatch.setattr(warehouse, "written", watched)
+    resume_load(Hiring(LandingTables.read(spark, landing(FILES, LINES))), Warehouse(spark, str(tmp_path / "wh")))
+    assert sizes == ["16m"] and spark.conf.get(name) == default
+    # A size that the session was given holds.
+    spark.conf.set(name, "64m")
+    with small_tasks(spark):
+        assert spark.conf.get(name) == "64m"
+    spark.conf.unset(name)
+
+
 def test_stream_batches_are_idempotent(spark, landing, tmp_path):
     root = landing(FILES, LINES)
     landing_tables = LandingTables.read(spark, root)
